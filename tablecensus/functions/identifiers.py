@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Words that cannot stand unquoted as a table or column name.
 RESERVED_WORDS = ("select", "from", "where", "order", "group", "table", "user")
 
-PLAIN_IDENTIFIER = r"^[a-z_][a-z0-9_]*$"
+PLAIN_IDENTIFIER = r"^[a-z_][a-z0-9_]*\z"
 
 
 def is_plain_identifier(name: Column) -> Column:

@@ -64,24 +64,28 @@ def parse_iso_time(text: Column, allow_blank_separator: bool = True, strict_frac
     """
     sep = "[T ]" if allow_blank_separator else "T"
     frac = r"\d{6}" if strict_fraction else r"\d{1,6}"
-    pattern = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:{sep}(\d{{2}}):(\d{{2}}):(\d{{2}})(?:\.({frac}))?)?$"
+    pattern = rf"^(\d{{4}})-(\d{{2}})-(\d{{2}})(?:{sep}(\d{{2}}):(\d{{2}}):(\d{{2}})(?:\.({frac}))?)?\z"
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, pattern, i)
 
-    has_time = part(4) != ""
-    fraction = F.rpad(part(7), 6, "0")
-    seconds = F.when(has_time, part(6).cast("decimal(8,6)") + fraction.cast("decimal(8,6)") / F.lit(1000000)).otherwise(
-        F.lit(0).cast("decimal(8,6)")
-    )
+    matched = text.rlike(pattern)
+
+    def number(i: int, default: str) -> Column:
+        return F.when(matched & (part(i) != ""), part(i)).otherwise(F.lit(default)).cast("int")
+
+    seconds = F.concat(
+        F.when(matched & (part(6) != ""), part(6)).otherwise(F.lit("00")), F.lit("."), F.rpad(part(7), 6, "0")
+    ).cast("decimal(8,6)")
     made = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        F.when(has_time, part(4).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(5).cast("int")).otherwise(F.lit(0)),
-        seconds,
+        number(1, "1"), number(2, "1"), number(3, "1"), number(4, "0"), number(5, "0"), seconds
     )
-    # Seconds of 60 are accepted by make_timestamp as a minute carry; reject them.
-    valid = text.rlike(pattern) & (~has_time | (part(6).cast("int") < 60))
+    # make_timestamp carries a seconds value of 60 into the next minute; reject it.
+    valid = matched & (number(6, "0") < 60)
     return F.when(valid, made)
+
+
+def ntz_literal(value: str | datetime | date) -> Column:
+    """A ``timestamp_ntz`` constant holding the given wall-clock time, whatever
+    the session or Python time zone."""
+    return F.lit(as_of_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
