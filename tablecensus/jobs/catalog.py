@@ -117,3 +117,119 @@ def iso_timestamp_text(
     field = df.schema[column]
     values = df.select(F.col(column)).where(F.col(column).isNotNull()).distinct()
     return values.select(F.col(column), iso_text(F.col(column), field.dataType).alias("iso_text"))
+
+
+# Reference SQL over the folder's tables registered as views under their names.
+# A catalog record needs each table's count, the maximum of each time column
+# and the schema; the schema comes from information_schema with DuckDB's type
+# names mapped to the repr and SQL styles.
+_FOLDER_TABLES = ("users", "products", "source_columns", "staged_catalog", "table_specs") + SHARED_TABLES
+_TIME_COLUMNS = (
+    ("users", "created_at"),
+    ("products", "last_modified"),
+    ("staged_catalog", "staged_at"),
+    ("orders", "o_orderdate"),
+    ("lineitem", "l_shipdate"),
+    ("events", "ts"),
+)
+_STAGED_COLUMNS_REPR = (
+    "ArrayType(StructType([StructField(''column_name'', StringType(), True), "
+    "StructField(''data_type'', StringType(), True)]), True)"
+)
+_REPR_CASE = f"""CASE data_type WHEN 'BIGINT' THEN 'LongType()' WHEN 'INTEGER' THEN 'IntegerType()'
+  WHEN 'DOUBLE' THEN 'DoubleType()' WHEN 'VARCHAR' THEN 'StringType()' WHEN 'TIMESTAMP' THEN 'TimestampNTZType()'
+  WHEN 'FLOAT[]' THEN 'ArrayType(FloatType(), True)'
+  WHEN 'STRUCT(column_name VARCHAR, data_type VARCHAR)[]' THEN '{_STAGED_COLUMNS_REPR}' END"""
+_SQL_CASE = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+  WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'FLOAT[]' THEN 'array<float>'
+  WHEN 'STRUCT(column_name VARCHAR, data_type VARCHAR)[]' THEN 'array<struct<column_name:string,data_type:string>>' END"""
+_ISO = "regexp_replace(strftime({v}, '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '')"
+
+_CATALOG_CTES = (
+    f"""
+cols AS (
+  SELECT table_name, list({{'column_name': column_name, 'data_type': {_REPR_CASE}}} ORDER BY ordinal_position) AS columns
+  FROM information_schema.columns GROUP BY table_name),
+counts AS ("""
+    + "\n  UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _FOLDER_TABLES)
+    + """),
+maxima AS ("""
+    + "\n  UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_ISO.format(v=f'max({c})')} AS m FROM {t}"
+        for t, c in _TIME_COLUMNS
+    )
+    + """),
+profiled AS (
+  SELECT s.spec_id, s.database_name, s.table_name, s.timestamp_column, n.row_count, x.m, x.column_name AS found,
+         cols.columns
+  FROM table_specs s JOIN counts n ON n.table_name = s.table_name JOIN cols ON cols.table_name = s.table_name
+  LEFT JOIN maxima x ON x.table_name = s.table_name AND x.column_name = s.timestamp_column)
+"""
+)
+
+CATALOG_TABLES_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + """SELECT spec_id, database_name, table_name, row_count, coalesce(m, '2025-01-01T00:00:00') AS last_updated, columns
+FROM profiled"""
+)
+
+CATALOG_LISTING_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + """, e AS (SELECT *, unnest(generate_series(1, len(columns))) AS pos FROM profiled)
+SELECT spec_id, database_name, table_name, row_count, coalesce(m, '2025-01-01T00:00:00') AS last_updated,
+       CAST(pos AS INTEGER) AS column_position, columns[pos].column_name AS column_name,
+       columns[pos].data_type AS data_type
+FROM e"""
+)
+
+ROW_COUNTS_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + "SELECT DISTINCT s.table_name, n.row_count FROM table_specs s JOIN counts n ON n.table_name = s.table_name"
+)
+
+TABLE_FRESHNESS_SQL = (
+    "WITH" + _CATALOG_CTES + "SELECT spec_id, table_name, timestamp_column, m AS last_updated FROM profiled WHERE found IS NOT NULL"
+)
+
+FRESHNESS_FALLBACKS_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + """SELECT spec_id, table_name,
+  CASE WHEN timestamp_column IS NULL THEN 'no_column' WHEN found IS NULL THEN 'missing_column'
+       WHEN m IS NULL THEN 'no_values' ELSE 'data' END AS reason,
+  coalesce(m, '2025-01-01T00:00:00') AS last_updated
+FROM profiled"""
+)
+
+TABLE_PROFILE_SQL = f"""
+SELECT 'users' AS table_name, count(*) AS row_count,
+       coalesce({_ISO.format(v='max(created_at)')}, '2025-01-01T00:00:00') AS last_updated
+FROM users"""
+
+TABLE_SCHEMAS_SQL = f"""
+SELECT c.table_name, CAST(ordinal_position AS INTEGER) AS column_position, column_name, {_REPR_CASE} AS data_type
+FROM information_schema.columns c WHERE c.table_name IN (SELECT table_name FROM table_specs)"""
+
+TYPE_NAME_STYLES_SQL = f"""
+SELECT c.table_name, CAST(ordinal_position AS INTEGER) AS column_position, column_name,
+       {_REPR_CASE} AS repr_name, {_SQL_CASE} AS sql_name
+FROM information_schema.columns c
+WHERE c.table_name IN ('users', 'products', 'source_columns', 'staged_catalog', 'table_specs')"""
+
+CATALOG_SHARED_TABLES_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + ", shared AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{t}', {repr(SHARED_FRESHNESS.get(t)) if t in SHARED_FRESHNESS else 'NULL'})" for i, t in enumerate(SHARED_TABLES, 1))
+    + """) v(position, table_name, timestamp_column))
+SELECT CAST(s.position AS INTEGER) AS position, 'testdata' AS database_name, s.table_name, n.row_count,
+       coalesce(x.m, '2025-01-01T00:00:00') AS last_updated, cols.columns
+FROM shared s JOIN counts n ON n.table_name = s.table_name JOIN cols ON cols.table_name = s.table_name
+LEFT JOIN maxima x ON x.table_name = s.table_name AND x.column_name = s.timestamp_column"""
+)
+
+ISO_TIMESTAMP_TEXT_SQL = f"""
+SELECT DISTINCT created_at, {_ISO.format(v='created_at')} AS iso_text FROM users WHERE created_at IS NOT NULL"""
