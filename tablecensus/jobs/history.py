@@ -86,19 +86,6 @@ SELECT run_id, database_name, table_name, row_count, last_updated, CAST(pos AS I
 FROM e
 """
 
-STAGED_CATALOG_VALIDATION_SQL = """
-SELECT run_id, staged_at, database_name, table_name,
-  CASE WHEN row_count IS NULL OR last_updated IS NULL THEN 'null_field'
-       WHEN row_count < 0 THEN 'negative_count'
-       WHEN NOT coalesce(
-              (regexp_full_match(last_updated, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{6})?')
-               AND try_strptime(last_updated, ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) IS NOT NULL)
-              OR (regexp_full_match(last_updated, '\\d{4}-\\d{2}-\\d{2}')
-               AND try_strptime(last_updated, '%Y-%m-%d') IS NOT NULL), false) THEN 'bad_time'
-       WHEN len(columns) = 0 THEN 'empty_columns' END AS reason
-FROM staged_catalog
-"""
-
 STALE_TABLES_SQL = (
     "WITH"
     + _LATEST_CTE

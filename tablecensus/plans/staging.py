@@ -17,14 +17,23 @@ staging goes to a new version folder, and readers take the latest.
 from __future__ import annotations
 
 import posixpath
-import uuid
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tablecensus.sources.files import data_files, list_folders
+from tablecensus.sources.files import StagingArea, data_files
+
+__all__ = [
+    "StagingArea",
+    "array_file",
+    "parse_json_array_text",
+    "read_json_array",
+    "read_json_lines",
+    "record_json",
+    "write_json_array",
+    "write_json_lines",
+]
 
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -86,20 +95,3 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType, position
 def parse_json_array_text(text: Column, schema: StructType) -> Column:
     """Parse the text of a whole JSON array into an ``array<struct>``."""
     return F.from_json(text, ArrayType(schema), JSON_OPTIONS)
-
-
-class StagingArea:
-    """A folder of staging versions.  Each staging writes a new version folder;
-    the latest version replaces earlier ones for readers, and nothing is deleted."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def new_version(self) -> str:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-        return posixpath.join(self.root, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
-
-    def latest(self) -> str | None:
-        versions = [v for v in list_folders(self.spark, self.root) if v.startswith("v-")]
-        return posixpath.join(self.root, versions[-1]) if versions else None

@@ -3,6 +3,10 @@ work on any store Spark can write to."""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -33,3 +37,37 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         for s in fs.listStatus(p)
         if s.isFile() and not s.getPath().getName().startswith(("_", "."))
     )
+
+
+class StagingArea:
+    """A folder of staging versions.  Each staging writes a new version folder;
+    the latest version replaces earlier ones for readers, and nothing is deleted."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def new_version(self) -> str:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+        return posixpath.join(self.root, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
+
+    def latest(self) -> str | None:
+        versions = [v for v in list_folders(self.spark, self.root) if v.startswith("v-")]
+        return posixpath.join(self.root, versions[-1]) if versions else None
+
+
+class LatestVersionTables:
+    """Tables kept as version folders ``<root>/<name>/v-...``; a name resolves
+    to its latest complete version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def __call__(self, table_name: str):
+        from tablecensus.sources.tables import MissingTableError
+
+        latest = StagingArea(self.spark, posixpath.join(self.root, table_name)).latest()
+        if latest is None:
+            raise MissingTableError(table_name, f"no version under {self.root}")
+        return self.spark.read.parquet(latest)
