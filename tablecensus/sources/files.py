@@ -71,3 +71,33 @@ class LatestVersionTables:
         if latest is None:
             raise MissingTableError(table_name, f"no version under {self.root}")
         return self.spark.read.parquet(latest)
+
+
+class BatchVersions:
+    """Versions of a small table written once per streaming micro-batch.
+
+    A batch's version is complete when Spark has committed it (``_SUCCESS``).
+    A replayed batch finds its complete version and skips the write, so each
+    batch is applied once even when a stopped stream restarts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _complete(self) -> list[tuple[int, str]]:
+        out = []
+        for name in list_folders(self.spark, self.root):
+            if name.startswith("b-") and path_exists(self.spark, posixpath.join(self.root, name, "_SUCCESS")):
+                out.append((int(name.split("-")[1]), name))
+        return sorted(out)
+
+    def applied(self, batch_id: int) -> bool:
+        return any(b == batch_id for b, _ in self._complete())
+
+    def new_path(self, batch_id: int) -> str:
+        return posixpath.join(self.root, f"b-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    def latest(self) -> str | None:
+        done = self._complete()
+        return posixpath.join(self.root, done[-1][1]) if done else None
