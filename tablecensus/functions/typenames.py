@@ -26,3 +26,25 @@ def type_name(data_type: DataType, style: str = "repr") -> str:
     if style == "sql":
         return sql_name(data_type)
     raise ValueError(f"unknown type style {style!r}; expected one of {TYPE_STYLES}")
+
+
+# How Spark's JDBC reader types the columns of a PostgreSQL table, by the
+# database's own type name (numeric takes its declared precision and scale).
+SOURCE_TO_SPARK_REPR = {
+    "smallint": "ShortType()",
+    "integer": "IntegerType()",
+    "bigint": "LongType()",
+    "real": "FloatType()",
+    "double precision": "DoubleType()",
+    "boolean": "BooleanType()",
+    "character varying": "StringType()",
+    "character": "StringType()",
+    "text": "StringType()",
+    "json": "StringType()",
+    "jsonb": "StringType()",
+    "uuid": "StringType()",
+    "bytea": "BinaryType()",
+    "date": "DateType()",
+    "timestamp without time zone": "TimestampType()",
+    "timestamp with time zone": "TimestampType()",
+}

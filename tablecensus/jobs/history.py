@@ -153,3 +153,17 @@ def new_and_dropped_tables(
 ) -> DataFrame:
     """Tables that appeared recently in the staged runs, or stopped being staged."""
     return ops.table_lifecycle(_staged(spark, tables_dir, history_table), as_of, window_days)
+
+
+def schema_drift_vs_source(
+    spark: SparkSession,
+    tables_dir: str,
+    history_table: str = "staged_catalog",
+    listing_table: str = "source_columns",
+) -> DataFrame:
+    """Differences between each table's latest staged columns and the source's current listing."""
+    from tablecensus.operators.source_drift import drift_against_listing
+    from tablecensus.sources.listing import read_listing
+
+    folder = tables(spark, tables_dir)
+    return drift_against_listing(folder(history_table), read_listing(folder(listing_table)))
