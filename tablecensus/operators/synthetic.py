@@ -72,15 +72,15 @@ def pick(seed: int, field: str, row_id: Column, choices) -> Column:
     return F.element_at(options, (draw(seed, field, row_id, 0) % len(choices) + 1).cast("int"))
 
 
-def _ids(spark: SparkSession, n: int) -> DataFrame:
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
+def _ids(spark: SparkSession, n: int, num_partitions: int | None) -> DataFrame:
+    parts = num_partitions or max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
     return spark.range(1, n + 1, numPartitions=parts)
 
 
-def users(spark: SparkSession, n: int, seed: int, as_of) -> DataFrame:
+def users(spark: SparkSession, n: int, seed: int, as_of, num_partitions: int | None = None) -> DataFrame:
     """n demo users: id 1..n, a capitalised 10-letter name, an email and a creation time."""
     row_id = F.col("id")
-    return _ids(spark, n).select(
+    return _ids(spark, n, num_partitions).select(
         row_id,
         capitalised_word(seed, "name", row_id, 10).alias("name"),
         random_email(seed, row_id).alias("email"),
@@ -88,10 +88,10 @@ def users(spark: SparkSession, n: int, seed: int, as_of) -> DataFrame:
     )
 
 
-def products(spark: SparkSession, n: int, seed: int, as_of) -> DataFrame:
+def products(spark: SparkSession, n: int, seed: int, as_of, num_partitions: int | None = None) -> DataFrame:
     """n demo products: id 1..n, ``Word Product``, a price, a category and a change time."""
     row_id = F.col("id")
-    return _ids(spark, n).select(
+    return _ids(spark, n, num_partitions).select(
         row_id,
         F.concat(capitalised_word(seed, "item_name", row_id, 8), F.lit(" Product")).alias("item_name"),
         uniform_price(seed, row_id).alias("price"),
