@@ -25,3 +25,13 @@ def quote_identifier(name: str, quote: str = '"') -> str:
 def spark_column(name: str) -> Column:
     """A reference to a top-level column by its exact name, dots and blanks included."""
     return F.col(quote_identifier(name, "`"))
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_identifier(name: str) -> str:
+    """A Spark SQL reference to a top-level column by its exact name."""
+    return quote_identifier(name, "`")

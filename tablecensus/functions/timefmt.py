@@ -89,3 +89,11 @@ def ntz_literal(value: str | datetime | date) -> Column:
     """A ``timestamp_ntz`` constant holding the given wall-clock time, whatever
     the session or Python time zone."""
     return F.lit(as_of_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def iso_text_sql(expr: str, data_type: DataType | None = None) -> str:
+    """``iso_text`` as Spark SQL text over the SQL expression ``expr``."""
+    if isinstance(data_type, DateType):
+        return f"CAST({expr} AS STRING)"
+    text = f"regexp_replace(CAST({expr} AS STRING), ' ', 'T')"
+    return f"CASE WHEN length({text}) > 19 THEN rpad({text}, 26, '0') ELSE {text} END"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -24,8 +24,8 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from tablecensus.functions.identifiers import spark_column
-from tablecensus.functions.timefmt import iso_text, is_temporal
+from tablecensus.functions.identifiers import spark_column, sql_identifier, sql_string
+from tablecensus.functions.timefmt import is_temporal, iso_text_sql
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
@@ -35,8 +35,13 @@ INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
 DISTINCT_LG_K = 16
 
 
-def _unpivot(agg: DataFrame, items: list[Column]) -> DataFrame:
-    return agg.select(F.explode(F.array(*items)).alias("s")).select("s.*")
+def _stacked(agg: DataFrame, rows: list[list[str]], names: list[str]) -> DataFrame:
+    """Unpivot the wide aggregate row: one output row per entry of ``rows``
+    (each a list of SQL expressions over the aggregate's columns)."""
+    if not rows:
+        return agg.selectExpr(*[f"CAST(NULL AS STRING) AS {n}" for n in names]).where("false")
+    args = ", ".join(x for row in rows for x in row)
+    return agg.selectExpr(f"stack({len(rows)}, {args}) AS ({', '.join(names)})")
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -44,30 +49,21 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     row_count and null_count (only the value itself being null counts)."""
     fields = df.schema.fields
     agg = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(spark_column(f.name).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)],
+        F.expr("count(1) AS _rows"),
+        *[F.expr(f"count_if({sql_identifier(f.name)} IS NULL) AS _n{i}") for i, f in enumerate(fields)],
     )
-    items = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(i + 1).alias("column_position"),
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            F.col(f"_n{i}").alias("null_count"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return _unpivot(agg, items)
+    rows = [[sql_string(table_name), str(i + 1), sql_string(f.name), "_rows", f"_n{i}"] for i, f in enumerate(fields)]
+    return _stacked(agg, rows, ["table_name", "column_position", "column_name", "row_count", "null_count"])
 
 
-def sketch_input(col: Column, data_type: DataType) -> Column:
-    """A value the distinct-count sketch accepts, equal exactly when the
-    values are: integers as bigint, text as is, anything else as its 64-bit hash."""
+def sketch_input(expr: str, data_type: DataType) -> str:
+    """SQL for a value the distinct-count sketch accepts, equal exactly when
+    the values are: integers as bigint, text as is, anything else as its 64-bit hash."""
     if isinstance(data_type, INTEGRAL_TYPES):
-        return col.cast("bigint")
+        return f"CAST({expr} AS BIGINT)"
     if isinstance(data_type, StringType):
-        return col
-    return F.when(col.isNotNull(), F.xxhash64(col))
+        return expr
+    return f"CASE WHEN {expr} IS NOT NULL THEN xxhash64({expr}) END"
 
 
 def distinct_estimates(df: DataFrame, table_name: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -75,51 +71,41 @@ def distinct_estimates(df: DataFrame, table_name: str, lg_k: int = DISTINCT_LG_K
     fields = df.schema.fields
     agg = df.agg(
         *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(spark_column(f.name), f.dataType), lg_k)).alias(f"_d{i}")
+            F.expr(
+                f"CAST(hll_sketch_estimate(hll_sketch_agg({sketch_input(sql_identifier(f.name), f.dataType)}, {lg_k}))"
+                f" AS DOUBLE) AS _d{i}"
+            )
             for i, f in enumerate(fields)
         ]
     )
-    items = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(i + 1).alias("column_position"),
-            F.lit(f.name).alias("column_name"),
-            F.col(f"_d{i}").cast("double").alias("distinct_estimate"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return _unpivot(agg, items)
+    rows = [[sql_string(table_name), str(i + 1), sql_string(f.name), f"_d{i}"] for i, f in enumerate(fields)]
+    return _stacked(agg, rows, ["table_name", "column_position", "column_name", "distinct_estimate"])
 
 
 def min_max(df: DataFrame, table_name: str) -> DataFrame:
     """Smallest and largest value of every orderable column: numbers as
     doubles, text by code point, times as ISO text.  Nulls are ignored."""
-    aggs, items = [], []
+    aggs, rows = [], []
+    none_number, none_text = "CAST(NULL AS DOUBLE)", "CAST(NULL AS STRING)"
     for i, f in enumerate(df.schema.fields):
-        col = spark_column(f.name)
+        col = sql_identifier(f.name)
         if isinstance(f.dataType, NUMERIC_TYPES):
-            kind = "number"
-            aggs += [F.min(col).cast("double").alias(f"_lo{i}"), F.max(col).cast("double").alias(f"_hi{i}")]
+            aggs += [f"CAST(min({col}) AS DOUBLE) AS _lo{i}", f"CAST(max({col}) AS DOUBLE) AS _hi{i}"]
+            values = [f"_lo{i}", f"_hi{i}", none_text, none_text]
         elif isinstance(f.dataType, StringType):
-            kind = "text"
-            aggs += [F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}")]
+            aggs += [f"min({col}) AS _lo{i}", f"max({col}) AS _hi{i}"]
+            values = [none_number, none_number, f"_lo{i}", f"_hi{i}"]
         elif is_temporal(f.dataType):
-            kind = "text"
-            aggs += [iso_text(F.min(col), f.dataType).alias(f"_lo{i}"), iso_text(F.max(col), f.dataType).alias(f"_hi{i}")]
+            aggs += [
+                f"{iso_text_sql(f'min({col})', f.dataType)} AS _lo{i}",
+                f"{iso_text_sql(f'max({col})', f.dataType)} AS _hi{i}",
+            ]
+            values = [none_number, none_number, f"_lo{i}", f"_hi{i}"]
         else:
             continue
-        none_number, none_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-        items.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                (F.col(f"_lo{i}") if kind == "number" else none_number).alias("min_number"),
-                (F.col(f"_hi{i}") if kind == "number" else none_number).alias("max_number"),
-                (F.col(f"_lo{i}") if kind == "text" else none_text).alias("min_text"),
-                (F.col(f"_hi{i}") if kind == "text" else none_text).alias("max_text"),
-            )
-        )
-    return _unpivot(df.agg(*aggs), items)
+        rows.append([sql_string(table_name), sql_string(f.name), *values])
+    agg = df.agg(*[F.expr(a) for a in aggs]) if aggs else df.agg(F.expr("count(1) AS _rows"))
+    return _stacked(agg, rows, ["table_name", "column_name", "min_number", "max_number", "min_text", "max_text"])
 
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -138,7 +124,7 @@ def quantiles(df: DataFrame, table_name: str, column: str, qs=QUARTILES, accurac
         items.append(
             F.struct(F.lit(table_name).alias("table_name"), F.lit(float(q)).alias("quantile"), value.alias("value"))
         )
-    return _unpivot(agg, items)
+    return agg.select(F.explode(F.array(*items)).alias("s")).select("s.*")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

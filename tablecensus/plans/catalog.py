@@ -12,6 +12,7 @@ no count or timestamp passes through Python.
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tablecensus.functions.timefmt import iso_literal, is_temporal
+from tablecensus.functions.identifiers import sql_identifier, sql_string
+from tablecensus.functions.timefmt import iso_literal, iso_text_sql, is_temporal
 from tablecensus.model import CATALOG_SCHEMA, COLUMNS_TYPE, TableSpec, as_catalog
-from tablecensus.operators.profiling import find_column, freshness_field, max_text
-from tablecensus.operators.schema import columns_literal, describe_columns
+from tablecensus.operators.profiling import find_column, freshness_field
+from tablecensus.operators.schema import describe_columns
 from tablecensus.sources.tables import MissingTableError, TableResolver
 
 SPEC_PROFILE_SCHEMA = StructType(
@@ -51,17 +53,52 @@ def group_by_table(specs: list[TableSpec]) -> "OrderedDict[str, list[TableSpec]]
     return groups
 
 
-def resolve_all(resolve: TableResolver, names) -> dict[str, DataFrame]:
-    """Resolve every table before anything runs, naming each one that is missing."""
-    frames, missing = {}, []
-    for name in names:
+def resolve_all(resolve: TableResolver, names, threads: int = 8) -> dict[str, DataFrame]:
+    """Resolve every table before anything runs, naming each one that is missing.
+
+    Resolution reads only metadata (file footers or result columns); the
+    tables are resolved by a few threads at once, since each waits on I/O.
+    """
+    names = list(dict.fromkeys(names))
+
+    def one(name):
         try:
-            frames[name] = resolve(name)
+            return name, resolve(name)
         except MissingTableError:
-            missing.append(name)
+            return name, None
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
+        resolved = dict(pool.map(one, names))
+    missing = [n for n, df in resolved.items() if df is None]
     if missing:
         raise MissingTableError(", ".join(missing), "no such table in the source")
-    return frames
+    return resolved
+
+
+_SPEC_ROWS_SCHEMA = StructType(
+    [
+        StructField("spec_id", LongType()),
+        StructField("database_name", StringType()),
+        StructField("table_name", StringType()),
+        StructField("timestamp_column", StringType()),
+        StructField("column_found", BooleanType()),
+        StructField("columns", COLUMNS_TYPE),
+    ]
+)
+
+
+def table_aggregate(df: DataFrame, table_name: str, fields: list[StructField]) -> DataFrame:
+    """One row: table_name, row_count and ``maxima``, a map from each freshness
+    column to the ISO text of its maximum.  One scan, reading only those columns."""
+    entries = ", ".join(
+        f"{sql_string(f.name)}, {iso_text_sql(f'max({sql_identifier(f.name)})', f.dataType)}" for f in fields
+    )
+    maxima = f"map({entries})" if fields else "CAST(map() AS map<string,string>)"
+    return df.agg(
+        F.expr(f"{sql_string(table_name)} AS table_name"),
+        F.expr("count(1) AS row_count"),
+        F.expr(f"{maxima} AS maxima"),
+    )
 
 
 def spec_profiles(
@@ -74,52 +111,44 @@ def spec_profiles(
 ) -> DataFrame:
     """One row per spec: spec_id, database_name, table_name, timestamp_column,
     column_found, row_count, max_text (ISO text of the freshness maximum, null
-    when not found or empty) and columns.  One scan per distinct table."""
+    when not found or empty) and columns.  One scan per distinct table.
+
+    The per-table aggregates are unioned (one row each) and joined on the
+    table name to a small frame of the specs and their schemas, so the plan
+    carries no per-spec literals.
+    """
     groups = group_by_table(specs)
     frames = resolve_all(resolve, groups)
-    branches = []
+    branches, spec_rows = [], []
     for table, table_specs in groups.items():
-        df = frames[table]
-        schema = df.schema
-        fields = []
-        if freshness:
-            for spec in table_specs:
-                field = freshness_field(schema, spec.timestamp_column, table)
-                if field is not None and field.name not in [f.name for f in fields]:
-                    fields.append(field)
-        aggs = [F.count(F.lit(1)).alias("row_count")] + [
-            max_text(f).alias(f"max_{i}") for i, f in enumerate(fields)
-        ]
-        per_spec = []
+        schema = frames[table].schema
+        fields: list[StructField] = []
+        for spec in table_specs:
+            field = freshness_field(schema, spec.timestamp_column, table) if freshness else None
+            if field is not None and field.name not in [f.name for f in fields]:
+                fields.append(field)
+        branches.append(table_aggregate(frames[table], table, fields))
+        described = describe_columns(schema, type_style)
         for spec in table_specs:
             found = find_column(schema, spec.timestamp_column) is not None
-            idx = next((i for i, f in enumerate(fields) if f.name == spec.timestamp_column), None)
-            per_spec.append(
-                F.struct(
-                    F.lit(spec.spec_id).cast("bigint").alias("spec_id"),
-                    F.lit(spec.database_name).cast("string").alias("database_name"),
-                    F.lit(spec.table_name).alias("table_name"),
-                    F.lit(spec.timestamp_column).cast("string").alias("timestamp_column"),
-                    F.lit(found).alias("column_found"),
-                    (F.col(f"max_{idx}") if idx is not None else F.lit(None).cast("string")).alias("max_text"),
-                )
+            spec_rows.append(
+                (spec.spec_id, spec.database_name, spec.table_name, spec.timestamp_column, found, described)
             )
-        branch = df.agg(*aggs).select(
-            F.explode(F.array(*per_spec)).alias("s"), "row_count"
-        ).select(
-            "s.spec_id",
-            "s.database_name",
-            "s.table_name",
-            "s.timestamp_column",
-            "s.column_found",
-            "row_count",
-            "s.max_text",
-            columns_literal(describe_columns(schema, type_style)).alias("columns"),
-        )
-        branches.append(branch)
     if not branches:
         return spark.createDataFrame([], SPEC_PROFILE_SCHEMA)
-    return as_catalog(reduce(DataFrame.unionByName, branches), SPEC_PROFILE_SCHEMA)
+    aggregates = reduce(DataFrame.unionByName, branches)
+    facts = spark.createDataFrame(spec_rows, _SPEC_ROWS_SCHEMA)
+    joined = facts.join(F.broadcast(aggregates), on="table_name", how="inner")
+    return joined.select(
+        "spec_id",
+        "database_name",
+        "table_name",
+        "timestamp_column",
+        "column_found",
+        "row_count",
+        F.expr("try_element_at(maxima, timestamp_column)").alias("max_text"),
+        "columns",
+    )
 
 
 def build_catalog(
@@ -166,7 +195,7 @@ def row_counts(spark: SparkSession, table_names: list[str], resolve: TableResolv
     """Exact row count of each distinct table, one aggregate each, reading no columns."""
     names = list(OrderedDict.fromkeys(table_names))
     frames = resolve_all(resolve, names)
-    branches = [frames[n].agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
+    branches = [frames[n].agg(F.expr(f"{sql_string(n)} AS table_name"), F.expr("count(1) AS row_count")) for n in names]
     if not branches:
         schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
         return spark.createDataFrame([], schema)
