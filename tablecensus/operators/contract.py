@@ -127,16 +127,48 @@ def violation_counts(df: DataFrame, contract: TableContract) -> DataFrame:
     return totals.select(F.explode(pairs).alias("v")).select("v.kind", "v.violations")
 
 
-def check_rows(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Distinct rows, each with ``violations``: every rule it breaks, empty when it passes."""
-    rows = df.distinct()
+def key_summary(df: DataFrame, contract: TableContract) -> DataFrame:
+    """One row per key: ``_variants``, the number of distinct rows carrying it,
+    and the key's values (the row itself when there is one variant).
+
+    A grouped pass with partial aggregation: rows are shuffled by content and
+    then by key, so neither repeated copies nor a hot key gather in one task.
+    """
+    key = contract.key
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(spark_column(key).alias(key)).agg(
+        F.count_distinct(F.struct(*[spark_column(c) for c in others])).alias("_variants"),
+        *[F.first(spark_column(c)).alias(c) for c in others],
+    )
+
+
+def checked_rows(df: DataFrame, summary: DataFrame, contract: TableContract) -> DataFrame:
+    """Distinct rows with ``violations``, from the rows and their key summary.
+
+    Keys with one variant come straight from the summary; only keys carried
+    by several different rows are looked up again with a semi-join.
+    """
     key = contract.key
-    variants = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_variants"))
-    joined = rows.join(variants, on=key, how="left")
-    marks = [F.when(broken, F.lit(kind)) for kind, broken in row_rules(contract)]
-    marks.append(F.when(F.col("_variants") > 1, F.lit(f"duplicate_{key}")))
-    reasons = F.filter(F.array(*marks), lambda x: x.isNotNull())
-    return joined.select(*[spark_column(c) for c in df.columns], reasons.alias("violations"))
+    single = summary.where(F.col("_variants") <= 1).select(*[spark_column(c) for c in df.columns])
+    conflicting = summary.where(F.col("_variants") > 1).select(F.col(key).alias("_k"))
+    multi = df.join(conflicting, df[key].eqNullSafe(conflicting["_k"]), "left_semi").distinct()
+
+    def marked(rows: DataFrame, duplicate: bool) -> DataFrame:
+        marks = [F.when(broken, F.lit(kind)) for kind, broken in row_rules(contract)]
+        marks.append(F.lit(f"duplicate_{key}") if duplicate else F.lit(None).cast("string"))
+        reasons = F.filter(F.array(*marks), lambda x: x.isNotNull())
+        return rows.select(*[spark_column(c) for c in df.columns], reasons.alias("violations"))
+
+    return marked(single, False).unionByName(marked(multi, True))
+
+
+def check_rows(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Distinct rows, each with ``violations``: every rule it breaks, empty when it passes.
+
+    A plain plan; a load writes the key summary first so it is computed once
+    (see ``tablecensus.plans.loading``).
+    """
+    return checked_rows(df, key_summary(df, contract), contract)
 
 
 def typed(df: DataFrame, contract: TableContract) -> DataFrame:

@@ -1,7 +1,9 @@
 """Typed loads that check a table contract first.
 
 The check runs to completion and is written before anything is loaded, so a
-failing check loads nothing.  Passing rows are cast to the declared types and
+failing check loads nothing.  It is written in two steps: a summary per key
+(how many different rows carry it), then every distinct row with the rules
+it breaks; both are recovery points in the shared folder.  Passing rows are cast to the declared types and
 written as a new version of the table; failing rows go to a quarantine with
 every rule they break.  Spark commits each write as a job, so a load that is
 interrupted leaves no partial version for readers (they take the latest
@@ -15,7 +17,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecensus.operators.contract import TableContract, check_rows, typed
+from tablecensus.operators.contract import TableContract, checked_rows, key_summary, typed
 from tablecensus.sources.files import StagingArea
 
 
@@ -25,10 +27,13 @@ def validated_load(spark: SparkSession, rows: DataFrame, contract: TableContract
     ``out_dir/quarantine``; return the loaded table."""
     area = StagingArea(spark, posixpath.join(out_dir, contract.name))
     version = area.new_version()
-    checked_path = posixpath.join(out_dir, "checks", posixpath.basename(version))
-    check_rows(rows, contract).withColumn("passed", F.size("violations") == 0).write.mode("errorifexists").parquet(
-        checked_path
-    )
+    checks = posixpath.join(out_dir, "checks", posixpath.basename(version))
+    key_summary(rows, contract).write.mode("errorifexists").parquet(posixpath.join(checks, "keys"))
+    summary = spark.read.parquet(posixpath.join(checks, "keys"))
+    checked_path = posixpath.join(checks, "rows")
+    checked_rows(rows, summary, contract).withColumn("passed", F.size("violations") == 0).write.mode(
+        "errorifexists"
+    ).parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     typed(checked.where("passed"), contract).write.mode("errorifexists").parquet(version)
     checked.where(~F.col("passed")).drop("passed").write.mode("errorifexists").parquet(
