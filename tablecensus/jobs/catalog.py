@@ -233,3 +233,18 @@ LEFT JOIN maxima x ON x.table_name = s.table_name AND x.column_name = s.timestam
 
 ISO_TIMESTAMP_TEXT_SQL = f"""
 SELECT DISTINCT created_at, {_ISO.format(v='created_at')} AS iso_text FROM users WHERE created_at IS NOT NULL"""
+
+
+def catalog_staleness(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, specs_table: str = "table_specs") -> DataFrame:
+    """How old each spec table's data is at ``as_of``, from the live tables."""
+    specs = read_specs(spark, tables_dir, specs_table)
+    return plan.staleness(spark, specs, tables(spark, tables_dir), as_of)
+
+
+CATALOG_STALENESS_SQL = (
+    "WITH"
+    + _CATALOG_CTES
+    + """SELECT spec_id, table_name, coalesce(m, '2025-01-01T00:00:00') AS last_updated, m IS NOT NULL AS from_data,
+  epoch_us(TIMESTAMP '2025-01-01 00:00:00' - CAST(m AS TIMESTAMP)) / 3600000000.0 AS age_hours
+FROM profiled"""
+)

@@ -156,3 +156,31 @@ def column_lookup(
 def freshness_column_candidates(spark: SparkSession, tables_dir: str, listing_table: str = "source_columns") -> DataFrame:
     """A proposed freshness column for every listed table."""
     return ops.freshness_candidates(_listing(spark, tables_dir, listing_table))
+
+
+def catalog_specs_from_listing(spark: SparkSession, tables_dir: str, listing_table: str = "source_columns") -> DataFrame:
+    """A spec list for every listed table with its proposed freshness column, so
+    catalog runs need no hand-written list."""
+    return ops.specs_from_listing(_listing(spark, tables_dir, listing_table))
+
+
+CATALOG_SPECS_FROM_LISTING_SQL = """
+WITH d AS (SELECT DISTINCT table_catalog, table_schema, table_name, column_name, ordinal_position, data_type,
+                  column_default FROM source_columns),
+c AS (
+  SELECT *,
+    CASE WHEN data_type IN ('timestamp without time zone', 'timestamp with time zone', 'date')
+              AND column_default IS NOT NULL THEN 3
+         WHEN data_type IN ('timestamp without time zone', 'timestamp with time zone') THEN 2
+         WHEN data_type = 'date' THEN 1 END AS p
+  FROM d),
+t AS (
+  SELECT table_catalog, table_schema, table_name,
+         arg_max(column_name, p * 1000000 + ordinal_position) FILTER (WHERE p IS NOT NULL) AS timestamp_column
+  FROM c GROUP BY table_catalog, table_schema, table_name)
+SELECT CAST(row_number() OVER (ORDER BY table_catalog, table_schema, table_name) AS BIGINT) AS spec_id,
+       table_catalog AS database_name,
+       CASE WHEN table_schema = 'public' THEN table_name ELSE table_schema || '.' || table_name END AS table_name,
+       timestamp_column
+FROM t
+"""

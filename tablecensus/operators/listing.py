@@ -156,3 +156,41 @@ def freshness_candidates(listing: DataFrame) -> DataFrame:
         F.count_if(is_ts | is_date).alias("candidates"),
         F.max(ranked)["name"].alias("proposed"),
     )
+
+
+def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> DataFrame:
+    """A spec list for every listed table: spec_id from 1 in (catalog, schema,
+    table) order, database_name the catalog, table_name qualified as
+    ``schema.table`` (bare for the default schema) and the proposed freshness
+    column.
+
+    Positions are computed without one global window: tables are counted per
+    schema, the few schema counts give each schema's offset, and rows are
+    numbered inside their schema.
+    """
+    from pyspark.sql import Window
+
+    cols = distinct_rows(
+        listing, ["table_catalog", "table_schema", "table_name", "column_name", "ordinal_position", "data_type", "column_default"]
+    )
+    is_ts = F.col("data_type").isin(*TIMESTAMP_TYPES)
+    is_date = F.col("data_type").isin(*DATE_TYPES)
+    priority = F.when((is_ts | is_date) & F.col("column_default").isNotNull(), 3).when(is_ts, 2).when(is_date, 1)
+    ranked = F.when(priority.isNotNull(), F.struct(priority.alias("p"), F.col("ordinal_position").alias("pos"), F.col("column_name").alias("name")))
+    tables = cols.groupBy(*TABLE_KEY).agg(F.max(ranked)["name"].alias("timestamp_column"))
+    per_schema = tables.groupBy("table_catalog", "table_schema").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_schema.select(
+        "table_catalog",
+        "table_schema",
+        (F.sum("_n").over(Window.orderBy("table_catalog", "table_schema")) - F.col("_n")).alias("_offset"),
+    )
+    within = Window.partitionBy("table_catalog", "table_schema").orderBy("table_name")
+    numbered = tables.join(F.broadcast(offsets), on=["table_catalog", "table_schema"]).select(
+        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("spec_id"),
+        F.col("table_catalog").alias("database_name"),
+        F.when(F.col("table_schema") == default_schema, F.col("table_name"))
+        .otherwise(F.concat_ws(".", "table_schema", "table_name"))
+        .alias("table_name"),
+        "timestamp_column",
+    )
+    return numbered

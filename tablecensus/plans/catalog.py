@@ -269,3 +269,20 @@ def check_specs(spark: SparkSession, specs: list[TableSpec], resolve: TableResol
         rows.append((spec.spec_id, spec.table_name, status, key in seen))
         seen.add(key)
     return spark.createDataFrame(rows, SPEC_CHECK_SCHEMA)
+
+
+def staleness(spark: SparkSession, specs: list[TableSpec], resolve: TableResolver, as_of) -> DataFrame:
+    """Per spec: last_updated, whether it came from the data, and age_hours,
+    the hours from that time to ``as_of`` (null when it fell back)."""
+    from tablecensus.functions.timefmt import ntz_literal, parse_iso_time
+
+    prof = spec_profiles(spark, specs, resolve)
+    when_text = F.col("max_text")
+    age = F.timestamp_diff("MICROSECOND", parse_iso_time(when_text), ntz_literal(as_of)) / F.lit(3.6e9)
+    return prof.select(
+        "spec_id",
+        "table_name",
+        F.coalesce(when_text, F.lit(iso_literal(as_of))).alias("last_updated"),
+        when_text.isNotNull().alias("from_data"),
+        age.alias("age_hours"),
+    )

@@ -28,6 +28,8 @@ CASES = [
     (listing.native_column_listing, listing.NATIVE_COLUMN_LISTING_SQL),
     (listing.column_lookup, listing.COLUMN_LOOKUP_SQL),
     (listing.freshness_column_candidates, listing.FRESHNESS_COLUMN_CANDIDATES_SQL),
+    (listing.catalog_specs_from_listing, listing.CATALOG_SPECS_FROM_LISTING_SQL),
+    (catalog.catalog_staleness, catalog.CATALOG_STALENESS_SQL),
     (history.catalog_merge_latest, history.CATALOG_MERGE_LATEST_SQL),
     (history.largest_tables, history.LARGEST_TABLES_SQL),
     (history.row_count_growth, history.ROW_COUNT_GROWTH_SQL),
