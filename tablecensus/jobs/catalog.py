@@ -245,6 +245,6 @@ CATALOG_STALENESS_SQL = (
     "WITH"
     + _CATALOG_CTES
     + """SELECT spec_id, table_name, coalesce(m, '2025-01-01T00:00:00') AS last_updated, m IS NOT NULL AS from_data,
-  epoch_us(TIMESTAMP '2025-01-01 00:00:00' - CAST(m AS TIMESTAMP)) / 3600000000.0 AS age_hours
+  CAST(epoch_us(TIMESTAMP '2025-01-01 00:00:00' - CAST(m AS TIMESTAMP)) AS DOUBLE) / 3600000000.0 AS age_hours
 FROM profiled"""
 )

@@ -95,7 +95,7 @@ t AS (SELECT database_name, table_name,
                   ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d']) AS TIMESTAMP) AS last_updated_time
       FROM latest)
 SELECT database_name, table_name, last_updated_time,
-       epoch_us(TIMESTAMP '2025-01-01 00:00:00' - last_updated_time) / 3600000000.0 AS age_hours
+       CAST(epoch_us(TIMESTAMP '2025-01-01 00:00:00' - last_updated_time) AS DOUBLE) / 3600000000.0 AS age_hours
 FROM t WHERE last_updated_time < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 30 DAY
 """
 )
