@@ -13,7 +13,6 @@ from tablecensus.model import CATALOG_SCHEMA, RECORD_SCHEMA, STAGED_SCHEMA, as_c
 from tablecensus.operators.history import validation_reason
 from tablecensus.plans import exports, staging
 from tablecensus.plans.batched import catalog_in_batches
-from tablecensus.plans.catalog import build_catalog
 
 RECORD_FIELDS = [f.name for f in RECORD_SCHEMA.fields]
 STAGED_FIELDS = [f.name for f in STAGED_SCHEMA.fields]
@@ -44,14 +43,8 @@ def extract_and_stage_catalog(
     anything is written.
     """
     specs = read_specs(spark, tables_dir)
-    catalog = build_catalog(spark, specs, tables(spark, tables_dir), as_of)
-    area = staging.StagingArea(spark, stage_root or run_folder(spark, "extract_and_stage_catalog"))
-    path = area.new_version()
-    staging.write_json_array(catalog, path, RECORD_FIELDS, ["spec_id"])
-    spec_ids = sorted(s.spec_id for s in specs)
-    staged = staging.read_json_array(spark, area.latest(), RECORD_SCHEMA)
-    ids = F.array(*[F.lit(i).cast("bigint") for i in spec_ids]) if spec_ids else F.array().cast("array<bigint>")
-    return as_catalog(staged.withColumn("spec_id", F.element_at(ids, F.col("element_position"))), CATALOG_SCHEMA)
+    root = stage_root or run_folder(spark, "extract_and_stage_catalog")
+    return staging.extract_and_stage(spark, specs, tables(spark, tables_dir), root, as_of)
 
 
 def catalog_batched_resume(

@@ -27,6 +27,7 @@ from tablecensus.sources.files import StagingArea, data_files
 __all__ = [
     "StagingArea",
     "array_file",
+    "extract_and_stage",
     "parse_json_array_text",
     "read_json_array",
     "read_json_lines",
@@ -95,3 +96,34 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType, position
 def parse_json_array_text(text: Column, schema: StructType) -> Column:
     """Parse the text of a whole JSON array into an ``array<struct>``."""
     return F.from_json(text, ArrayType(schema), JSON_OPTIONS)
+
+
+def extract_and_stage(
+    spark: SparkSession,
+    specs,
+    resolve,
+    stage_root: str,
+    as_of,
+    layout: str = "array",
+    type_style: str = "repr",
+) -> DataFrame:
+    """Profile and describe every spec table, stage the records as a new
+    version under ``stage_root`` (one JSON array file, or JSON Lines), and
+    return the records read back, spec_id carried.  Fails before writing when
+    a table is missing or a freshness column is not temporal."""
+    from tablecensus.model import CATALOG_SCHEMA, RECORD_SCHEMA, as_catalog
+    from tablecensus.plans.catalog import build_catalog
+
+    catalog = build_catalog(spark, specs, resolve, as_of, type_style)
+    area = StagingArea(spark, stage_root)
+    path = area.new_version()
+    if layout == "lines":
+        write_json_lines(catalog, path)
+        return read_json_lines(spark, area.latest(), CATALOG_SCHEMA)
+    if layout != "array":
+        raise ValueError(f"unknown staging layout {layout!r}; expected 'array' or 'lines'")
+    write_json_array(catalog, path, [f.name for f in RECORD_SCHEMA.fields], ["spec_id"])
+    ids = sorted(s.spec_id for s in specs)
+    id_list = F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else F.array().cast("array<bigint>")
+    staged = read_json_array(spark, area.latest(), RECORD_SCHEMA)
+    return as_catalog(staged.withColumn("spec_id", F.element_at(id_list, F.col("element_position"))), CATALOG_SCHEMA)

@@ -23,24 +23,34 @@ class MissingTableError(LookupError):
         self.table_name = table_name
 
 
-class ParquetFolder:
-    """Tables stored as ``<root>/<name>.parquet`` (a file or a folder of parts)."""
+class FolderTables:
+    """Tables stored as ``<root>/<name><suffix>``, each a file or a folder of
+    parts (partitioned folders included) in one of Spark's file formats."""
 
-    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", suffix: str | None = None, options=None):
         self.spark = spark
         self.root = root
-        self.suffix = suffix
+        self.fmt = fmt
+        self.suffix = f".{fmt}" if suffix is None else suffix
+        self.options = dict(options or {})
 
     def path(self, table_name: str) -> str:
         return posixpath.join(self.root, table_name + self.suffix)
 
     def __call__(self, table_name: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.path(table_name))
+            return self.spark.read.format(self.fmt).options(**self.options).load(self.path(table_name))
         except AnalysisException as exc:
             raise MissingTableError(table_name, str(exc).splitlines()[0]) from exc
 
 
+class ParquetFolder(FolderTables):
+    """Tables stored as ``<root>/<name>.parquet``."""
+
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
+        super().__init__(spark, root, "parquet", suffix)
+
+
 class CatalogTables:
     """Tables registered in Spark's catalog, looked up by exact name."""
 

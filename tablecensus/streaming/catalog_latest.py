@@ -66,3 +66,26 @@ def maintain_latest_catalog(
     if latest is None:
         return spark.createDataFrame([], StructType([schema[c] for c in CURRENT_COLUMNS]))
     return spark.read.parquet(latest).select(*CURRENT_COLUMNS)
+
+
+def start_latest_catalog_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    catalog_root: str,
+    checkpoint_dir: str,
+    every: str = "1 minute",
+    files_per_batch: int = 100,
+    schema: StructType = STAGED_SCHEMA,
+):
+    """Run the upsert continuously, one micro-batch per ``every``; returns the
+    StreamingQuery.  Read the current catalog with
+    ``BatchVersions(spark, catalog_root).latest()``."""
+    records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    return (
+        latest_catalog_stream(records)
+        .writeStream.outputMode("update")
+        .foreachBatch(_upsert(catalog_root))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(processingTime=every)
+        .start()
+    )
