@@ -75,45 +75,46 @@ def row_count_growth(staged: DataFrame) -> DataFrame:
     )
 
 
-def _names(arr: Column) -> Column:
-    return F.transform(arr, lambda c: c["column_name"])
-
-
 def schema_drift(staged: DataFrame) -> DataFrame:
     """Columns added, dropped or retyped between consecutive records of a table.
 
     Names compare exactly; a change of type vocabulary counts as retyped.
+    Both column lists of each record pair are exploded in one pass, tagged by
+    side, and grouped by pair and column name, so the work is linear in the
+    number of columns however wide a table is.
     """
     recs = with_previous(staged).where("has_previous")
-    cur, prev = F.col("columns"), F.col("previous_columns")
-    added = F.transform(
-        F.filter(cur, lambda c: ~F.array_contains(_names(prev), c["column_name"])),
-        lambda c: F.struct(F.lit("added").alias("change"), c["column_name"].alias("column_name"),
-                           F.lit(None).cast("string").alias("old_type"), c["data_type"].alias("new_type")),
-    )
-    dropped = F.transform(
-        F.filter(prev, lambda p: ~F.array_contains(_names(cur), p["column_name"])),
-        lambda p: F.struct(F.lit("dropped").alias("change"), p["column_name"].alias("column_name"),
-                           p["data_type"].alias("old_type"), F.lit(None).cast("string").alias("new_type")),
-    )
-    retyped = F.transform(
-        F.filter(
-            F.transform(
-                cur,
-                lambda c: F.struct(
-                    c.alias("c"),
-                    F.filter(prev, lambda p: p["column_name"] == c["column_name"]).alias("same"),
-                ),
-            ),
-            lambda x: (F.size(x["same"]) > 0) & ~F.array_contains(
-                F.transform(x["same"], lambda p: p["data_type"]), x["c"]["data_type"]
+
+    def tagged(arr: str, side: int) -> Column:
+        return F.transform(
+            arr,
+            lambda c: F.struct(
+                F.lit(side).alias("side"), c["column_name"].alias("column_name"), c["data_type"].alias("data_type")
             ),
-        ),
-        lambda x: F.struct(F.lit("retyped").alias("change"), x["c"]["column_name"].alias("column_name"),
-                           x["same"][0]["data_type"].alias("old_type"), x["c"]["data_type"].alias("new_type")),
+        )
+
+    pair = [*TABLE, "run_id", "staged_at", "previous_run_id"]
+    sides = recs.select(*pair, F.explode(F.concat(tagged("columns", 1), tagged("previous_columns", 0))).alias("e"))
+    per_column = sides.groupBy(*pair, F.col("e.column_name").alias("column_name")).agg(
+        F.max(F.when(F.col("e.side") == 1, F.col("e.data_type"))).alias("new_type"),
+        F.max(F.when(F.col("e.side") == 0, F.col("e.data_type"))).alias("old_type"),
+        F.max(F.col("e.side") == 1).alias("in_new"),
+        F.max(F.col("e.side") == 0).alias("in_old"),
+    )
+    change = (
+        F.when(~F.col("in_old"), "added")
+        .when(~F.col("in_new"), "dropped")
+        .when(F.col("new_type") != F.col("old_type"), "retyped")
     )
-    changes = recs.select(*TABLE, "run_id", "previous_run_id", F.explode(F.concat(added, dropped, retyped)).alias("d"))
-    return changes.select(*TABLE, "run_id", "previous_run_id", "d.change", "d.column_name", "d.old_type", "d.new_type")
+    return per_column.select(
+        *TABLE,
+        "run_id",
+        "previous_run_id",
+        change.alias("change"),
+        "column_name",
+        F.when(F.col("in_old"), F.col("old_type")).alias("old_type"),
+        F.when(F.col("in_new"), F.col("new_type")).alias("new_type"),
+    ).where(F.col("change").isNotNull())
 
 
 def stale_tables(staged: DataFrame, as_of, threshold_days: float = 30) -> DataFrame:
