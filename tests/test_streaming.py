@@ -25,11 +25,11 @@ def test_latest_catalog_ignores_late_older_records_and_resumes(spark, scratch):
     landing, current, ckpt = (os.path.join(scratch, p) for p in ("landing", "current", "ckpt"))
     append(spark, [rec(1, "a", 10), rec(1, "b", 1)], STAGED_SCHEMA, landing)
     append(spark, [rec(3, "a", 30), rec(3, "a", 30)], STAGED_SCHEMA, landing)
-    first = {r.table_name: r.row_count for r in maintain_latest_catalog(spark, landing, current, ckpt).collect()}
+    first = {r.table_name: r.row_count for r in maintain_latest_catalog(spark, landing, current, ckpt, files_per_batch=1).collect()}
     assert first == {"a": 30, "b": 1}
     # A late record from an older run, an exact repeat, and a newer run for b.
     append(spark, [rec(2, "a", 20), rec(3, "a", 30), rec(4, "b", 4)], STAGED_SCHEMA, landing)
-    second = maintain_latest_catalog(spark, landing, current, ckpt)
+    second = maintain_latest_catalog(spark, landing, current, ckpt, files_per_batch=1)
     assert {r.table_name: (r.run_id, r.row_count) for r in second.collect()} == {"a": (3, 30), "b": (4, 4)}
     everything = spark.read.parquet(landing)
     batch = merge_latest(None, everything).collect()
@@ -53,7 +53,7 @@ def test_profile_counts_late_rows_across_files_and_restarts(spark, scratch):
     ]
     append(spark, files[0], schema, landing)
     append(spark, files[1], schema, landing)
-    args = (spark, landing, spark.read.parquet(landing).schema, "created_at", state, ckpt, "2025-01-01T00:00:00", "users")
+    args = (spark, landing, spark.read.parquet(landing).schema, "created_at", state, ckpt, "2025-01-01T00:00:00", "users", 1)
     mid = maintain_table_profile(*args).first()
     assert (mid.row_count, mid.late_rows) == (6, 2)
     append(spark, files[2], schema, landing)
@@ -67,3 +67,20 @@ def test_profile_counts_late_rows_across_files_and_restarts(spark, scratch):
     assert (end.row_count, end.last_updated, end.late_rows) == (len(flat), "2024-01-04T00:00:00", late)
     again = maintain_table_profile(*args).first()
     assert (again.row_count, again.late_rows) == (end.row_count, end.late_rows)
+
+
+def test_profile_in_one_batch_equals_file_by_file(spark, scratch):
+    schema = "id bigint, created_at timestamp_ntz"
+    landing = os.path.join(scratch, "landing")
+    files = [[(1, D(2024, 5, 1)), (2, D(2024, 4, 1))], [(3, D(2024, 4, 15)), (4, D(2024, 6, 1))], [(5, D(2024, 5, 30))]]
+    for f in files:
+        append(spark, f, schema, landing)
+    sch = spark.read.parquet(landing).schema
+    results = []
+    for per_batch in (1, 100):
+        run = os.path.join(scratch, f"run{per_batch}")
+        r = maintain_table_profile(
+            spark, landing, sch, "created_at", os.path.join(run, "s"), os.path.join(run, "k"), "2025-01-01T00:00:00", "t", per_batch
+        ).first()
+        results.append((r.row_count, r.last_updated, r.late_rows))
+    assert results[0] == results[1] == (5, "2024-06-01T00:00:00", 3)
