@@ -142,11 +142,12 @@ def key_summary(df: DataFrame, contract: TableContract) -> DataFrame:
     )
 
 
-def checked_rows(df: DataFrame, summary: DataFrame, contract: TableContract) -> DataFrame:
+def checked_rows(df: DataFrame, summary: DataFrame, contract: TableContract, conflicts: bool = True) -> DataFrame:
     """Distinct rows with ``violations``, from the rows and their key summary.
 
     Keys with one variant come straight from the summary; only keys carried
-    by several different rows are looked up again with a semi-join.
+    by several different rows are looked up again with a semi-join.  With
+    ``conflicts=False`` (no key has two variants) the rows are not read again.
     """
     key = contract.key
     single = summary.where(F.col("_variants") <= 1).select(*[spark_column(c) for c in df.columns])
@@ -159,6 +160,8 @@ def checked_rows(df: DataFrame, summary: DataFrame, contract: TableContract) ->
         reasons = F.filter(F.array(*marks), lambda x: x.isNotNull())
         return rows.select(*[spark_column(c) for c in df.columns], reasons.alias("violations"))
 
+    if not conflicts:
+        return marked(single, False)
     return marked(single, False).unionByName(marked(multi, True))
 
 

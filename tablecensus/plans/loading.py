@@ -30,8 +30,9 @@ def validated_load(spark: SparkSession, rows: DataFrame, contract: TableContract
     checks = posixpath.join(out_dir, "checks", posixpath.basename(version))
     key_summary(rows, contract).write.mode("errorifexists").parquet(posixpath.join(checks, "keys"))
     summary = spark.read.parquet(posixpath.join(checks, "keys"))
+    conflicts = summary.where(F.col("_variants") > 1).limit(1).count() > 0
     checked_path = posixpath.join(checks, "rows")
-    checked_rows(rows, summary, contract).withColumn("passed", F.size("violations") == 0).write.mode(
+    checked_rows(rows, summary, contract, conflicts).withColumn("passed", F.size("violations") == 0).write.mode(
         "errorifexists"
     ).parquet(checked_path)
     checked = spark.read.parquet(checked_path)
