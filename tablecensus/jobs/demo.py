@@ -64,14 +64,17 @@ def setup_and_extract_all(
     )
 
 
-def _h(field: str, draw: str) -> str:
-    return f"CAST(('0x' || substr(md5('42:{field}:' || id || ':' || {draw}), 1, 8)) AS BIGINT)"
+def _stream(field: str, draws: int) -> str:
+    blocks = [f"md5('42:{field}:' || id || ':{b}')" for b in range(-(-draws // 4))]
+    return " || ".join(blocks)
+
+
+def _draw(field: str, draws: int, index: int) -> str:
+    return f"CAST(('0x' || substr({_stream(field, draws)}, {8 * index + 1}, 8)) AS BIGINT)"
 
 
 def _word(field: str, length: int) -> str:
-    return (
-        f"array_to_string(list_transform(range({length}), lambda i: chr(CAST(97 + {_h(field, 'i')} % 26 AS INTEGER))), '')"
-    )
+    return " || ".join(f"chr(CAST(97 + {_draw(field, length, i)} % 26 AS INTEGER))" for i in range(length))
 
 
 def _cap(expr: str) -> str:
@@ -80,8 +83,8 @@ def _cap(expr: str) -> str:
 
 def _recent(field: str) -> str:
     return (
-        f"TIMESTAMP '2025-01-01 00:00:00' - to_days(CAST({_h(field, '0')} % 366 AS INTEGER))"
-        f" - to_hours(CAST({_h(field, '1')} % 24 AS INTEGER)) - to_minutes(CAST({_h(field, '2')} % 60 AS INTEGER))"
+        f"TIMESTAMP '2025-01-01 00:00:00' - to_days(CAST({_draw(field, 3, 0)} % 366 AS INTEGER))"
+        f" - to_hours(CAST({_draw(field, 3, 1)} % 24 AS INTEGER)) - to_minutes(CAST({_draw(field, 3, 2)} % 60 AS INTEGER))"
     )
 
 
@@ -95,8 +98,8 @@ FROM ids"""
 SYNTHETIC_PRODUCTS_SQL = f"""
 WITH ids AS (SELECT unnest(range(1, n + 1)) AS id FROM (SELECT count(*) AS n FROM products))
 SELECT id, {_cap(_word('item_name', 8))} || ' Product' AS item_name,
-       CAST((1000 + {_h('price', '0')} % 99000) / 100.0 AS DECIMAL(10,2)) AS price,
-       ['Electronics', 'Clothing', 'Books', 'Home', 'Sports'][{_h('category', '0')} % 5 + 1] AS category,
+       CAST((1000 + {_draw('price', 1, 0)} % 99000) / 100.0 AS DECIMAL(10,2)) AS price,
+       ['Electronics', 'Clothing', 'Books', 'Home', 'Sports'][{_draw('category', 1, 0)} % 5 + 1] AS category,
        {_recent('last_modified')} AS last_modified
 FROM ids"""
 
