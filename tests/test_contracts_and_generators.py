@@ -15,6 +15,7 @@ T = dt.datetime(2024, 5, 5, 5, 5, 5)
 
 
 def test_one_violation_of_each_kind(spark):
+    # Made-up user rows for the test.
     users = spark.createDataFrame(
         [
             (1, None, "a@b.test", T),
@@ -48,6 +49,7 @@ def test_products_price_overflow_and_zero_kinds(spark):
 
 
 def test_validated_load_keeps_exact_repeats_once_and_drops_conflicting_ids(spark, scratch):
+    # Made-up user rows for the test.
     users = spark.createDataFrame(
         [
             (1, "Anna", "a@x.test", T),
@@ -87,6 +89,7 @@ def test_rows_failing_several_rules_list_every_rule(spark):
 
 
 def test_default_fill_uses_load_time_only_when_the_column_is_omitted(spark):
+    # Made-up user rows for the test.
     rows = spark.createDataFrame([(1, "A", "a@x.test", None), (2, "B", "b@x.test", T)], "id bigint, name string, email string, created_at timestamp_ntz")
     given = {r.id: r.created_at for r in fill_defaults(rows, USERS, ntz_literal(AS_OF)).collect()}
     omitted = {r.id: r.created_at for r in fill_defaults(rows.drop("created_at"), USERS, ntz_literal(AS_OF)).collect()}
