@@ -116,9 +116,17 @@ def _staged(spark: SparkSession, tables_dir: str, history_table: str) -> DataFra
     return tables(spark, tables_dir)(history_table)
 
 
-def catalog_merge_latest(spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog") -> DataFrame:
-    """For each table, its record from the latest staged run."""
-    return ops.merge_latest(None, _staged(spark, tables_dir, history_table))
+def catalog_merge_latest(
+    spark: SparkSession, tables_dir: str, catalog_root: str | None = None, history_table: str = "staged_catalog"
+) -> DataFrame:
+    """Upsert the staged records into the current catalog: for each table, its
+    record from the latest run.  Rerun with the same ``catalog_root`` to merge
+    later records into the same catalog."""
+    from tablecensus.jobs.common import run_folder
+    from tablecensus.plans.history import upsert_current_catalog
+
+    root = catalog_root or run_folder(spark, "catalog_merge_latest")
+    return upsert_current_catalog(spark, _staged(spark, tables_dir, history_table), root)
 
 
 def largest_tables(spark: SparkSession, tables_dir: str, k: int = 20, history_table: str = "staged_catalog") -> DataFrame:

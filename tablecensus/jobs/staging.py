@@ -18,18 +18,20 @@ RECORD_FIELDS = [f.name for f in RECORD_SCHEMA.fields]
 STAGED_FIELDS = [f.name for f in STAGED_SCHEMA.fields]
 
 
-def staged_json_lines(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stage_dir: str | None = None) -> DataFrame:
-    """Stage the catalog as JSON Lines and read it back with the fixed schema."""
-    path = stage_dir or posixpath.join(run_folder(spark, "staged_json_lines"), "catalog")
-    staging.write_json_lines(catalog_tables(spark, tables_dir, as_of), path)
-    return staging.read_json_lines(spark, path, CATALOG_SCHEMA)
-
-
-def staged_json_array(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stage_dir: str | None = None) -> DataFrame:
-    """Stage the catalog as one JSON array file in spec order and read its elements back."""
-    path = stage_dir or posixpath.join(run_folder(spark, "staged_json_array"), "catalog")
-    staging.write_json_array(catalog_tables(spark, tables_dir, as_of), path, RECORD_FIELDS, ["spec_id"])
-    return staging.read_json_array(spark, path, RECORD_SCHEMA)
+def staged_json_lines(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stage_root: str | None = None) -> DataFrame:
+    """Stage the catalog as a folder of JSON Lines (a new version replaces the
+    previous one) and read the latest version back with the fixed schema."""
+    area = staging.StagingArea(spark, stage_root or run_folder(spark, "staged_json_lines"))
+    staging.write_json_lines(catalog_tables(spark, tables_dir, as_of), area.new_version())
+    return staging.read_json_lines(spark, area.latest(), CATALOG_SCHEMA)
+
+
+def staged_json_array(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stage_root: str | None = None) -> DataFrame:
+    """Stage the catalog as one JSON array file in spec order (a new version
+    replaces the previous one) and read its elements back."""
+    area = staging.StagingArea(spark, stage_root or run_folder(spark, "staged_json_array"))
+    staging.write_json_array(catalog_tables(spark, tables_dir, as_of), area.new_version(), RECORD_FIELDS, ["spec_id"])
+    return staging.read_json_array(spark, area.latest(), RECORD_SCHEMA)
 
 
 def extract_and_stage_catalog(

@@ -1,4 +1,4 @@
-"""Append a catalog run to the staged history, keeping past runs."""
+"""Staged history and the current catalog: append runs, upsert latest records."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tablecensus.functions.timefmt import ntz_literal
 from tablecensus.model import RECORD_SCHEMA, STAGED_SCHEMA, as_catalog
+from tablecensus.operators.history import RECORD_FIELDS, TABLE, merge_latest
+from tablecensus.sources.files import StagingArea
 
 
 def append_run(spark: SparkSession, history_path: str, catalog: DataFrame, as_of) -> DataFrame:
@@ -32,3 +34,20 @@ def append_run(spark: SparkSession, history_path: str, catalog: DataFrame, as_of
     )
     as_catalog(rows, STAGED_SCHEMA).write.mode("append").parquet(history_path)
     return as_catalog(spark.read.parquet(history_path).where(F.col("run_id") == run_id), STAGED_SCHEMA)
+
+
+def upsert_current_catalog(spark: SparkSession, updates: DataFrame, catalog_root: str) -> DataFrame:
+    """Merge staged records into the current catalog kept under ``catalog_root``.
+
+    Per table the record from the latest run wins, so an older record never
+    replaces a newer one and merging the same records again changes nothing.
+    The merged catalog is written as a new version (readers take the latest);
+    earlier versions are left in place.  Returns the current catalog.
+    """
+    area = StagingArea(spark, catalog_root)
+    previous = area.latest()
+    current = spark.read.parquet(previous) if previous else None
+    merged = merge_latest(current, updates)
+    path = area.new_version()
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(area.latest()).select(*TABLE, *RECORD_FIELDS)

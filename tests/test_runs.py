@@ -89,3 +89,32 @@ def test_batch_size_one_and_three_agree(spark, scratch, size):
     specs = [TableSpec(f"t{i}", "ts", "db", i + 1) for i in range(4)]
     got = catalog_in_batches(spark, specs, resolve, os.path.join(scratch, f"r{size}"), AS_OF, batch_size=size)
     assert sorted(r.spec_id for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_current_catalog_upsert_keeps_newer_records_and_is_idempotent(spark, scratch):
+    from tablecensus.plans.history import upsert_current_catalog
+
+    def rec(run, table, count):
+        return (run, dt.datetime(2024, 1, run), "db", table, count, "2024-01-01T00:00:00", [("id", "LongType()")])
+
+    root = os.path.join(scratch, "current")
+    first = upsert_current_catalog(spark, spark.createDataFrame([rec(2, "a", 20), rec(1, "b", 1)], STAGED_SCHEMA), root)
+    assert {r.table_name: r.row_count for r in first.collect()} == {"a": 20, "b": 1}
+    older = spark.createDataFrame([rec(1, "a", 10), rec(3, "b", 3)], STAGED_SCHEMA)
+    second = {r.table_name: r.row_count for r in upsert_current_catalog(spark, older, root).collect()}
+    assert second == {"a": 20, "b": 3}
+    again = {r.table_name: r.row_count for r in upsert_current_catalog(spark, older, root).collect()}
+    assert again == second
+
+
+def test_staging_jobs_replace_the_previous_version(spark, data_root, scratch):
+    from tablecensus.jobs.staging import staged_json_array, staged_json_lines
+
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (staged_json_lines, staged_json_array):
+        root = os.path.join(scratch, job.__name__)
+        a = job(spark, folder, stage_root=root).count()
+        b = job(spark, folder, "2026-01-01T00:00:00", stage_root=root)
+        assert b.count() == a
+        assert len([v for v in os.listdir(root) if v.startswith("v-")]) == 2
+        assert "2026-01-01T00:00:00" in {r.last_updated for r in b.collect()}
