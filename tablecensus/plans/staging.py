@@ -84,13 +84,13 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType, position
     """Elements of a staged JSON array with their position from 1 in file order.
 
     The file is parsed as a stream of elements with the fixed schema; an
-    indented array is read correctly because the reader runs in multi-line mode.
+    indented array is read correctly because the reader runs in multi-line
+    mode.  A multi-line JSON file is never split, so the one file is one
+    partition read in order, and an element's position is its row index there.
     """
     elements = spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", True).json(array_file(spark, path))
-    ordered = elements.withColumn("_id", F.monotonically_increasing_id())
-    return ordered.select(
-        F.row_number().over(Window.orderBy("_id")).cast("int").alias(position), *[f.name for f in schema.fields]
-    )
+    row_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return elements.select((row_index + 1).cast("int").alias(position), *[f.name for f in schema.fields])
 
 
 def parse_json_array_text(text: Column, schema: StructType) -> Column:
