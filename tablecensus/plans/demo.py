@@ -3,7 +3,6 @@ and the all-in-one run that sets them up and catalogs them."""
 
 from __future__ import annotations
 
-import posixpath
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +67,3 @@ def setup_and_extract(
     area = StagingArea(spark, stage_root)
     write_json_array(catalog, area.new_version(), [f.name for f in RECORD_SCHEMA.fields], ["spec_id"])
     return read_json_array(spark, area.latest(), RECORD_SCHEMA).drop("element_position")
-
-
-def database_path(run_dir: str) -> str:
-    return posixpath.join(run_dir, "database")

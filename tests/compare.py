@@ -11,11 +11,6 @@ import os
 import duckdb
 
 
-def data_dir(scale: str) -> str:
-    """The folder of one scale of the test tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

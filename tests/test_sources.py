@@ -55,3 +55,33 @@ def test_latest_version_tables(spark, scratch):
     assert LatestVersionTables(spark, os.path.join(scratch, "db"))("t").count() == 2
     with pytest.raises(MissingTableError):
         LatestVersionTables(spark, os.path.join(scratch, "db"))("u")
+
+
+def test_jdbc_url_and_table_exists_and_columns_literal(spark):
+    from tablecensus.operators.schema import columns_literal
+    from tablecensus.sources.jdbc import jdbc_url
+    from tablecensus.sources.tables import table_exists
+
+    assert jdbc_url("db.internal", 5432, "metadata_source") == "jdbc:postgresql://db.internal:5432/metadata_source"
+    spark.createDataFrame([(1,)], "id int").createOrReplaceTempView("tc_exists")
+    assert table_exists(CatalogTables(spark), "tc_exists") and not table_exists(CatalogTables(spark), "tc_absent")
+    row = spark.range(1).select(columns_literal([("a.b", "IntegerType()"), ("é", "StringType()")]).alias("c")).first()
+    assert [(c.column_name, c.data_type) for c in row.c] == [("a.b", "IntegerType()"), ("é", "StringType()")]
+    assert spark.range(1).select(columns_literal([]).alias("c")).first().c == []
+
+
+def test_continuous_catalog_stream_runs_and_stops(spark, scratch):
+    from tablecensus.model import STAGED_SCHEMA
+    from tablecensus.sources.files import BatchVersions
+    from tablecensus.streaming.catalog_latest import start_latest_catalog_stream
+
+    landing = os.path.join(scratch, "landing")
+    rows = [(1, dt.datetime(2024, 1, 1), "db", "t", 5, "2024-01-01T00:00:00", [("id", "LongType()")])]
+    spark.createDataFrame(rows, STAGED_SCHEMA).write.parquet(landing)
+    query = start_latest_catalog_stream(spark, landing, os.path.join(scratch, "cur"), os.path.join(scratch, "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    latest = BatchVersions(spark, os.path.join(scratch, "cur")).latest()
+    assert spark.read.parquet(latest).first().row_count == 5
