@@ -175,3 +175,33 @@ def schema_drift_vs_source(
 
     folder = tables(spark, tables_dir)
     return drift_against_listing(folder(history_table), read_listing(folder(listing_table)))
+
+
+def emptied_tables(spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog") -> DataFrame:
+    """Tables that were emptied between consecutive staged runs, and whether they still are."""
+    return ops.emptied_tables(_staged(spark, tables_dir, history_table))
+
+
+def type_change_summary(spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog") -> DataFrame:
+    """Counts of each column type change between staged runs, for migration planning."""
+    return ops.type_change_summary(_staged(spark, tables_dir, history_table))
+
+
+EMPTIED_TABLES_SQL = (
+    "WITH"
+    + _PAIRS_CTE
+    + ","
+    + _LATEST_CTE
+    + """SELECT p.database_name, p.table_name, p.run_id, p.previous_run_id, p.previous_count,
+       l.row_count AS latest_count
+FROM p LEFT JOIN latest l ON l.database_name = p.database_name AND l.table_name = p.table_name
+WHERE p.row_count = 0 AND p.previous_count > 0"""
+)
+
+TYPE_CHANGE_SUMMARY_SQL = (
+    "WITH drift AS ("
+    + SCHEMA_DRIFT_SQL
+    + """)
+SELECT old_type, new_type, count(*) AS changes, count(DISTINCT (database_name, table_name)) AS tables
+FROM drift WHERE change = 'retyped' GROUP BY old_type, new_type"""
+)

@@ -187,3 +187,23 @@ def largest_tables(staged: DataFrame, k: int = 20) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *TABLE, "row_count"
     )
+
+
+def emptied_tables(staged: DataFrame) -> DataFrame:
+    """Record pairs where a table went from a positive row count to none,
+    with the table's row count in its latest record (latest_count)."""
+    drops = row_count_growth(staged).where((F.col("row_count") == 0) & (F.col("previous_count") > 0))
+    latest = latest_records(staged).select(*TABLE, F.col("row_count").alias("latest_count"))
+    return drops.join(latest, on=TABLE, how="left").select(
+        *TABLE, "run_id", "previous_run_id", "previous_count", "latest_count"
+    )
+
+
+def type_change_summary(staged: DataFrame) -> DataFrame:
+    """How often each (old_type, new_type) change occurs between consecutive
+    records, and in how many distinct tables."""
+    retyped = schema_drift(staged).where(F.col("change") == "retyped")
+    per_table = retyped.groupBy("old_type", "new_type", *TABLE).agg(F.count(F.lit(1)).alias("_n"))
+    return per_table.groupBy("old_type", "new_type").agg(
+        F.sum("_n").cast("bigint").alias("changes"), F.count(F.lit(1)).alias("tables")
+    )

@@ -37,6 +37,8 @@ CASES = [
     (history.staged_catalog_listing, history.STAGED_CATALOG_LISTING_SQL),
     (history.stale_tables, history.STALE_TABLES_SQL),
     (history.new_and_dropped_tables, history.NEW_AND_DROPPED_TABLES_SQL),
+    (history.emptied_tables, history.EMPTIED_TABLES_SQL),
+    (history.type_change_summary, history.TYPE_CHANGE_SUMMARY_SQL),
     (staging.staged_json_lines, staging.STAGED_JSON_LINES_SQL),
     (staging.staged_json_array, staging.STAGED_JSON_ARRAY_SQL),
     (staging.extract_and_stage_catalog, staging.EXTRACT_AND_STAGE_CATALOG_SQL),
