@@ -44,7 +44,7 @@ def test_no_python_evaluation_in_any_job(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     jobs = [
         catalog.catalog_tables, catalog.catalog_listing, listing.table_discovery, listing.catalog_from_listing,
-        history.schema_drift, history.catalog_merge_latest, history.stale_tables, loading.users_contract_violations,
+        history.schema_drift, history.stale_tables, history.emptied_tables, loading.users_contract_violations,
         profiling.column_null_counts, profiling.column_distinct_estimates, profiling.column_min_max,
     ]
     for job in jobs:
@@ -53,5 +53,8 @@ def test_no_python_evaluation_in_any_job(spark, data_root):
 
 
 def test_latest_records_aggregate_partially_before_the_shuffle(spark, data_root):
-    plan = plan_text(history.catalog_merge_latest(spark, os.path.join(data_root, "sf0.001")))
-    assert "partial_max" in plan
+    from tablecensus.operators.history import latest_records
+
+    staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "staged_catalog.parquet"))
+    plan = plan_text(latest_records(staged))
+    assert "partial_max" in plan and "Window" not in plan
