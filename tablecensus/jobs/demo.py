@@ -108,3 +108,22 @@ SELECT 'users' AS table_name, count(*) AS row_count, count(*) AS distinct_ids, C
        count(*) AS max_id FROM users
 UNION ALL
 SELECT 'products', count(*), count(*), CAST(1 AS BIGINT), count(*) FROM products"""
+
+
+def _iso_max(column: str) -> str:
+    return f"regexp_replace(strftime(max({column}), '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '')"
+
+
+def _columns_sql(pairs) -> str:
+    return "[" + ", ".join(f"{{'column_name': '{n}', 'data_type': '{t}'}}" for n, t in pairs) + "]"
+
+
+SETUP_AND_EXTRACT_ALL_SQL = f"""
+SELECT 'metadata_source' AS database_name, 'users' AS table_name, count(*) AS row_count,
+       {_iso_max('created_at')} AS last_updated,
+       {_columns_sql([('id', 'IntegerType()'), ('name', 'StringType()'), ('email', 'StringType()'), ('created_at', 'TimestampType()')])} AS columns
+FROM ({SYNTHETIC_USERS_SQL})
+UNION ALL
+SELECT 'metadata_source', 'products', count(*), {_iso_max('last_modified')},
+       {_columns_sql([('id', 'IntegerType()'), ('item_name', 'StringType()'), ('price', 'DecimalType(10,2)'), ('category', 'StringType()'), ('last_modified', 'TimestampType()')])}
+FROM ({SYNTHETIC_PRODUCTS_SQL})"""

@@ -12,7 +12,7 @@ from tablecensus.model import RECORD_SCHEMA, TableSpec
 from tablecensus.operators import synthetic
 from tablecensus.operators.contract import DEMO_PRODUCTS, DEMO_USERS
 from tablecensus.plans.catalog import build_catalog
-from tablecensus.plans.loading import validated_load
+from tablecensus.plans.loading import typed_load
 from tablecensus.plans.staging import read_json_array, write_json_array
 from tablecensus.sources.files import LatestVersionTables, StagingArea
 
@@ -23,7 +23,8 @@ def setup_demo_database(
     spark: SparkSession, db_root: str, n_users: int, n_products: int, seed: int, as_of
 ) -> DataFrame:
     """Generate the demo tables and load each as a new version under ``db_root``,
-    replacing the previous tables.  Returns per table: row_count,
+    replacing the previous tables.  Generated rows meet the declared types and
+    keys by construction, so each table is one typed write.  Returns per table: row_count,
     distinct_ids, min_id and max_id, read back from the loaded tables."""
     loads = [
         (DEMO_USERS, synthetic.users(spark, n_users, seed, as_of)),
@@ -31,7 +32,7 @@ def setup_demo_database(
     ]
     summaries = []
     for contract, rows in loads:
-        loaded = validated_load(spark, rows, contract, db_root)
+        loaded = typed_load(spark, rows, contract, db_root)
         summaries.append(
             loaded.agg(
                 F.lit(contract.name).alias("table_name"),

@@ -41,3 +41,12 @@ def validated_load(spark: SparkSession, rows: DataFrame, contract: TableContract
         posixpath.join(out_dir, "quarantine", contract.name, posixpath.basename(version))
     )
     return spark.read.parquet(area.latest())
+
+
+def typed_load(spark: SparkSession, rows: DataFrame, contract: TableContract, out_dir: str) -> DataFrame:
+    """Load rows already known to meet ``contract`` (generated ones) as a new
+    version of ``out_dir/<table>`` in one write, so readers see all of it or
+    none; return the loaded table."""
+    area = StagingArea(spark, posixpath.join(out_dir, contract.name))
+    typed(rows, contract).write.mode("errorifexists").parquet(area.new_version())
+    return spark.read.parquet(area.latest())

@@ -135,3 +135,12 @@ def test_generated_values_follow_their_formats(spark):
     shares = {r.category: r["count"] for r in p.groupBy("category").count().collect()}
     assert set(shares) == {"Electronics", "Clothing", "Books", "Home", "Sports"}
     assert all(abs(v / n - 0.2) < 0.05 for v in shares.values())
+
+
+def test_generated_rows_meet_their_declared_contracts(spark):
+    from tablecensus.operators.contract import DEMO_PRODUCTS, DEMO_USERS
+
+    u = synthetic.users(spark, 500, 11, AS_OF)
+    p = synthetic.products(spark, 500, 11, AS_OF)
+    assert all(r.violations == 0 for r in violation_counts(u, DEMO_USERS).collect())
+    assert all(r.violations == 0 for r in violation_counts(p, DEMO_PRODUCTS).collect())

@@ -54,6 +54,7 @@ CASES = [
     (demo.synthetic_users, demo.SYNTHETIC_USERS_SQL),
     (demo.synthetic_products, demo.SYNTHETIC_PRODUCTS_SQL),
     (demo.demo_database_setup, demo.DEMO_DATABASE_SETUP_SQL),
+    (demo.setup_and_extract_all, demo.SETUP_AND_EXTRACT_ALL_SQL),
     (profiling.column_null_counts, profiling.COLUMN_NULL_COUNTS_SQL),
     (profiling.column_min_max, profiling.COLUMN_MIN_MAX_SQL),
 ]
