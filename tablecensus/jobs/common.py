@@ -4,12 +4,12 @@ scratch area for jobs that write."""
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 from tablecensus.model import TableSpec, specs_from_frame
+from tablecensus.sources.files import shared_folder
 from tablecensus.sources.tables import ParquetFolder
 
 # Jobs run "as of" a fixed time unless told otherwise, so that rerunning a job
@@ -26,23 +26,6 @@ def read_specs(spark: SparkSession, tables_dir: str, specs_table: str = "table_s
     return specs_from_frame(tables(spark, tables_dir)(specs_table))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster shares for checkpoints and staged output.
-
-    Read from ``spark.checkpoint.dir``.  Only a local session without the
-    setting gets a fresh temporary folder of its own, set as its checkpoint
-    folder; a cluster session must name one.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tablecensus-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new, empty folder for one run of a job, under the shared folder."""
     return posixpath.join(shared_folder(spark), "tablecensus-runs", f"{job_name}-{uuid.uuid4().hex}")

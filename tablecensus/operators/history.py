@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.timefmt import as_of_timestamp, ntz_literal, parse_iso_time
+from tablecensus.sources.files import shared_folder
 
 TABLE = ["database_name", "table_name"]
 RECORD_FIELDS = ["run_id", "staged_at", "row_count", "last_updated", "columns"]
@@ -42,20 +43,54 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_records(both).select(*cols)
 
 
-def _history_window() -> Window:
-    return Window.partitionBy(*TABLE).orderBy("run_id", "staged_at", "row_count", "last_updated", "columns")
-
-
 def with_previous(staged: DataFrame) -> DataFrame:
-    """Distinct records, each beside the table's previous record's run, count and columns."""
-    w = _history_window()
-    return staged.distinct().select(
+    """Distinct records, each beside the table's previous record's run, count
+    and columns (ordered by run_id, then staged_at).
+
+    No step gathers one table into one task.  Records are range-sorted by
+    (table, run_id, staged_at), which splits a table with many records across
+    partitions, and numbered inside each partition; the sorted, numbered
+    records are checkpointed so the numbers are fixed.  A record's
+    predecessor is the row numbered one less, or for a partition's first row
+    the last row of the nearest earlier partition (a broadcast of one row per
+    partition).  The predecessor is joined on its unique number, so the join
+    has no hot keys, and it counts only when it belongs to the same table.
+    """
+    shared_folder(staged.sparkSession)
+    order = [*TABLE, "run_id", "staged_at", "_tie"]
+    numbered = (
+        staged.distinct()
+        .withColumn("_tie", F.xxhash64(*TABLE, *RECORD_FIELDS))
+        .orderBy(*order)
+        .withColumn("_g", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    partition = F.shiftright(F.col("_g"), 33)
+    ends = numbered.groupBy(partition.alias("_p")).agg(F.max("_g").alias("_last"))
+    before = ends.select("_p", F.lag("_last").over(Window.orderBy("_p")).alias("_before"))
+    linked = numbered.join(F.broadcast(before), partition == F.col("_p")).withColumn(
+        "_prev_g", F.when(F.col("_g") == F.shiftleft(F.col("_p"), 33), F.col("_before")).otherwise(F.col("_g") - 1)
+    )
+    prev = numbered.select(
+        F.col("_g").alias("_prev_g"),
+        F.col("database_name").alias("_prev_db"),
+        F.col("table_name").alias("_prev_table"),
+        F.col("run_id").alias("_prev_run"),
+        F.col("row_count").alias("_prev_count"),
+        F.col("columns").alias("_prev_columns"),
+    )
+    joined = linked.join(prev, on="_prev_g", how="left")
+    same = F.coalesce(
+        F.col("_prev_db").eqNullSafe(F.col("database_name")) & F.col("_prev_table").eqNullSafe(F.col("table_name")),
+        F.lit(False),
+    )
+    return joined.select(
         *TABLE,
         *RECORD_FIELDS,
-        F.lag("run_id").over(w).alias("previous_run_id"),
-        F.lag("row_count").over(w).alias("previous_count"),
-        F.lag("columns").over(w).alias("previous_columns"),
-        (F.row_number().over(w) > 1).alias("has_previous"),
+        F.when(same, F.col("_prev_run")).alias("previous_run_id"),
+        F.when(same, F.col("_prev_count")).alias("previous_count"),
+        F.when(same, F.col("_prev_columns")).alias("previous_columns"),
+        same.alias("has_previous"),
     )
 
 

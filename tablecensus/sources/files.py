@@ -4,12 +4,30 @@ work on any store Spark can write to."""
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder the cluster shares for checkpoints and staged output.
+
+    Read from ``spark.checkpoint.dir``.  Only a local session without the
+    setting gets a fresh temporary folder of its own, set as its checkpoint
+    folder; a cluster session must name one.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    folder = tempfile.mkdtemp(prefix="tablecensus-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

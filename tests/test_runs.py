@@ -118,3 +118,22 @@ def test_staging_jobs_replace_the_previous_version(spark, data_root, scratch):
         assert b.count() == a
         assert len([v for v in os.listdir(root) if v.startswith("v-")]) == 2
         assert "2026-01-01T00:00:00" in {r.last_updated for r in b.collect()}
+
+
+def test_previous_records_link_across_partitions_for_a_hot_table(spark):
+    from tablecensus.operators.history import row_count_growth
+
+    # Made-up staged history: one table holds most records, so it spans partitions.
+    rows = [(r, dt.datetime(2024, 1, 1) + dt.timedelta(hours=r), "db", "hot", r * 3 % 7, "x", ()) for r in range(1, 3001)]
+    rows += [(r, dt.datetime(2024, 1, 1), "db", f"t{r % 5}", r, "x", ()) for r in range(1, 41)]
+    rows += [rows[10], rows[3005]]
+    staged = spark.createDataFrame([(*r[:6], list(r[6])) for r in rows], STAGED_SCHEMA).repartition(7)
+    got = {(r.table_name, r.run_id): (r.previous_run_id, r.previous_count) for r in row_count_growth(staged).collect()}
+    want = {}
+    by_table = {}
+    for rec in sorted(set(rows), key=lambda x: (x[3], x[0], x[1])):
+        by_table.setdefault(rec[3], []).append(rec)
+    for table, recs in by_table.items():
+        for before, after in zip(recs, recs[1:]):
+            want[(table, after[0])] = (before[0], before[4])
+    assert got == want
