@@ -248,3 +248,21 @@ CATALOG_STALENESS_SQL = (
   CAST(epoch_us(TIMESTAMP '2025-01-01 00:00:00' - CAST(m AS TIMESTAMP)) AS DOUBLE) / 3600000000.0 AS age_hours
 FROM profiled"""
 )
+
+SPEC_CHECK_SQL = """
+WITH cols AS (SELECT table_name, column_name, data_type FROM information_schema.columns)
+SELECT s.spec_id, s.table_name,
+  CASE WHEN s.table_name NOT IN (SELECT table_name FROM cols) THEN 'missing_table'
+       WHEN s.timestamp_column IS NULL THEN 'no_column'
+       WHEN NOT EXISTS (SELECT 1 FROM cols c WHERE c.table_name = s.table_name AND c.column_name = s.timestamp_column)
+         THEN CASE WHEN EXISTS (SELECT 1 FROM cols c WHERE c.table_name = s.table_name
+                                AND lower(c.column_name) = lower(s.timestamp_column))
+                   THEN 'case_mismatch' ELSE 'missing_column' END
+       WHEN (SELECT max(c.data_type) FROM cols c WHERE c.table_name = s.table_name
+             AND c.column_name = s.timestamp_column) IN ('TIMESTAMP', 'DATE', 'TIMESTAMP WITH TIME ZONE') THEN 'ok'
+       ELSE 'not_temporal' END AS status,
+  EXISTS (SELECT 1 FROM table_specs e WHERE e.spec_id < s.spec_id
+          AND e.database_name IS NOT DISTINCT FROM s.database_name
+          AND e.table_name IS NOT DISTINCT FROM s.table_name
+          AND e.timestamp_column IS NOT DISTINCT FROM s.timestamp_column) AS repeated
+FROM table_specs s"""

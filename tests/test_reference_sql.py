@@ -16,6 +16,7 @@ CASES = [
     (catalog.freshness_fallbacks, catalog.FRESHNESS_FALLBACKS_SQL),
     (catalog.table_schemas, catalog.TABLE_SCHEMAS_SQL),
     (catalog.type_name_styles, catalog.TYPE_NAME_STYLES_SQL),
+    (catalog.spec_check, catalog.SPEC_CHECK_SQL),
     (catalog.catalog_listing, catalog.CATALOG_LISTING_SQL),
     (catalog.iso_timestamp_text, catalog.ISO_TIMESTAMP_TEXT_SQL),
     (listing.table_discovery, listing.TABLE_DISCOVERY_SQL),
