@@ -70,8 +70,12 @@ class StagingArea:
         return posixpath.join(self.root, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
 
     def latest(self) -> str | None:
-        versions = [v for v in list_folders(self.spark, self.root) if v.startswith("v-")]
-        return posixpath.join(self.root, versions[-1]) if versions else None
+        """The newest version whose write committed (Spark left ``_SUCCESS``);
+        a version an interrupted job left behind is never read."""
+        for name in reversed([v for v in list_folders(self.spark, self.root) if v.startswith("v-")]):
+            if path_exists(self.spark, posixpath.join(self.root, name, "_SUCCESS")):
+                return posixpath.join(self.root, name)
+        return None
 
 
 class LatestVersionTables:

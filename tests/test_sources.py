@@ -85,3 +85,12 @@ def test_continuous_catalog_stream_runs_and_stops(spark, scratch):
         query.stop()
     latest = BatchVersions(spark, os.path.join(scratch, "cur")).latest()
     assert spark.read.parquet(latest).first().row_count == 5
+
+
+def test_latest_version_skips_an_interrupted_write(spark, scratch):
+    area = StagingArea(spark, os.path.join(scratch, "t"))
+    good = area.new_version()
+    spark.createDataFrame([(1,)], "id int").write.parquet(good)
+    broken = os.path.join(scratch, "t", "v-99999999T999999999999Z-deadbeef")
+    os.makedirs(os.path.join(broken, "_temporary"))
+    assert area.latest() == good
