@@ -82,7 +82,11 @@ class JdbcSource:
         return f"SELECT COUNT(*) AS row_count, {latest} AS latest FROM {self.qualified(table_name)}"
 
     def profile_in_source(self, spark: SparkSession, table_name: str, timestamp_column: str | None, as_of) -> DataFrame:
-        """table_name, row_count and last_updated, aggregated by the database."""
+        """table_name, row_count and last_updated, aggregated by the database.
+
+        Resolves the table's columns first; for many tables use
+        ``tablecensus.plans.in_source.catalog_in_source``, which lists all
+        columns in one query and sends one statement per table."""
         schema = self.read(spark, table_name).schema
         f = freshness_field(schema, timestamp_column, table_name)
         result = self.query(spark, self.profile_sql(table_name, f.name if f is not None else None))

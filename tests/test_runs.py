@@ -137,3 +137,32 @@ def test_previous_records_link_across_partitions_for_a_hot_table(spark):
         for before, after in zip(recs, recs[1:]):
             want[(table, after[0])] = (before[0], before[4])
     assert got == want
+
+
+def test_in_source_plan_issues_one_statement_per_listed_table():
+    from tablecensus.plans.in_source import plan_statements
+
+    src = JdbcSource("jdbc:postgresql://h:1/d", schema="public")
+    listing = [
+        ("users", 1, "id", "bigint"),
+        ("users", 4, "created_at", "timestamp without time zone"),
+        ("users", 2, "name", "character varying"),
+        ("users", 2, "name", "character varying"),
+        ("products", 1, "id", "bigint"),
+        ("products", 5, "last_modified", "timestamp without time zone"),
+    ]
+    specs = [
+        TableSpec("users", "created_at", "db", 1),
+        TableSpec("products", "LAST_MODIFIED", "db", 2),
+        TableSpec("absent", None, "db", 3),
+        TableSpec("users", None, "db", 4),
+    ]
+    planned = plan_statements(specs, listing, src)
+    assert [(s.spec_id, sql) for s, _, sql in planned] == [
+        (1, 'SELECT COUNT(*) AS row_count, MAX("created_at") AS latest FROM "public"."users"'),
+        (2, 'SELECT COUNT(*) AS row_count, NULL AS latest FROM "public"."products"'),
+        (4, 'SELECT COUNT(*) AS row_count, NULL AS latest FROM "public"."users"'),
+    ]
+    assert planned[0][1] == [("id", "bigint"), ("name", "character varying"), ("created_at", "timestamp without time zone")]
+    with pytest.raises(TypeError):
+        plan_statements([TableSpec("users", "name", "db", 9)], listing, src)
