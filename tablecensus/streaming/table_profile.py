@@ -57,8 +57,14 @@ def _apply(state_root: str, table_name: str, ts: str, ts_type):
         if versions.applied(batch_id):
             return
         previous = versions.latest()
-        prev = spark.read.parquet(previous).first() if previous else None
-        before = F.lit(prev["max_time"] if prev else None).cast(ts_type)
+        prev = (
+            spark.read.parquet(previous).select("row_count", "late_rows", F.col("max_time").cast("string").alias("max_time")).first()
+            if previous
+            else None
+        )
+        # The earlier maximum travels as its text, which casts back to the same
+        # value whatever the session or Python time zone.
+        before = F.lit(prev["max_time"] if prev else None).cast("string").cast(ts_type)
         flagged = late_flags(batch, ts, before)
         stats = flagged.agg(
             F.count(F.lit(1)).alias("n"), F.max(ts).alias("m"), F.count_if("_late").alias("late")

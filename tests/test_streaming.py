@@ -84,3 +84,19 @@ def test_profile_in_one_batch_equals_file_by_file(spark, scratch):
         ).first()
         results.append((r.row_count, r.last_updated, r.late_rows))
     assert results[0] == results[1] == (5, "2024-06-01T00:00:00", 3)
+
+
+def test_profile_state_keeps_wall_clock_times_in_any_session_zone(spark, scratch):
+    schema = "id bigint, created_at timestamp_ntz"
+    landing = os.path.join(scratch, "landing")
+    append(spark, [(1, D(2024, 3, 10, 2, 30))], schema, landing)
+    append(spark, [(2, D(2024, 3, 10, 2, 0))], schema, landing)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        sch = spark.read.parquet(landing).schema
+        r = maintain_table_profile(
+            spark, landing, sch, "created_at", os.path.join(scratch, "s"), os.path.join(scratch, "k"), "2025-01-01T00:00:00", "t", 1
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (r.row_count, r.last_updated, r.late_rows) == (2, "2024-03-10T02:30:00", 1)
