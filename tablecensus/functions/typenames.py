@@ -2,14 +2,16 @@
 
 ``repr`` is the Python representation of a Spark type (``IntegerType()``,
 ``ArrayType(FloatType(), True)``), the style staged records carry by default;
-``sql`` is Spark's short SQL name (``int``, ``array<float>``).
+``sql`` is Spark's short SQL name (``int``, ``array<float>``); ``native`` is
+the source's own name when the reader recorded it (a JDBC column's client
+type, or a declared ``varchar(n)``), else the SQL name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
-TYPE_STYLES = ("repr", "sql")
+TYPE_STYLES = ("repr", "sql", "native")
 
 
 def repr_name(data_type: DataType) -> str:
@@ -20,11 +22,18 @@ def sql_name(data_type: DataType) -> str:
     return data_type.simpleString()
 
 
-def type_name(data_type: DataType, style: str = "repr") -> str:
+def native_name(field: StructField) -> str:
+    meta = field.metadata or {}
+    return meta.get("jdbcClientType") or meta.get("__CHAR_VARCHAR_TYPE_STRING") or sql_name(field.dataType)
+
+
+def type_name(data_type: DataType, style: str = "repr", field: StructField | None = None) -> str:
     if style == "repr":
         return repr_name(data_type)
     if style == "sql":
         return sql_name(data_type)
+    if style == "native":
+        return native_name(field) if field is not None else sql_name(data_type)
     raise ValueError(f"unknown type style {style!r}; expected one of {TYPE_STYLES}")
 
 

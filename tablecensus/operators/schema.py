@@ -14,7 +14,7 @@ from tablecensus.model import COLUMNS_TYPE
 
 def describe_columns(schema: StructType, type_style: str = "repr") -> list[tuple[str, str]]:
     """Ordered ``(column_name, data_type)`` pairs; nested types stay one name."""
-    return [(f.name, type_name(f.dataType, type_style)) for f in schema.fields]
+    return [(f.name, type_name(f.dataType, type_style, f)) for f in schema.fields]
 
 
 def columns_literal(pairs: Iterable[tuple[str, str]]) -> Column:
@@ -38,7 +38,7 @@ def schema_listing(
         StructField("column_name", StringType()),
     ] + [StructField(name, StringType()) for name in styles]
     rows = [
-        (table, pos, f.name, *[type_name(f.dataType, style) for style in styles.values()])
+        (table, pos, f.name, *[type_name(f.dataType, style, f) for style in styles.values()])
         for table, schema in schemas
         for pos, f in enumerate(schema.fields, start=1)
     ]

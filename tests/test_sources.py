@@ -94,3 +94,21 @@ def test_latest_version_skips_an_interrupted_write(spark, scratch):
     broken = os.path.join(scratch, "t", "v-99999999T999999999999Z-deadbeef")
     os.makedirs(os.path.join(broken, "_temporary"))
     assert area.latest() == good
+
+
+def test_native_type_names_use_the_recorded_source_type(spark):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from tablecensus.operators.schema import describe_columns
+
+    schema = StructType(
+        [
+            StructField("id", IntegerType(), metadata={"jdbcClientType": "int4"}),
+            StructField("name", StringType(), metadata={"__CHAR_VARCHAR_TYPE_STRING": "varchar(100)"}),
+            StructField("note", StringType()),
+        ]
+    )
+    assert describe_columns(schema, "native") == [("id", "int4"), ("name", "varchar(100)"), ("note", "string")]
+    assert describe_columns(schema, "sql") == [("id", "int"), ("name", "string"), ("note", "string")]
+    with pytest.raises(ValueError):
+        describe_columns(schema, "other")
