@@ -8,6 +8,7 @@ from tablecensus.jobs.catalog import _FOLDER_TABLES, _ISO
 from tablecensus.jobs.common import read_specs, tables
 from tablecensus.operators import column_stats as stats
 from tablecensus.plans.catalog import resolve_all
+from tablecensus.plans.union import union_all
 
 SOURCE_TABLES = ("users", "products", "source_columns", "staged_catalog")
 
@@ -16,7 +17,7 @@ def column_null_counts(spark: SparkSession, tables_dir: str, specs_table: str =
     """Nulls in every top-level column of every table the spec list names."""
     names = list(dict.fromkeys(s.table_name for s in read_specs(spark, tables_dir, specs_table)))
     frames = resolve_all(tables(spark, tables_dir), names)
-    return stats.union_all([stats.null_counts(frames[n], n) for n in names])
+    return union_all([stats.null_counts(frames[n], n) for n in names])
 
 
 def column_distinct_estimates(
@@ -24,13 +25,13 @@ def column_distinct_estimates(
 ) -> DataFrame:
     """Estimated distinct values of every top-level column of the source tables, one pass each."""
     frames = resolve_all(tables(spark, tables_dir), list(table_names))
-    return stats.union_all([stats.distinct_estimates(frames[n], n) for n in table_names])
+    return union_all([stats.distinct_estimates(frames[n], n) for n in table_names])
 
 
 def column_min_max(spark: SparkSession, tables_dir: str, table_names: tuple[str, ...] = ("users", "products")) -> DataFrame:
     """Smallest and largest value of every orderable column of the source tables."""
     frames = resolve_all(tables(spark, tables_dir), list(table_names))
-    return stats.union_all([stats.min_max(frames[n], n) for n in table_names])
+    return union_all([stats.min_max(frames[n], n) for n in table_names])
 
 
 def timestamp_quantiles(
@@ -40,7 +41,7 @@ def timestamp_quantiles(
 ) -> DataFrame:
     """Approximate quartiles of each source table's freshness column."""
     frames = resolve_all(tables(spark, tables_dir), [t for t, _ in columns])
-    return stats.union_all([stats.quantiles(frames[t], t, c) for t, c in columns])
+    return union_all([stats.quantiles(frames[t], t, c) for t, c in columns])
 
 
 COLUMN_NULL_COUNTS_SQL = (

@@ -8,8 +8,6 @@ result row is then unpivoted to one row per column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -125,7 +123,3 @@ def quantiles(df: DataFrame, table_name: str, column: str, qs=QUARTILES, accurac
             F.struct(F.lit(table_name).alias("table_name"), F.lit(float(q)).alias("quantile"), value.alias("value"))
         )
     return agg.select(F.explode(F.array(*items)).alias("s")).select("s.*")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

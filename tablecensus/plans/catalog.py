@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tablecensus.plans.union import union_all
 from tablecensus.functions.identifiers import sql_identifier, sql_string
 from tablecensus.functions.timefmt import iso_literal, iso_text_sql, is_temporal
 from tablecensus.model import CATALOG_SCHEMA, COLUMNS_TYPE, TableSpec, as_catalog
@@ -136,7 +136,7 @@ def spec_profiles(
             )
     if not branches:
         return spark.createDataFrame([], SPEC_PROFILE_SCHEMA)
-    aggregates = reduce(DataFrame.unionByName, branches)
+    aggregates = union_all(branches)
     facts = spark.createDataFrame(spec_rows, _SPEC_ROWS_SCHEMA)
     joined = facts.join(F.broadcast(aggregates), on="table_name", how="inner")
     return joined.select(
@@ -199,7 +199,7 @@ def row_counts(spark: SparkSession, table_names: list[str], resolve: TableResolv
     if not branches:
         schema = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
         return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, branches)
+    return union_all(branches)
 
 
 def freshness_report(spark: SparkSession, specs: list[TableSpec], resolve: TableResolver, as_of) -> DataFrame:

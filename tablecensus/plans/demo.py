@@ -3,11 +3,11 @@ and the all-in-one run that sets them up and catalogs them."""
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecensus.plans.union import union_all
 from tablecensus.model import RECORD_SCHEMA, TableSpec
 from tablecensus.operators import synthetic
 from tablecensus.operators.contract import DEMO_PRODUCTS, DEMO_USERS
@@ -42,7 +42,7 @@ def setup_demo_database(
                 F.max("id").cast("bigint").alias("max_id"),
             )
         )
-    return reduce(DataFrame.unionByName, summaries)
+    return union_all(summaries)
 
 
 def demo_tables(spark: SparkSession, db_root: str) -> LatestVersionTables:

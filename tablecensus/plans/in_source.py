@@ -10,11 +10,11 @@ or null-only column falls back to ``as_of``.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecensus.plans.union import union_all
 from tablecensus.functions.timefmt import iso_literal, iso_text
 from tablecensus.model import CATALOG_SCHEMA, TableSpec, as_catalog
 from tablecensus.sources.jdbc import JdbcSource
@@ -69,4 +69,4 @@ def catalog_in_source(spark: SparkSession, specs: list[TableSpec], source: JdbcS
         )
     if not branches:
         return spark.createDataFrame([], CATALOG_SCHEMA)
-    return as_catalog(reduce(DataFrame.unionByName, branches), CATALOG_SCHEMA)
+    return as_catalog(union_all(branches), CATALOG_SCHEMA)
