@@ -112,3 +112,13 @@ def test_native_type_names_use_the_recorded_source_type(spark):
     assert describe_columns(schema, "sql") == [("id", "int"), ("name", "string"), ("note", "string")]
     with pytest.raises(ValueError):
         describe_columns(schema, "other")
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 8])
+def test_balanced_union_keeps_every_row(spark, n):
+    from tablecensus.plans.union import union_all
+
+    frames = [spark.createDataFrame([(i, f"r{i}")], "id int, s string").select("s", "id") if i % 2 else spark.createDataFrame([(i, f"r{i}")], "id int, s string") for i in range(n)]
+    assert sorted(r.id for r in union_all(frames).collect()) == list(range(n))
+    with pytest.raises(ValueError):
+        union_all([])
