@@ -2,11 +2,12 @@
 
 Each distinct table of the list is resolved once (metadata only) and scanned
 once by a global aggregate that counts its rows and takes the maximum of
-every freshness column its specs name.  The aggregate's single row is fanned
-out to one row per spec with the table's schema attached as a constant, and
-the per-table rows are unioned.  Union branches are independent stages, so
-the tables are scanned in parallel and one action runs the whole catalog;
-no count or timestamp passes through Python.
+every freshness column its specs name.  The one-row aggregates are unioned
+(union branches are independent stages, so the tables are scanned in
+parallel) and joined on the table name to a small frame holding each spec
+and its table's described columns; that side of the join has one row per
+table, so broadcasting it is bounded by the spec list.  One action runs the
+whole catalog and no count or timestamp passes through Python.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tablecensus.plans.union import union_all
 from tablecensus.functions.identifiers import sql_identifier, sql_string
 from tablecensus.functions.timefmt import iso_literal, iso_text_sql, is_temporal
 from tablecensus.model import CATALOG_SCHEMA, COLUMNS_TYPE, TableSpec, as_catalog
 from tablecensus.operators.profiling import find_column, freshness_field
 from tablecensus.operators.schema import describe_columns
+from tablecensus.plans.union import union_all
 from tablecensus.sources.tables import MissingTableError, TableResolver
 
 SPEC_PROFILE_SCHEMA = StructType(
