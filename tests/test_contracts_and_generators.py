@@ -144,3 +144,42 @@ def test_generated_rows_meet_their_declared_contracts(spark):
     p = synthetic.products(spark, 500, 11, AS_OF)
     assert all(r.violations == 0 for r in violation_counts(u, DEMO_USERS).collect())
     assert all(r.violations == 0 for r in violation_counts(p, DEMO_PRODUCTS).collect())
+
+
+def test_ten_row_demo_catalog_has_the_documented_shape(spark, scratch):
+    from tablecensus.plans.demo import setup_and_extract
+
+    records = {
+        r.table_name: r
+        for r in setup_and_extract(
+            spark, os.path.join(scratch, "db"), os.path.join(scratch, "stage"), 10, 10, 42, AS_OF
+        ).collect()
+    }
+    assert [(c.column_name, c.data_type) for c in records["users"].columns] == [
+        ("id", "IntegerType()"),
+        ("name", "StringType()"),
+        ("email", "StringType()"),
+        ("created_at", "TimestampType()"),
+    ]
+    assert [(c.column_name, c.data_type) for c in records["products"].columns] == [
+        ("id", "IntegerType()"),
+        ("item_name", "StringType()"),
+        ("price", "DecimalType(10,2)"),
+        ("category", "StringType()"),
+        ("last_modified", "TimestampType()"),
+    ]
+    assert {t: (r.database_name, r.row_count) for t, r in records.items()} == {
+        "users": ("metadata_source", 10),
+        "products": ("metadata_source", 10),
+    }
+    for r in records.values():
+        last = dt.datetime.fromisoformat(r.last_updated)
+        assert dt.datetime(2025, 1, 1) - dt.timedelta(days=366) <= last <= dt.datetime(2025, 1, 1)
+
+
+def test_profiles_do_not_depend_on_partitioning(spark, data_root):
+    from tablecensus.operators.profiling import profile
+
+    users = spark.read.parquet(os.path.join(data_root, "sf0.01", "users.parquet"))
+    results = {tuple(profile(users.repartition(k), "created_at", AS_OF, "users").first()) for k in (1, 3, 17)}
+    assert len(results) == 1
