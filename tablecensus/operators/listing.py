@@ -165,8 +165,9 @@ def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> Da
     column.
 
     Positions are computed without one global window: tables are counted per
-    schema, the few schema counts give each schema's offset, and rows are
-    numbered inside their schema.
+    schema, the schema counts give each schema's offset, and rows are
+    numbered inside their schema.  The join to the offsets is left to the
+    planner, which broadcasts them when they are small at run time.
     """
     from pyspark.sql import Window
 
@@ -185,7 +186,7 @@ def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> Da
         (F.sum("_n").over(Window.orderBy("table_catalog", "table_schema")) - F.col("_n")).alias("_offset"),
     )
     within = Window.partitionBy("table_catalog", "table_schema").orderBy("table_name")
-    numbered = tables.join(F.broadcast(offsets), on=["table_catalog", "table_schema"]).select(
+    numbered = tables.join(offsets, on=["table_catalog", "table_schema"]).select(
         (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("spec_id"),
         F.col("table_catalog").alias("database_name"),
         F.when(F.col("table_schema") == default_schema, F.col("table_name"))

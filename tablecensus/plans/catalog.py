@@ -6,7 +6,8 @@ every freshness column its specs name.  The one-row aggregates are unioned
 (union branches are independent stages, so the tables are scanned in
 parallel) and joined on the table name to a small frame holding each spec
 and its table's described columns; that side of the join has one row per
-table, so broadcasting it is bounded by the spec list.  One action runs the
+table, so it is broadcast when the spec list names at most
+``BROADCAST_TABLES`` tables.  One action runs the
 whole catalog and no count or timestamp passes through Python.
 """
 
@@ -33,6 +34,9 @@ from tablecensus.operators.schema import describe_columns
 from tablecensus.plans.union import union_all
 from tablecensus.sources.tables import MissingTableError, TableResolver
 
+# Most tables whose aggregate rows are broadcast to the spec facts.
+BROADCAST_TABLES = 10000
+
 SPEC_PROFILE_SCHEMA = StructType(
     [
         StructField("spec_id", LongType()),
@@ -139,7 +143,10 @@ def spec_profiles(
         return spark.createDataFrame([], SPEC_PROFILE_SCHEMA)
     aggregates = union_all(branches)
     facts = spark.createDataFrame(spec_rows, _SPEC_ROWS_SCHEMA)
-    joined = facts.join(F.broadcast(aggregates), on="table_name", how="inner")
+    # One row per table: broadcast it while the table count is small, else let
+    # the planner pick the join from the sizes it sees at run time.
+    small = F.broadcast(aggregates) if len(branches) <= BROADCAST_TABLES else aggregates
+    joined = facts.join(small, on="table_name", how="inner")
     return joined.select(
         "spec_id",
         "database_name",
