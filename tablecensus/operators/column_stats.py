@@ -31,6 +31,10 @@ INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
 # log2 of the sketch size: 2^16 buckets keep the relative standard error
 # near 0.4%, and small counts are exact because the sketch lists them.
 DISTINCT_LG_K = 16
+# Tables wider than this get 2^14 buckets per column (error near 0.8%), so a
+# task's sketches stay within a few tens of megabytes however wide the table.
+WIDE_TABLE_COLUMNS = 256
+WIDE_TABLE_LG_K = 14
 
 
 def _stacked(agg: DataFrame, rows: list[list[str]], names: list[str]) -> DataFrame:
@@ -64,9 +68,11 @@ def sketch_input(expr: str, data_type: DataType) -> str:
     return f"CASE WHEN {expr} IS NOT NULL THEN xxhash64({expr}) END"
 
 
-def distinct_estimates(df: DataFrame, table_name: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+def distinct_estimates(df: DataFrame, table_name: str, lg_k: int | None = None) -> DataFrame:
     """Estimated distinct non-null values per top-level column, in one pass."""
     fields = df.schema.fields
+    if lg_k is None:
+        lg_k = DISTINCT_LG_K if len(fields) <= WIDE_TABLE_COLUMNS else WIDE_TABLE_LG_K
     agg = df.agg(
         *[
             F.expr(

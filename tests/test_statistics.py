@@ -52,3 +52,14 @@ def test_quantiles_rank_within_one_percent_and_ends_exact(spark, data_root):
 def test_quantiles_of_an_all_null_column_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "ts timestamp_ntz")
     assert all(r.value is None for r in quantiles(df, "t", "ts").collect())
+
+
+def test_wide_tables_use_smaller_sketches_within_the_error(spark):
+    from tablecensus.operators.column_stats import WIDE_TABLE_COLUMNS
+
+    width = WIDE_TABLE_COLUMNS + 4
+    df = spark.range(20000).select(*[(F.col("id") % (100 + i)).alias(f"c{i}") for i in range(width)])
+    got = {r.column_name: r.distinct_estimate for r in distinct_estimates(df, "wide").collect()}
+    for i in (0, 7, width - 1):
+        n = 100 + i
+        assert abs(got[f"c{i}"] - n) <= 0.05 * n
