@@ -32,7 +32,7 @@ def iso_text(col: Column, data_type: DataType | None = None) -> Column:
     text = col.cast("string")
     if isinstance(data_type, DateType):
         return text
-    text = F.regexp_replace(text, " ", "T")
+    text = F.translate(text, " ", "T")
     # The cast drops trailing zeros of the fraction; pad it back to six digits.
     return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
 
@@ -95,5 +95,5 @@ def iso_text_sql(expr: str, data_type: DataType | None = None) -> str:
     """``iso_text`` as Spark SQL text over the SQL expression ``expr``."""
     if isinstance(data_type, DateType):
         return f"CAST({expr} AS STRING)"
-    text = f"regexp_replace(CAST({expr} AS STRING), ' ', 'T')"
+    text = f"translate(CAST({expr} AS STRING), ' ', 'T')"
     return f"CASE WHEN length({text}) > 19 THEN rpad({text}, 26, '0') ELSE {text} END"
