@@ -72,3 +72,30 @@ def table_exists(resolve: TableResolver, table_name: str) -> bool:
     except MissingTableError:
         return False
     return True
+
+
+def propose_freshness_column(schema) -> str | None:
+    """The last timestamp column of a schema, else its last date column."""
+    from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
+
+    timestamps = [f.name for f in schema.fields if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
+    dates = [f.name for f in schema.fields if isinstance(f.dataType, DateType)]
+    if timestamps:
+        return timestamps[-1]
+    return dates[-1] if dates else None
+
+
+def specs_from_spark_catalog(spark: SparkSession, namespace: str | None = None, database_name: str | None = None):
+    """A spec list for every table and view Spark's catalog lists in
+    ``namespace`` (the current one by default), in name order, each with a
+    proposed freshness column.  Reads schemas only."""
+    from tablecensus.model import TableSpec
+
+    listed = sorted(spark.catalog.listTables(namespace), key=lambda t: t.name)
+    specs = []
+    for pos, t in enumerate(listed, start=1):
+        home = t.namespace[0] if t.namespace else None
+        schema = CatalogTables(spark, None if t.isTemporary else home)(t.name).schema
+        label = database_name or home or namespace or ""
+        specs.append(TableSpec(t.name, propose_freshness_column(schema), label, pos))
+    return specs

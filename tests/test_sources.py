@@ -122,3 +122,22 @@ def test_balanced_union_keeps_every_row(spark, n):
     assert sorted(r.id for r in union_all(frames).collect()) == list(range(n))
     with pytest.raises(ValueError):
         union_all([])
+
+
+def test_specs_from_spark_catalog_propose_freshness_columns(spark):
+    from tablecensus.plans.catalog import build_catalog
+    from tablecensus.sources.tables import specs_from_spark_catalog
+
+    for name in [t.name for t in spark.catalog.listTables() if t.isTemporary]:
+        spark.catalog.dropTempView(name)
+    spark.createDataFrame([(1, dt.date(2024, 1, 2), dt.datetime(2024, 5, 6))], "id int, d date, ts timestamp_ntz").createOrReplaceTempView("tc_events")
+    spark.createDataFrame([(1, dt.date(2024, 3, 4))], "id int, d date").createOrReplaceTempView("tc_days")
+    spark.createDataFrame([(1,)], "id int").createOrReplaceTempView("tc_plain")
+    specs = specs_from_spark_catalog(spark, database_name="spark")
+    assert [(s.spec_id, s.table_name, s.timestamp_column) for s in specs] == [
+        (1, "tc_days", "d"),
+        (2, "tc_events", "ts"),
+        (3, "tc_plain", None),
+    ]
+    got = {r.table_name: r.last_updated for r in build_catalog(spark, specs, CatalogTables(spark), "2025-01-01T00:00:00").collect()}
+    assert got == {"tc_days": "2024-03-04", "tc_events": "2024-05-06T00:00:00", "tc_plain": "2025-01-01T00:00:00"}
