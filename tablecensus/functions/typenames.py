@@ -57,3 +57,41 @@ SOURCE_TO_SPARK_REPR = {
     "timestamp without time zone": "TimestampType()",
     "timestamp with time zone": "TimestampType()",
 }
+
+
+# The family of a type name in either vocabulary (Spark's repr style or the
+# source database's own names), for comparing types across vocabularies.
+TYPE_FAMILIES = {
+    "ByteType()": "int8",
+    "ShortType()": "int16",
+    "smallint": "int16",
+    "IntegerType()": "int32",
+    "integer": "int32",
+    "LongType()": "int64",
+    "bigint": "int64",
+    "FloatType()": "float32",
+    "real": "float32",
+    "DoubleType()": "float64",
+    "double precision": "float64",
+    "numeric": "decimal",
+    "StringType()": "string",
+    "character varying": "string",
+    "character": "string",
+    "text": "string",
+    "json": "string",
+    "jsonb": "string",
+    "uuid": "string",
+    "BooleanType()": "boolean",
+    "boolean": "boolean",
+    "DateType()": "date",
+    "date": "date",
+    "TimestampType()": "timestamp",
+    "TimestampNTZType()": "timestamp",
+    "timestamp without time zone": "timestamp",
+    "timestamp with time zone": "timestamp",
+    "BinaryType()": "binary",
+    "bytea": "binary",
+    "ARRAY": "array",
+}
+# Parametrised repr-style names, by prefix.
+TYPE_FAMILY_PREFIXES = (("DecimalType(", "decimal"), ("ArrayType(", "array"), ("StructType(", "struct"), ("MapType(", "map"))

@@ -144,6 +144,12 @@ def schema_drift(spark: SparkSession, tables_dir: str, history_table: str = "sta
     return ops.schema_drift(_staged(spark, tables_dir, history_table))
 
 
+def schema_drift_normalised(spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog") -> DataFrame:
+    """Drift between consecutive staged runs where a switch of type vocabulary
+    alone is not a retype."""
+    return ops.schema_drift(_staged(spark, tables_dir, history_table), normalise_vocabulary=True)
+
+
 def staged_catalog_listing(spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog") -> DataFrame:
     """Staged records flattened to one row per record and column."""
     return ops.staged_listing(_staged(spark, tables_dir, history_table))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.timefmt import as_of_timestamp, ntz_literal, parse_iso_time
+from tablecensus.functions.typenames import TYPE_FAMILIES, TYPE_FAMILY_PREFIXES
 from tablecensus.sources.files import shared_folder
 
 TABLE = ["database_name", "table_name"]
@@ -110,10 +111,22 @@ def row_count_growth(staged: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(staged: DataFrame) -> DataFrame:
+def type_family(name: Column) -> Column:
+    """The family of a type name in either vocabulary; unknown names stand for themselves."""
+    exact = F.element_at(F.create_map(*[x for k, v in TYPE_FAMILIES.items() for x in (F.lit(k), F.lit(v))]), name)
+    by_prefix = None
+    for prefix, family in TYPE_FAMILY_PREFIXES:
+        by_prefix = (F.when(name.startswith(prefix), family) if by_prefix is None else by_prefix.when(name.startswith(prefix), family))
+    return F.coalesce(exact, by_prefix, name)
+
+
+def schema_drift(staged: DataFrame, normalise_vocabulary: bool = False) -> DataFrame:
     """Columns added, dropped or retyped between consecutive records of a table.
 
-    Names compare exactly; a change of type vocabulary counts as retyped.
+    Names compare exactly.  By default a change of type vocabulary (such as
+    ``IntegerType()`` to ``integer``) counts as retyped; with
+    ``normalise_vocabulary`` two names in different vocabularies are
+    compared by type family, and names in the same vocabulary as text.
     Both column lists of each record pair are exploded in one pass, tagged by
     side, and grouped by pair and column name, so the work is linear in the
     number of columns however wide a table is.
@@ -136,11 +149,12 @@ def schema_drift(staged: DataFrame) -> DataFrame:
         F.max(F.col("e.side") == 1).alias("in_new"),
         F.max(F.col("e.side") == 0).alias("in_old"),
     )
-    change = (
-        F.when(~F.col("in_old"), "added")
-        .when(~F.col("in_new"), "dropped")
-        .when(F.col("new_type") != F.col("old_type"), "retyped")
-    )
+    new, old = F.col("new_type"), F.col("old_type")
+    differs = new != old
+    if normalise_vocabulary:
+        same_vocabulary = new.endswith(")") == old.endswith(")")
+        differs = F.when(same_vocabulary, differs).otherwise(type_family(new) != type_family(old))
+    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "dropped").when(differs, "retyped")
     return per_column.select(
         *TABLE,
         "run_id",

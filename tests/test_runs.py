@@ -166,3 +166,25 @@ def test_in_source_plan_issues_one_statement_per_listed_table():
     assert planned[0][1] == [("id", "bigint"), ("name", "character varying"), ("created_at", "timestamp without time zone")]
     with pytest.raises(TypeError):
         plan_statements([TableSpec("users", "name", "db", 9)], listing, src)
+
+
+def test_normalised_drift_ignores_vocabulary_switches(spark):
+    from tablecensus.operators.history import schema_drift
+
+    first = [("id", "IntegerType()"), ("name", "StringType()"), ("price", "DecimalType(10,2)"), ("flag", "BooleanType()")]
+    second = [("id", "integer"), ("name", "text"), ("price", "numeric"), ("flag", "integer"), ("new", "date")]
+    third = [("id", "bigint"), ("name", "text"), ("price", "numeric")]
+    staged = spark.createDataFrame(
+        [(r, dt.datetime(2024, 1, r), "db", "t", 1, "x", cols) for r, cols in ((1, first), (2, second), (3, third))],
+        STAGED_SCHEMA,
+    )
+    plain = sorted((r.run_id, r.column_name, r.change) for r in schema_drift(staged).collect())
+    normal = sorted((r.run_id, r.column_name, r.change) for r in schema_drift(staged, normalise_vocabulary=True).collect())
+    assert (2, "id", "retyped") in plain and (2, "name", "retyped") in plain
+    assert normal == [
+        (2, "flag", "retyped"),
+        (2, "new", "added"),
+        (3, "flag", "dropped"),
+        (3, "id", "retyped"),
+        (3, "new", "dropped"),
+    ]
