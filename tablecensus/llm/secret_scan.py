@@ -61,17 +61,19 @@ def train_models(samples: DataFrame, *, token_col: str = "token", random_col: st
                  max_tokens: int = 20_000, threshold: float = 12.0) -> CharacterModels:
     """Models from labelled tokens: at most ``max_tokens`` of each kind are used.
 
-    Rows with a null token or label are ignored.  Both kinds are smoothed, so a
-    pair of characters never seen in training decides little.
+    Rows with a null token or label are ignored.  After a character seen little
+    in training, the overall shares of characters decide.
     """
     size = len(_CHARACTERS) + 1
-    counts = np.ones((2, size, size)) * 0.5
+    counts = np.zeros((2, size, size))
     kept = samples.select(F.col(token_col).alias("token"), F.col(random_col).cast("boolean").alias("label")).dropna()
     for label in (False, True):
         for row in kept.filter(F.col("label") == label).limit(max_tokens).toLocalIterator():
             codes = _codes(row.token)
             np.add.at(counts[int(label)], (codes[:-1], codes[1:]), 1)
-    chances = counts / counts.sum(axis=2, keepdims=True)
+    alone = counts.sum(axis=1, keepdims=True) + 0.5
+    alone /= alone.sum(axis=2, keepdims=True)
+    chances = (counts + 5 * alone) / (counts.sum(axis=2, keepdims=True) + 5)
     return CharacterModels(np.log(chances[1]) - np.log(chances[0]), threshold)
 
 

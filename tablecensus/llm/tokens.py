@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -9,48 +10,86 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 #: A blank before a visible character always starts a new token of a byte-level
-#: vocabulary, so the parts between such blanks can be encoded one by one.
+#: vocabulary, so the words between such blanks can be encoded one by one.
 _CUT = re.compile(r" (?=\S)")
 
+#: After a letter, these always start a new token too.
+_MARKS = ".,!?;:%$&#*|"
+
 _encoders: dict[tuple[str, int], Encoder] = {}
 
 
 class Encoder:
     """Encodes texts with a byte-level tokenizer of the ``tokenizers`` library.
 
-    Ids come as little-endian unsigned 32-bit numbers.  The ids of up to
-    ``remembered`` parts of texts are kept, since most words recur; the
-    tokenizer itself encodes all others.  Strings that look like special tokens
-    count as ordinary text.
+    Ids come as little-endian unsigned 32-bit numbers.  Most words recur, so the
+    ids of up to ``remembered`` words are kept; the tokenizer encodes all others,
+    many at once.  Strings that look like special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        # Each character of an entry of a byte-level vocabulary stands for one byte.
+        self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words: dict[str, bytes] = {}  # words after a blank, without it
+        self._starts: dict[str, bytes] = {}  # text without a blank before it
         self._remembered = remembered
 
-    def _ids_of_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
-        for part, coded in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            yield part, np.array(coded.ids, "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a blank before it: one text is encoded and
+        cut where the bytes of a word end."""
+        coded = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, "<u4")
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        cuts = (4 * np.searchsorted(np.cumsum(self._bytes_of[ids]), ends) + 4).tolist()
+        raw = ids.tobytes()
+        return (raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False))
+
+    def _start(self, text: str) -> bytes:
+        if text not in self._starts:
+            if len(self._starts) >= self._remembered // 10:
+                self._starts = {}
+            coded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            self._starts[text] = np.array(coded.ids, "<u4").tobytes()
+        return self._starts[text]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or empty text."""
+        pending, size = [], 0
         for text in texts:
-            first, *rest = _CUT.split(text or "")
-            parts = [first, *[" " + part for part in rest]]
-            known = self._known
-            missing = list(set(parts).difference(known))
-            if missing:
-                new = dict(self._ids_of_parts(missing))
-                if len(known) < self._remembered:
-                    known.update(new)
-                else:
-                    known = {part: known.get(part) or new.get(part, b"") for part in set(parts)}
-            yield b"".join(map(known.__getitem__, parts))
+            pending.append(_CUT.split(text or ""))
+            size += len(pending[-1])
+            if size > 100_000:
+                yield from self._encode_split(pending)
+                pending, size = [], 0
+        yield from self._encode_split(pending)
+
+    def _encode_split(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self._words) > self._remembered:
+            self._words = {}
+        known = self._words
+        gc.disable()  # nothing here holds cycles, and collections would walk all words again and again
+        starts = [words.pop(0) for words in texts]
+        missing = set().union(*texts).difference(known)
+        stems = {}
+        for word in missing:
+            stem = word.rstrip(_MARKS)
+            stems[word] = stem if stem[-1:].isalpha() else word
+        new = list(set(stems.values()).difference(known))
+        if new:
+            known.update(zip(new, self._encode_words(new), strict=True))
+        for word, stem in stems.items():
+            if stem is not word and len(stem) < len(word):
+                known[word] = known[stem] + self._start(word[len(stem):])
+        gc.enable()
+        for start, words in zip(starts, texts, strict=True):
+            yield self._start(start) + b"".join(map(known.__getitem__, words))
 
 
 def encoder(path: str) -> Encoder:
