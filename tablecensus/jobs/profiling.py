@@ -16,6 +16,9 @@ SOURCE_TABLES = ("users", "products", "source_columns", "staged_catalog")
 def column_null_counts(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> DataFrame:
     """Nulls in every top-level column of every table the spec list names."""
     names = list(dict.fromkeys(s.table_name for s in read_specs(spark, tables_dir, specs_table)))
+    if not names:
+        return spark.createDataFrame(
+            [], "table_name string, column_position int, column_name string, row_count bigint, null_count bigint")
     frames = resolve_all(tables(spark, tables_dir), names)
     return union_all([stats.null_counts(frames[n], n) for n in names])
 

@@ -104,7 +104,8 @@ def staged_catalog_validation(
         F.when(reason.isNull(), "passed").otherwise("quarantined").alias("outcome"),
     )
     checked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path).select("run_id", "staged_at", "database_name", "table_name", "reason")
+    written = spark.read.schema(checked.schema).parquet(path)  # there are no files to tell it when nothing was staged
+    return written.select("run_id", "staged_at", "database_name", "table_name", "reason")
 
 
 STAGED_JSON_LINES_SQL = CATALOG_TABLES_SQL

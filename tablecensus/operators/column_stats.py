@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     DataType,
     DecimalType,
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
     LongType,
     ShortType,
     StringType,
+    StructType,
 )
 
 from tablecensus.functions.identifiers import spark_column, sql_identifier, sql_string
@@ -28,13 +30,9 @@ from tablecensus.functions.timefmt import is_temporal, iso_text_sql
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
 
-# log2 of the sketch size: 2^16 buckets keep the relative standard error
-# near 0.4%, and small counts are exact because the sketch lists them.
-DISTINCT_LG_K = 16
-# Tables wider than this get 2^14 buckets per column (error near 0.8%), so a
-# task's sketches stay within a few tens of megabytes however wide the table.
-WIDE_TABLE_COLUMNS = 256
-WIDE_TABLE_LG_K = 14
+# log2 of the sketch size: 2^14 buckets keep the relative standard error
+# near 0.8%, and small counts are exact because the sketch lists them.
+DISTINCT_LG_K = 14
 
 
 def _stacked(agg: DataFrame, rows: list[list[str]], names: list[str]) -> DataFrame:
@@ -52,27 +50,29 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     fields = df.schema.fields
     agg = df.agg(
         F.expr("count(1) AS _rows"),
-        *[F.expr(f"count_if({sql_identifier(f.name)} IS NULL) AS _n{i}") for i, f in enumerate(fields)],
+        *[F.expr(f"count(1) - count({sql_identifier(f.name)}) AS _n{i}") for i, f in enumerate(fields)],
     )
     rows = [[sql_string(table_name), str(i + 1), sql_string(f.name), "_rows", f"_n{i}"] for i, f in enumerate(fields)]
     return _stacked(agg, rows, ["table_name", "column_position", "column_name", "row_count", "null_count"])
 
 
 def sketch_input(expr: str, data_type: DataType) -> str:
-    """SQL for a value the distinct-count sketch accepts, equal exactly when
-    the values are: integers as bigint, text as is, anything else as its 64-bit hash."""
+    """SQL for a value the distinct-count sketch accepts, equal exactly when the
+    values are: integers as bigint, other plain values as their 64-bit hash, text
+    behind a letter (sketches skip empty text) and nested values as JSON, where
+    nulls inside them count."""
     if isinstance(data_type, INTEGRAL_TYPES):
         return f"CAST({expr} AS BIGINT)"
     if isinstance(data_type, StringType):
-        return expr
+        return f"concat('v', {expr})"
+    if isinstance(data_type, (ArrayType, StructType)):
+        return f"CASE WHEN {expr} IS NOT NULL THEN to_json(named_struct('v', {expr}), map('ignoreNullFields', 'false')) END"
     return f"CASE WHEN {expr} IS NOT NULL THEN xxhash64({expr}) END"
 
 
-def distinct_estimates(df: DataFrame, table_name: str, lg_k: int | None = None) -> DataFrame:
+def distinct_estimates(df: DataFrame, table_name: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-null values per top-level column, in one pass."""
     fields = df.schema.fields
-    if lg_k is None:
-        lg_k = DISTINCT_LG_K if len(fields) <= WIDE_TABLE_COLUMNS else WIDE_TABLE_LG_K
     agg = df.agg(
         *[
             F.expr(

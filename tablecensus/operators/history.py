@@ -24,16 +24,16 @@ TABLE = ["database_name", "table_name"]
 RECORD_FIELDS = ["run_id", "staged_at", "row_count", "last_updated", "columns"]
 
 
-def latest_records(staged: DataFrame) -> DataFrame:
-    """One row per table: its record from the latest run, all fields unchanged.
+def latest_records(staged: DataFrame, last_field: str = "columns") -> DataFrame:
+    """One row per table: its record from the latest run, with the record's
+    fields up to ``last_field``; later ones are not read.
 
     Ordering is by run_id, then staged_at; the remaining fields only break
     exact ties, so the choice is deterministic and repeats change nothing.
     """
-    best = F.max(F.struct(*RECORD_FIELDS)).alias("_best")
-    return staged.groupBy(*TABLE).agg(best).select(
-        *TABLE, *[F.col(f"_best.{f}").alias(f) for f in RECORD_FIELDS]
-    )
+    fields = RECORD_FIELDS[: RECORD_FIELDS.index(last_field) + 1]
+    best = F.max(F.struct(*fields)).alias("_best")
+    return staged.groupBy(*TABLE).agg(best).select(*TABLE, *[F.col(f"_best.{f}").alias(f) for f in fields])
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
@@ -44,9 +44,10 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_records(both).select(*cols)
 
 
-def with_previous(staged: DataFrame) -> DataFrame:
-    """Distinct records, each beside the table's previous record's run, count
-    and columns (ordered by run_id, then staged_at).
+def with_previous(staged: DataFrame, columns: bool = True) -> DataFrame:
+    """Distinct records, each with its own number, beside the table's previous
+    record's run, count and columns (ordered by run_id, then staged_at).
+    Without ``columns`` both column lists are left out.
 
     No step gathers one table into one task.  Records are range-sorted by
     (table, run_id, staged_at), which splits a table with many records across
@@ -62,6 +63,7 @@ def with_previous(staged: DataFrame) -> DataFrame:
     numbered = (
         staged.distinct()
         .withColumn("_tie", F.xxhash64(*TABLE, *RECORD_FIELDS))
+        .drop(*([] if columns else ["columns"]))
         .orderBy(*order)
         .withColumn("_g", F.monotonically_increasing_id())
         .checkpoint()
@@ -78,7 +80,7 @@ def with_previous(staged: DataFrame) -> DataFrame:
         F.col("table_name").alias("_prev_table"),
         F.col("run_id").alias("_prev_run"),
         F.col("row_count").alias("_prev_count"),
-        F.col("columns").alias("_prev_columns"),
+        *([F.col("columns").alias("_prev_columns")] if columns else []),
     )
     joined = linked.join(prev, on="_prev_g", how="left")
     same = F.coalesce(
@@ -87,10 +89,11 @@ def with_previous(staged: DataFrame) -> DataFrame:
     )
     return joined.select(
         *TABLE,
-        *RECORD_FIELDS,
+        *[f for f in RECORD_FIELDS if columns or f != "columns"],
+        F.col("_g").alias("record_number"),
         F.when(same, F.col("_prev_run")).alias("previous_run_id"),
         F.when(same, F.col("_prev_count")).alias("previous_count"),
-        F.when(same, F.col("_prev_columns")).alias("previous_columns"),
+        *([F.when(same, F.col("_prev_columns")).alias("previous_columns")] if columns else []),
         same.alias("has_previous"),
     )
 
@@ -98,7 +101,7 @@ def with_previous(staged: DataFrame) -> DataFrame:
 def row_count_growth(staged: DataFrame) -> DataFrame:
     """Per record with a predecessor: the count, the previous count, their
     difference and ratio (null when either is null or the previous is 0)."""
-    recs = with_previous(staged).where("has_previous")
+    recs = with_previous(staged, columns=False).where("has_previous")
     cur, prev = F.col("row_count"), F.col("previous_count")
     return recs.select(
         *TABLE,
@@ -141,7 +144,7 @@ def schema_drift(staged: DataFrame, normalise_vocabulary: bool = False) -> DataF
             ),
         )
 
-    pair = [*TABLE, "run_id", "staged_at", "previous_run_id"]
+    pair = [*TABLE, "run_id", "record_number", "previous_run_id"]
     sides = recs.select(*pair, F.explode(F.concat(tagged("columns", 1), tagged("previous_columns", 0))).alias("e"))
     per_column = sides.groupBy(*pair, F.col("e.column_name").alias("column_name")).agg(
         F.max(F.when(F.col("e.side") == 1, F.col("e.data_type"))).alias("new_type"),
@@ -172,7 +175,7 @@ def stale_tables(staged: DataFrame, as_of, threshold_days: float = 30) -> DataFr
     last_updated is read as a time (a date is midnight, a blank may stand in
     for ``T``); unreadable or null text leaves the table out.
     """
-    latest = latest_records(staged)
+    latest = latest_records(staged, "last_updated")
     t = parse_iso_time(F.col("last_updated"))
     as_of_ts = as_of_timestamp(as_of)
     cutoff = as_of_ts - timedelta(days=threshold_days)
@@ -230,7 +233,7 @@ def validation_reason(staged: DataFrame) -> Column:
 def largest_tables(staged: DataFrame, k: int = 20) -> DataFrame:
     """The k tables with the most rows in their latest record, ranked from 1;
     ties go to database_name, then table_name, ascending."""
-    latest = latest_records(staged).where(F.col("row_count").isNotNull())
+    latest = latest_records(staged, "row_count").where(F.col("row_count").isNotNull())
     order = [F.col("row_count").desc(), F.col("database_name").asc(), F.col("table_name").asc()]
     top = latest.select(*TABLE, "row_count").orderBy(*order).limit(k)
     return top.select(
@@ -242,7 +245,7 @@ def emptied_tables(staged: DataFrame) -> DataFrame:
     """Record pairs where a table went from a positive row count to none,
     with the table's row count in its latest record (latest_count)."""
     drops = row_count_growth(staged).where((F.col("row_count") == 0) & (F.col("previous_count") > 0))
-    latest = latest_records(staged).select(*TABLE, F.col("row_count").alias("latest_count"))
+    latest = latest_records(staged, "row_count").select(*TABLE, F.col("row_count").alias("latest_count"))
     return drops.join(latest, on=TABLE, how="left").select(
         *TABLE, "run_id", "previous_run_id", "previous_count", "latest_count"
     )

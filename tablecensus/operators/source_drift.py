@@ -22,7 +22,7 @@ KEY = ["table_catalog", "table_schema", "table_name"]
 def split_table_name(name: Column, default_schema: str) -> tuple[Column, Column]:
     dotted = F.instr(name, ".") > 0
     schema = F.when(dotted, F.substring_index(name, ".", 1)).otherwise(F.lit(default_schema))
-    table = F.when(dotted, F.expr("substr(table_name, instr(table_name, '.') + 1)")).otherwise(name)
+    table = F.when(dotted, F.substring(name, F.instr(name, ".") + 1, F.length(name))).otherwise(name)
     return schema, table
 
 

@@ -13,25 +13,31 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecensus.functions.timefmt import iso_literal
 from tablecensus.model import CATALOG_SCHEMA, TableSpec
 from tablecensus.plans.catalog import build_catalog
 from tablecensus.plans.staging import read_json_lines
-from tablecensus.sources.files import path_exists
+from tablecensus.sources.files import StagingArea, path_exists
 from tablecensus.sources.tables import TableResolver
 
 _RUN_SCHEMA = StructType([StructField("as_of", StringType())])
 
 
+def as_of_of_run(spark: SparkSession, run_path: str) -> str | None:
+    """The time recorded when the run started; a record whose write was cut off does not count."""
+    recorded = StagingArea(spark, posixpath.join(run_path, "run")).latest()
+    return spark.read.schema(_RUN_SCHEMA).json(recorded).first()["as_of"] if recorded else None
+
+
 def _run_as_of(spark: SparkSession, run_path: str, as_of) -> str:
-    marker = posixpath.join(run_path, "run")
-    if path_exists(spark, marker):
-        return spark.read.schema(_RUN_SCHEMA).json(marker).first()["as_of"]
+    recorded = as_of_of_run(spark, run_path)
+    if recorded is not None:
+        return recorded
     text = iso_literal(as_of)
-    spark.createDataFrame([(text,)], _RUN_SCHEMA).coalesce(1).write.mode("errorifexists").json(marker)
+    area = StagingArea(spark, posixpath.join(run_path, "run"))
+    spark.createDataFrame([(text,)], _RUN_SCHEMA).coalesce(1).write.mode("errorifexists").json(area.new_version())
     return text
 
 
@@ -59,7 +65,9 @@ def catalog_in_batches(
         raise ValueError("batch_size must be at least 1")
     run_as_of = _run_as_of(spark, run_path, as_of)
     done = staged_spec_ids(spark, run_path)
-    todo = [s for s in sorted(specs, key=lambda s: s.spec_id) if s.spec_id not in done]
+    # A table's specs stand together, so that it is scanned by one batch, or two where a batch ends.
+    first = {s.table_name: s.spec_id for s in sorted(specs, key=lambda s: -s.spec_id)}
+    todo = sorted((s for s in specs if s.spec_id not in done), key=lambda s: (first[s.table_name], s.spec_id))
     records = posixpath.join(run_path, "records")
     for i in range(0, len(todo), batch_size):
         if max_batches is not None and i // batch_size >= max_batches:
@@ -74,10 +82,3 @@ def catalog_in_batches(
 def specs_left(spark: SparkSession, specs: list[TableSpec], run_path: str) -> int:
     done = staged_spec_ids(spark, run_path)
     return sum(1 for s in specs if s.spec_id not in done)
-
-
-def as_of_of_run(spark: SparkSession, run_path: str) -> str | None:
-    marker = posixpath.join(run_path, "run")
-    if not path_exists(spark, marker):
-        return None
-    return spark.read.schema(_RUN_SCHEMA).json(marker).select(F.col("as_of")).first()["as_of"]

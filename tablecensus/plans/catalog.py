@@ -5,9 +5,7 @@ once by a global aggregate that counts its rows and takes the maximum of
 every freshness column its specs name.  The one-row aggregates are unioned
 (union branches are independent stages, so the tables are scanned in
 parallel) and joined on the table name to a small frame holding each spec
-and its table's described columns; that side of the join has one row per
-table, so it is broadcast when the spec list names at most
-``BROADCAST_TABLES`` tables.  One action runs the
+and its table's described columns.  One action runs the
 whole catalog and no count or timestamp passes through Python.
 """
 
@@ -34,9 +32,6 @@ from tablecensus.operators.schema import describe_columns
 from tablecensus.plans.union import union_all
 from tablecensus.sources.tables import MissingTableError, TableResolver
 
-# Most tables whose aggregate rows are broadcast to the spec facts.
-BROADCAST_TABLES = 10000
-
 SPEC_PROFILE_SCHEMA = StructType(
     [
         StructField("spec_id", LongType()),
@@ -113,10 +108,13 @@ def spec_profiles(
     *,
     type_style: str = "repr",
     freshness: bool = True,
+    counts: bool = True,
 ) -> DataFrame:
     """One row per spec: spec_id, database_name, table_name, timestamp_column,
     column_found, row_count, max_text (ISO text of the freshness maximum, null
-    when not found or empty) and columns.  One scan per distinct table.
+    when not found or empty) and columns.  One scan per distinct table; without
+    ``counts``, only of tables with a freshness column, and row_count is null
+    for the others.
 
     The per-table aggregates are unioned (one row each) and joined on the
     table name to a small frame of the specs and their schemas, so the plan
@@ -132,21 +130,20 @@ def spec_profiles(
             field = freshness_field(schema, spec.timestamp_column, table) if freshness else None
             if field is not None and field.name not in [f.name for f in fields]:
                 fields.append(field)
-        branches.append(table_aggregate(frames[table], table, fields))
+        if counts or fields:
+            branches.append(table_aggregate(frames[table], table, fields))
         described = describe_columns(schema, type_style)
         for spec in table_specs:
             found = find_column(schema, spec.timestamp_column) is not None
             spec_rows.append(
                 (spec.spec_id, spec.database_name, spec.table_name, spec.timestamp_column, found, described)
             )
-    if not branches:
+    if not spec_rows:
         return spark.createDataFrame([], SPEC_PROFILE_SCHEMA)
-    aggregates = union_all(branches)
     facts = spark.createDataFrame(spec_rows, _SPEC_ROWS_SCHEMA)
-    # One row per table: broadcast it while the table count is small, else let
-    # the planner pick the join from the sizes it sees at run time.
-    small = F.broadcast(aggregates) if len(branches) <= BROADCAST_TABLES else aggregates
-    joined = facts.join(small, on="table_name", how="inner")
+    aggregates = union_all(branches) if branches else spark.createDataFrame(
+        [], "table_name string, row_count bigint, maxima map<string,string>")
+    joined = facts.join(aggregates, on="table_name", how="left")
     return joined.select(
         "spec_id",
         "database_name",
@@ -214,7 +211,7 @@ def freshness_report(spark: SparkSession, specs: list[TableSpec], resolve: Table
     """Per spec, where its freshness came from: reason is no_column (none
     named), missing_column (no exact match), no_values (only nulls) or data;
     last_updated is the maximum's text for data, else ``as_of``'s text."""
-    prof = spec_profiles(spark, specs, resolve)
+    prof = spec_profiles(spark, specs, resolve, counts=False)
     reason = (
         F.when(F.col("timestamp_column").isNull(), "no_column")
         .when(~F.col("column_found"), "missing_column")
@@ -231,7 +228,7 @@ def freshness_report(spark: SparkSession, specs: list[TableSpec], resolve: Table
 
 def column_freshness(spark: SparkSession, specs: list[TableSpec], resolve: TableResolver) -> DataFrame:
     """Specs whose freshness column exists: the maximum's ISO text, null when empty."""
-    prof = spec_profiles(spark, specs, resolve)
+    prof = spec_profiles(spark, specs, resolve, counts=False)
     return prof.where("column_found").select("spec_id", "table_name", "timestamp_column", F.col("max_text").alias("last_updated"))
 
 
@@ -284,7 +281,7 @@ def staleness(spark: SparkSession, specs: list[TableSpec], resolve: TableResolve
     the hours from that time to ``as_of`` (null when it fell back)."""
     from tablecensus.functions.timefmt import ntz_literal, parse_iso_time
 
-    prof = spec_profiles(spark, specs, resolve)
+    prof = spec_profiles(spark, specs, resolve, counts=False)
     when_text = F.col("max_text")
     age = F.timestamp_diff("MICROSECOND", parse_iso_time(when_text), ntz_literal(as_of)) / F.lit(3.6e9)
     return prof.select(

@@ -61,8 +61,7 @@ def setup_and_extract(
 ) -> DataFrame:
     """Set up the demo tables, catalog them as read back from the database and
     stage the records as one JSON array file; return the staged records."""
-    summary = setup_demo_database(spark, db_root, n_users, n_products, seed, as_of)
-    summary.collect()
+    setup_demo_database(spark, db_root, n_users, n_products, seed, as_of)
     specs = [TableSpec(t, c, database_name, i) for i, (t, c) in enumerate(DEMO_SPECS, start=1)]
     catalog = build_catalog(spark, specs, demo_tables(spark, db_root), as_of)
     area = StagingArea(spark, stage_root)

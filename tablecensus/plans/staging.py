@@ -16,6 +16,8 @@ staging goes to a new version folder, and readers take the latest.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -109,11 +111,13 @@ def extract_and_stage(
 ) -> DataFrame:
     """Profile and describe every spec table, stage the records as a new
     version under ``stage_root`` (one JSON array file, or JSON Lines), and
-    return the records read back, spec_id carried.  Fails before writing when
+    return the records read back, spec_id carried (a spec without one takes
+    its position in the list).  Fails before writing when
     a table is missing or a freshness column is not temporal."""
     from tablecensus.model import CATALOG_SCHEMA, RECORD_SCHEMA, as_catalog
     from tablecensus.plans.catalog import build_catalog
 
+    specs = [s if s.spec_id is not None else replace(s, spec_id=i) for i, s in enumerate(specs, start=1)]
     catalog = build_catalog(spark, specs, resolve, as_of, type_style)
     area = StagingArea(spark, stage_root)
     path = area.new_version()

@@ -107,19 +107,20 @@ class BatchVersions:
         self.spark = spark
         self.root = root
 
-    def _complete(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_folders(self.spark, self.root):
-            if name.startswith("b-") and path_exists(self.spark, posixpath.join(self.root, name, "_SUCCESS")):
-                out.append((int(name.split("-")[1]), name))
-        return sorted(out)
+    def _first_complete(self, names: list[str]) -> str | None:
+        paths = (posixpath.join(self.root, name) for name in names)
+        return next((p for p in paths if path_exists(self.spark, posixpath.join(p, "_SUCCESS"))), None)
+
+    def _versions(self, prefix: str = "b-") -> list[str]:
+        return [name for name in list_folders(self.spark, self.root) if name.startswith(prefix)]
 
     def applied(self, batch_id: int) -> bool:
-        return any(b == batch_id for b, _ in self._complete())
+        return self._first_complete(self._versions(f"b-{batch_id:012d}-")) is not None
 
     def new_path(self, batch_id: int) -> str:
         return posixpath.join(self.root, f"b-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def latest(self) -> str | None:
-        done = self._complete()
-        return posixpath.join(self.root, done[-1][1]) if done else None
+        """The newest complete version, looked for from the newest back, so that
+        old versions are not checked however many there are."""
+        return self._first_complete(self._versions()[::-1])

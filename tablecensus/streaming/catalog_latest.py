@@ -1,18 +1,17 @@
 """Keep the current catalog up to date while staged records stream in.
 
-Staged records arrive as appended files.  A streaming aggregation keeps, per
-table, the greatest record by (run_id, staged_at) in Spark's state store, so
-a record arriving after a newer one for the same table never wins and exact
-repeats change nothing.  Each micro-batch emits the tables it touched
-(update mode) and upserts them into the current catalog table, which is kept
-as one version per batch.  The checkpoint makes a stopped stream resume
-where it stopped; a replayed batch finds its version already written.
+Staged records arrive as appended files.  Each micro-batch is merged into the
+current catalog, which keeps, per table, the greatest record by (run_id,
+staged_at): a record arriving after a newer one for the same table never wins
+and exact repeats change nothing.  The catalog is kept as one version per
+batch.  The stream itself has no state, so the checkpoint makes a stopped
+stream resume where it stopped, and a replayed batch finds its version
+already written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecensus.model import STAGED_SCHEMA
@@ -28,19 +27,13 @@ def _upsert(catalog_root: str):
         versions = BatchVersions(spark, catalog_root)
         if versions.applied(batch_id):
             return
-        updates = batch.select(*TABLE, *[F.col(f"_best.{f}").alias(f) for f in RECORD_FIELDS])
         previous = versions.latest()
         current = spark.read.parquet(previous) if previous else None
-        merge_latest(current, updates).write.mode("errorifexists").parquet(versions.new_path(batch_id))
+        merge_latest(current, batch).write.mode("errorifexists").parquet(versions.new_path(batch_id))
 
     return apply
 
 
-def latest_catalog_stream(records: DataFrame) -> DataFrame:
-    """The streaming aggregation: one state row per table holding its latest record."""
-    return records.groupBy(*TABLE).agg(F.max(F.struct(*RECORD_FIELDS)).alias("_best"))
-
-
 def maintain_latest_catalog(
     spark: SparkSession,
     landing_dir: str,
@@ -54,8 +47,7 @@ def maintain_latest_catalog(
     with the same checkpoint to pick up files that arrived since."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     query = (
-        latest_catalog_stream(records)
-        .writeStream.outputMode("update")
+        records.writeStream
         .foreachBatch(_upsert(catalog_root))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -82,8 +74,7 @@ def start_latest_catalog_stream(
     ``BatchVersions(spark, catalog_root).latest()``."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     return (
-        latest_catalog_stream(records)
-        .writeStream.outputMode("update")
+        records.writeStream
         .foreachBatch(_upsert(catalog_root))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(processingTime=every)

@@ -188,3 +188,26 @@ def test_session_zone_instants_print_in_the_session_zone(spark):
     assert one(profile(df, "ts", AS_OF)).last_updated == "2024-06-01T12:00:00"
     got = one(df.select(F.lit(1).alias("x"), "ts").transform(lambda d: profile(d, "ts", AS_OF)))
     assert got.row_count == 1
+
+
+def test_drift_keeps_changes_of_records_with_equal_run_and_time(spark):
+    import datetime as dt
+
+    from tablecensus.model import STAGED_SCHEMA
+    from tablecensus.operators.history import schema_drift
+
+    rows = [(1, dt.datetime(2024, 1, 1), "db", "t", n, "2024-01-01", [("c", kind)]) for n, kind in enumerate("abcd")]
+    changes = schema_drift(spark.createDataFrame(rows, STAGED_SCHEMA)).collect()
+    assert [r.change for r in changes] == ["retyped"] * 3  # four records, in an order that time does not settle
+
+
+def test_empty_inputs_of_validation_and_null_counts(spark, scratch):
+    from tablecensus.jobs.profiling import column_null_counts
+    from tablecensus.jobs.staging import staged_catalog_validation
+    from tablecensus.model import STAGED_SCHEMA
+
+    spark.createDataFrame([], STAGED_SCHEMA).write.parquet(f"{scratch}/staged_catalog.parquet")
+    spark.createDataFrame([], "spec_id bigint, database_name string, table_name string, timestamp_column string").write.parquet(
+        f"{scratch}/table_specs.parquet")
+    assert staged_catalog_validation(spark, scratch).collect() == []
+    assert column_null_counts(spark, scratch).collect() == []

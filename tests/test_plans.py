@@ -58,3 +58,22 @@ def test_latest_records_aggregate_partially_before_the_shuffle(spark, data_root)
     staged = spark.read.parquet(os.path.join(data_root, "sf0.001", "staged_catalog.parquet"))
     plan = plan_text(latest_records(staged))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_freshness_scans_only_tables_with_a_freshness_column(spark):
+    from tablecensus.model import TableSpec
+    from tablecensus.plans.catalog import column_freshness
+
+    tables = {"a": spark.range(3).selectExpr("id", "timestamp_ntz'2024-01-01' AS ts"), "b": spark.range(5)}
+    specs = [TableSpec("a", "ts", "db", 1), TableSpec("b", None, "db", 2), TableSpec("b", "nope", "db", 3)]
+    fresh = column_freshness(spark, specs, tables.__getitem__)
+    assert plan_text(fresh).count("Range (") == 1
+    assert [tuple(r) for r in fresh.collect()] == [(1, "a", "ts", "2024-01-01T00:00:00")]
+
+
+def test_largest_tables_do_not_read_column_lists(spark, data_root):
+    from tablecensus.operators.history import largest_tables
+
+    staged = spark.read.parquet(f"{data_root}/sf0.001/staged_catalog.parquet")
+    read = [line for line in plan_text(largest_tables(staged)).splitlines() if "ReadSchema" in line]
+    assert read and not any("columns" in line for line in read)

@@ -188,3 +188,38 @@ def test_normalised_drift_ignores_vocabulary_switches(spark):
         (3, "id", "retyped"),
         (3, "new", "dropped"),
     ]
+
+
+def test_history_append_finishes_a_partial_run_and_ignores_others(spark, scratch):
+    history = os.path.join(scratch, "history")
+    other = (7, dt.datetime(2025, 1, 1), "db", "other", 5, "2024-11-30T00:00:00", [("id", "IntegerType()")])
+    spark.createDataFrame([other], STAGED_SCHEMA).write.parquet(history)  # another run with the same time
+    _, resolve = small_tables(spark)
+    specs = [TableSpec("t1", "ts", "db", 1), TableSpec("t2", None, "db", 2), TableSpec("t2", None, "db", 3)]
+    catalog = build_catalog(spark, specs, resolve, AS_OF)
+    append_run(spark, history, catalog.where("spec_id = 2"), AS_OF)  # stands for an append that was cut off
+    added = append_run(spark, history, catalog, AS_OF)
+    assert sorted((r.run_id, r.table_name) for r in added.collect()) == [(8, "t1"), (8, "t2"), (8, "t2")]
+    assert spark.read.parquet(history).count() == 4
+
+
+def test_batched_run_survives_a_stop_while_its_time_is_written(spark, scratch):
+    _, resolve = small_tables(spark)
+    run = os.path.join(scratch, "run")
+    os.makedirs(os.path.join(run, "run", "v-20250101T000000000000Z-cut"))  # a version that never committed
+    final = catalog_in_batches(spark, [TableSpec("t1", "ts", "db", 1)], resolve, run, AS_OF)
+    assert final.count() == 1 and as_of_of_run(spark, run) == AS_OF
+
+
+def test_replayed_stream_batch_changes_nothing(spark, scratch):
+    from tablecensus.streaming.catalog_latest import maintain_latest_catalog
+
+    landing, current, checkpoint = (os.path.join(scratch, x) for x in ("landing", "current", "checkpoint"))
+    for run in (2, 1):
+        row = (run, dt.datetime(2025, 1, run), "db", "t", run * 10, "2024-11-30T00:00:00", [("id", "IntegerType()")])
+        spark.createDataFrame([row], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        maintain_latest_catalog(spark, landing, current, checkpoint)
+    for name in ("1", ".1.crc"):  # the second batch is written, but never logged as done
+        os.remove(os.path.join(checkpoint, "commits", name))
+    rows = maintain_latest_catalog(spark, landing, current, checkpoint).collect()
+    assert [(r.run_id, r.row_count) for r in rows] == [(2, 20)]

@@ -54,12 +54,15 @@ def test_quantiles_of_an_all_null_column_are_null(spark):
     assert all(r.value is None for r in quantiles(df, "t", "ts").collect())
 
 
-def test_wide_tables_use_smaller_sketches_within_the_error(spark):
-    from tablecensus.operators.column_stats import WIDE_TABLE_COLUMNS
+def test_estimates_do_not_depend_on_the_width_of_the_table(spark):
+    wide = spark.range(20000).select(*[(F.col("id") % (5000 + i)).alias(f"c{i}") for i in range(300)])
+    got = {r.column_name: r.distinct_estimate for r in distinct_estimates(wide, "wide").collect()}
+    narrow = {r.column_name: r.distinct_estimate for r in distinct_estimates(wide.select("c0", "c7", "c299"), "narrow").collect()}
+    assert narrow == {name: got[name] for name in narrow}
+    assert all(abs(got[f"c{i}"] - 5000 - i) <= 0.05 * 5000 for i in (0, 7, 299))
 
-    width = WIDE_TABLE_COLUMNS + 4
-    df = spark.range(20000).select(*[(F.col("id") % (100 + i)).alias(f"c{i}") for i in range(width)])
-    got = {r.column_name: r.distinct_estimate for r in distinct_estimates(df, "wide").collect()}
-    for i in (0, 7, width - 1):
-        n = 100 + i
-        assert abs(got[f"c{i}"] - n) <= 0.05 * n
+
+def test_empty_text_and_nulls_inside_arrays_are_values(spark):
+    df = spark.createDataFrame(
+        [("", [1]), ("a", [1, None]), ("b", [None, 1]), ("b", [1, None, None]), (None, None)], "t string, a array<int>")
+    assert {r.column_name: r.distinct_estimate for r in distinct_estimates(df, "x").collect()} == {"t": 3.0, "a": 4.0}
