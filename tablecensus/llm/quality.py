@@ -121,4 +121,5 @@ def quality_cascade(docs: DataFrame, rules: Iterable[Rule] = BASE_RULES + PROSE_
     for rule in ordered:
         judged = _with_measures(judged, rule.needs, measures, "failed_rule IS NULL").withColumn(
             "failed_rule", F.expr(f"CASE WHEN failed_rule IS NOT NULL THEN failed_rule WHEN {rule.rejects} THEN '{rule.name}' END"))
-    return judged.select(id_col, *report, "failed_rule", F.col("failed_rule").isNull().alias("kept"))
+    # Kept, since a filter on the verdict would otherwise be pushed below the rules and repeat them.
+    return settled(judged.select(id_col, *report, "failed_rule", F.col("failed_rule").isNull().alias("kept")))
