@@ -77,17 +77,19 @@ def train_models(samples: DataFrame, *, token_col: str = "token", random_col: st
     return CharacterModels(np.log(chances[1]) - np.log(chances[0]), threshold)
 
 
-def random_samples(documents: DataFrame, *, text_col: str = "text", documents_used: int = 500) -> DataFrame:
+def random_samples(documents: DataFrame, *, text_col: str = "text", documents_used: int = 500,
+                   words_each: int = 1000) -> DataFrame:
     """Labelled tokens ``(token, is_random)`` made for a corpus.
 
-    Ordinary identifiers are built from the words of up to ``documents_used``
-    documents in the usual styles (``snake_case``, ``camelCase``, ``kebab-case``,
+    Ordinary identifiers are built from up to ``words_each`` words of each of up
+    to ``documents_used`` documents, in the usual styles (``snake_case``, ``camelCase``, ``kebab-case``,
     paths, words with a number); random strings are drawn from the alphabets of
     keys: hexadecimal, letters and digits, base 64.
     """
     spark = documents.sparkSession
-    head = documents.select(text_col).limit(documents_used)
-    words = head.select(F.posexplode(F.expr(f"regexp_extract_all({text_col}, '[A-Za-z]{{2,}}', 0)")).alias("i", "w"))
+    listed = F.slice(F.expr(f"regexp_extract_all({text_col}, '[A-Za-z]{{2,}}', 0)"), 1, words_each)
+    head = [(r.words,) for r in documents.select(listed.alias("words")).take(documents_used)]
+    words = spark.createDataFrame(head, "words array<string>").select(F.posexplode("words").alias("i", "w"))
     other = F.reverse(F.lower("w"))
     number = F.pmod(F.xxhash64("w", "i"), F.lit(2100)).cast("string")
     ordinary = words.select(F.explode(F.array(
