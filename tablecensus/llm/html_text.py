@@ -45,7 +45,6 @@ class _Element:
     tag: str
     path: str
     aside: bool
-    number: int
 
 
 @dataclass
@@ -155,7 +154,7 @@ def read_page(html: str | None) -> Page:
         parent = stack[-1] if stack else None
         step, aside = _described(tag, match[3], any(e.tag == "article" for e in stack))
         path = parent.path if parent and tag in _INLINE else f"{parent.path}/{step}" if parent else step
-        stack.append(_Element(tag, path, aside or bool(parent and parent.aside), len(stack)))
+        stack.append(_Element(tag, path, aside or bool(parent and parent.aside)))
     add(html[at:])
     end_block()
     return page
