@@ -43,7 +43,7 @@ class MTree:
     """An M-tree over integer vectors, built at once by splitting pages around
     centres that lie far apart."""
 
-    def __init__(self, vectors: np.ndarray, ids: np.ndarray, page: int = 64):
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, page: int = 1024):
         self.vectors, self.ids, self.page = vectors.astype(np.int64), ids, page
         squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
         self.longest = int(squares.max()) if len(squares) else 0
@@ -84,6 +84,8 @@ class MTree:
         limit = np.inf
         pages: list[tuple[float, int, _Node, float]] = [(0.0, 0, self.root, float(
             _distances(self._points.mean(axis=0)[None], point)[0]))]
+        # Whole numbers below 2**53 are exact as floats, which multiply much faster.
+        exact = (query @ query) * float(self.longest) < 2.0**104
         count = 0
         while pages:
             bound, _, node, to_centre = heapq.heappop(pages)
@@ -92,7 +94,15 @@ class MTree:
             near = np.flatnonzero(np.abs(to_centre - node.to_parent) - node.radii <= limit + slack)
             if node.below is None:
                 rows = node.rows[near]
-                scores = self.vectors[rows] @ query
+                if not exact:
+                    scores = self.vectors[rows] @ query
+                elif 4 * len(near) < len(node.rows):
+                    scores = (node.centres[near] @ point).astype(np.int64)
+                else:  # copying most of a page would take longer than scoring all of it
+                    scores = (node.centres @ point)[near].astype(np.int64)
+                if len(rows) > k + 1:  # lower scores than the k best, or one more as the query may be among them, cannot count
+                    fine = scores >= max(np.partition(scores, -k - 1)[-k - 1], best[0][0] if len(best) == k else -np.inf)
+                    scores, rows = scores[fine], rows[fine]
                 for score, i in zip(scores.tolist(), self.ids[rows].tolist(), strict=True):
                     if i != own_id:
                         if len(best) < k:
