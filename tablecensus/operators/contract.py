@@ -127,55 +127,37 @@ def violation_counts(df: DataFrame, contract: TableContract) -> DataFrame:
     return totals.select(F.explode(pairs).alias("v")).select("v.kind", "v.violations")
 
 
-def key_summary(df: DataFrame, contract: TableContract) -> DataFrame:
-    """One row per key: ``_variants``, the number of distinct rows carrying it,
-    and the key's values (the row itself when there is one variant).
+def conflicting_keys(df: DataFrame, contract: TableContract) -> DataFrame:
+    """``_k``: every key carried by two or more different rows, once.
 
-    A grouped pass with partial aggregation: rows are shuffled by content and
-    then by key, so neither repeated copies nor a hot key gather in one task.
+    Rows of a key are told apart by two hashes of their values, 96 bits
+    together, so the aggregate holds a few numbers per key and is reduced on
+    every executor before the shuffle, however many rows share a key.
     """
-    key = contract.key
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(spark_column(key).alias(key)).agg(
-        F.count_distinct(F.struct(*[spark_column(c) for c in others])).alias("_variants"),
-        *[F.first(spark_column(c)).alias(c) for c in others],
+    values = [spark_column(c) for c in df.columns if c != contract.key]
+    content = [*values, *[v.isNull() for v in values]]
+    hashes = [F.xxhash64(*content), F.hash(*content)]
+    ranges = df.groupBy(spark_column(contract.key).alias("_k")).agg(
+        *[f(h).alias(f"_{name}{i}") for i, h in enumerate(hashes) for name, f in (("low", F.min), ("high", F.max))]
     )
-
-
-def checked_rows(df: DataFrame, summary: DataFrame, contract: TableContract, conflicts: bool = True) -> DataFrame:
-    """Distinct rows with ``violations``, from the rows and their key summary.
-
-    Keys with one variant come straight from the summary; only keys carried
-    by several different rows are looked up again with a semi-join.  With
-    ``conflicts=False`` (no key has two variants) the rows are not read again.
-    """
-    key = contract.key
-    single = summary.where(F.col("_variants") <= 1).select(*[spark_column(c) for c in df.columns])
-    conflicting = summary.where(F.col("_variants") > 1).select(F.col(key).alias("_k"))
-    multi = df.join(conflicting, df[key].eqNullSafe(conflicting["_k"]), "left_semi").distinct()
-
-    def marked(rows: DataFrame, duplicate: bool) -> DataFrame:
-        marks = [F.when(broken, F.lit(kind)) for kind, broken in row_rules(contract)]
-        marks.append(F.lit(f"duplicate_{key}") if duplicate else F.lit(None).cast("string"))
-        reasons = F.filter(F.array(*marks), lambda x: x.isNotNull())
-        return rows.select(*[spark_column(c) for c in df.columns], reasons.alias("violations"))
-
-    if not conflicts:
-        return marked(single, False)
-    return marked(single, False).unionByName(marked(multi, True))
+    return ranges.where("_low0 <> _high0 OR _low1 <> _high1").select("_k")
 
 
 def check_rows(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Distinct rows, each with ``violations``: every rule it breaks, empty when it passes.
+    """Distinct rows, each with ``violations``: every rule it breaks, empty when it passes."""
+    conflicting = conflicting_keys(df, contract).withColumn("_conflict", F.lit(f"duplicate_{contract.key}"))
+    rows = df.distinct().join(conflicting, spark_column(contract.key).eqNullSafe(F.col("_k")), "left")
+    marks = [F.when(broken, F.lit(kind)) for kind, broken in row_rules(contract)] + [F.col("_conflict")]
+    return rows.select(*[spark_column(c) for c in df.columns], F.filter(F.array(*marks), lambda x: x.isNotNull()).alias("violations"))
 
-    A plain plan; a load writes the key summary first so it is computed once
-    (see ``tablecensus.plans.loading``).
-    """
-    return checked_rows(df, key_summary(df, contract), contract)
 
+def typed_columns(contract: TableContract, only_if: Column | None = None) -> list[Column]:
+    """The contract's columns in their loaded types, decimals rounded half away
+    from zero; with ``only_if``, null in rows where that does not hold.
 
-def typed(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Rows cast to the contract's loaded types; decimals rounded half away from zero."""
+    A declared ``varchar(n)`` and the key are kept as field metadata, which
+    Spark's file formats store with the table.
+    """
     out = []
     for c in contract.columns:
         col = spark_column(c.name)
@@ -184,8 +166,16 @@ def typed(df: DataFrame, contract: TableContract) -> DataFrame:
             col = rounded(col, s).cast(f"decimal({p},{s})")
         else:
             col = col.cast(c.spark_type)
-        out.append(col.alias(c.name))
-    return df.select(*out)
+        declared = {"__CHAR_VARCHAR_TYPE_STRING": c.sql_type.lower()} if c.max_length is not None else {}
+        if c.name == contract.key:
+            declared["declared_key"] = True
+        out.append((col if only_if is None else F.when(only_if, col)).alias(c.name, metadata=declared))
+    return out
+
+
+def typed(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Rows cast to the contract's loaded types."""
+    return df.select(*typed_columns(contract))
 
 
 def fill_defaults(df: DataFrame, contract: TableContract, load_time: Column) -> DataFrame:

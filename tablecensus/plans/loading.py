@@ -1,13 +1,10 @@
 """Typed loads that check a table contract first.
 
-The check runs to completion and is written before anything is loaded, so a
-failing check loads nothing.  It is written in two steps: a summary per key
-(how many different rows carry it), then every distinct row with the rules
-it breaks; both are recovery points in the shared folder.  Passing rows are cast to the declared types and
-written as a new version of the table; failing rows go to a quarantine with
-every rule they break.  Spark commits each write as a job, so a load that is
-interrupted leaves no partial version for readers (they take the latest
-complete version); nothing earlier is deleted.
+Rows are checked and written in one job, as a new version of the table: passing
+rows in the declared types, failing rows beside them with every rule they
+break.  Spark commits the job as a whole, so a check that fails or a load that
+is interrupted shows neither part to readers, who take the latest complete
+version; nothing earlier is deleted.
 """
 
 from __future__ import annotations
@@ -17,30 +14,30 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecensus.operators.contract import TableContract, checked_rows, key_summary, typed
+from tablecensus.functions.identifiers import spark_column
+from tablecensus.operators.contract import TableContract, check_rows, typed, typed_columns
 from tablecensus.sources.files import StagingArea
 
 
 def validated_load(spark: SparkSession, rows: DataFrame, contract: TableContract, out_dir: str) -> DataFrame:
-    """Check ``rows`` against ``contract``, load the passing ones as a typed
-    table under ``out_dir/<table>`` and the failing ones under
-    ``out_dir/quarantine``; return the loaded table."""
-    area = StagingArea(spark, posixpath.join(out_dir, contract.name))
-    version = area.new_version()
-    checks = posixpath.join(out_dir, "checks", posixpath.basename(version))
-    key_summary(rows, contract).write.mode("errorifexists").parquet(posixpath.join(checks, "keys"))
-    summary = spark.read.parquet(posixpath.join(checks, "keys"))
-    conflicts = summary.where(F.col("_variants") > 1).limit(1).count() > 0
-    checked_path = posixpath.join(checks, "rows")
-    checked_rows(rows, summary, contract, conflicts).withColumn("passed", F.size("violations") == 0).write.mode(
-        "errorifexists"
-    ).parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    typed(checked.where("passed"), contract).write.mode("errorifexists").parquet(version)
-    checked.where(~F.col("passed")).drop("passed").write.mode("errorifexists").parquet(
-        posixpath.join(out_dir, "quarantine", contract.name, posixpath.basename(version))
+    """Check ``rows`` against ``contract`` and write them as a new version of
+    ``out_dir/<table>``; return the loaded table.
+
+    The version's ``outcome=loaded`` folder holds the typed rows that pass.  Its
+    ``outcome=quarantined`` folder holds the others, as given in ``rejected``,
+    with their ``violations``.
+    """
+    version = StagingArea(spark, posixpath.join(out_dir, contract.name)).new_version()
+    passed = F.size("violations") == 0
+    checked = check_rows(rows, contract).select(
+        *typed_columns(contract, passed),
+        F.when(~passed, F.struct(*[spark_column(c) for c in rows.columns])).alias("rejected"),
+        "violations",
+        F.when(passed, "loaded").otherwise("quarantined").alias("outcome"),
     )
-    return spark.read.parquet(area.latest())
+    checked.write.partitionBy("outcome").parquet(version)
+    written = spark.read.schema(checked.schema).parquet(version)
+    return written.where("outcome = 'loaded'").select(*[spark_column(c.name) for c in contract.columns])
 
 
 def typed_load(spark: SparkSession, rows: DataFrame, contract: TableContract, out_dir: str) -> DataFrame:

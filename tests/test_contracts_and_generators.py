@@ -68,11 +68,35 @@ def test_validated_load_keeps_exact_repeats_once_and_drops_conflicting_ids(spark
         (2, "Bo", "b@x.test", None),
         (4, " Dé ", "D@X.TEST", T),
     ]
-    quarantine = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "quarantine", "users"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "users", "*", "outcome=quarantined")).select("rejected.*", "violations")
     reasons = {(r.id, r.name): list(r.violations) for r in quarantine.collect()}
     assert reasons == {(3, "Cy"): ["duplicate_id"], (3, "Cyrus"): ["duplicate_id"], (5, None): ["null_name"]}
 
 
+def test_validated_load_of_no_rows_is_an_empty_typed_table(spark, scratch):
+    users = spark.createDataFrame([], "id bigint, name string, email string, created_at timestamp_ntz")
+    loaded = validated_load(spark, users, USERS, scratch)
+    assert loaded.count() == 0 and loaded.columns == ["id", "name", "email", "created_at"]
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_conflict(spark):
+    # Made-up user rows for the test.
+    users = spark.createDataFrame([(1, "x", None, T), (1, None, "x", T), (2, "x", "x", T)], "id bigint, name string, email string, created_at timestamp_ntz")
+    assert {(r.id, r.name): sorted(r.violations) for r in check_rows(users, USERS).collect()} == {
+        (1, "x"): ["duplicate_id", "null_email"], (1, None): ["duplicate_id", "null_name"], (2, "x"): []}
+
+
+def test_loaded_table_keeps_declared_lengths_and_key(spark, scratch):
+    from tablecensus.operators.schema import describe_columns
+    from tablecensus.plans.loading import typed_load
+
+    users = spark.createDataFrame([(1, "Anna", "a@x.test", T)], "id bigint, name string, email string, created_at timestamp_ntz")
+    for load in (typed_load, validated_load):
+        schema = load(spark, users, USERS, os.path.join(scratch, load.__name__)).schema
+        assert describe_columns(schema, "native")[1:3] == [("name", "varchar(100)"), ("email", "varchar(255)")]
+        assert schema["id"].metadata["declared_key"] and "declared_key" not in schema["name"].metadata
+
+
 def test_validated_products_round_half_away_from_zero(spark, scratch):
     products = spark.createDataFrame(
         [(1, "A Product", 2.675, None, T), (2, "B Product", -0.125, " Home", None)],
