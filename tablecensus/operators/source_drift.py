@@ -40,7 +40,8 @@ def drift_against_listing(staged: DataFrame, listing: DataFrame, default_schema:
     """One row per difference between a staged table and the source listing.
 
     change is column_not_staged (in the source only), column_missing_in_source
-    (staged only), type_changed, table_not_staged or table_missing_in_source.
+    (staged only), type_changed, table_not_staged or table_missing_in_source;
+    the last has no column name for a table that was staged without columns.
     """
     schema, table = split_table_name(F.col("table_name"), default_schema)
     keyed = staged.select(
@@ -52,7 +53,7 @@ def drift_against_listing(staged: DataFrame, listing: DataFrame, default_schema:
     latest = keyed.groupBy(*KEY).agg(F.max(F.struct(*RECORD_FIELDS)).alias("r")).select(
         *KEY, F.col("r.run_id").alias("staged_run_id"), F.col("r.columns").alias("columns")
     )
-    staged_cols = latest.select(*KEY, "staged_run_id", F.explode("columns").alias("c")).select(
+    staged_cols = latest.select(*KEY, "staged_run_id", F.explode_outer("columns").alias("c")).select(
         *KEY, "staged_run_id", F.col("c.column_name").alias("column_name"), F.col("c.data_type").alias("staged_type")
     )
     source = (
@@ -74,12 +75,15 @@ def drift_against_listing(staged: DataFrame, listing: DataFrame, default_schema:
         source_tables, on=KEY, how="left"
     )
     repr_style = F.col("staged_type").endswith(")")
-    type_differs = F.when(repr_style, F.col("source_repr").isNotNull() & (F.col("staged_type") != F.col("source_repr"))).otherwise(
+    type_differs = F.when(
+        repr_style & (F.col("source_type") == "ARRAY"), ~F.col("staged_type").startswith("ArrayType(")
+    ).when(repr_style, F.col("source_repr").isNotNull() & (F.col("staged_type") != F.col("source_repr"))).otherwise(
         F.col("staged_type") != F.col("source_type")
     )
     change = (
         F.when(F.col("_run").isNull(), "table_not_staged")
         .when(F.col("_in_source").isNull(), "table_missing_in_source")
+        .when(F.col("column_name").isNull(), None)  # a table staged without columns has no column to compare
         .when(F.col("staged_type").isNull(), "column_not_staged")
         .when(F.col("source_type").isNull(), "column_missing_in_source")
         .when(type_differs, "type_changed")

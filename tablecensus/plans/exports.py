@@ -2,9 +2,8 @@
 
 * Atlas-style entities: one ``hive_table`` entity per record with the table's
   name and a qualified name ``database.table``.
-* A discovery-tool feed: one row per table column, keyed the way table
-  metadata loaders key tables (``database://cluster.schema/table``), with the
-  column's type and sort order and the table's profile beside it.
+* A discovery-tool feed: one row per table column with its type and sort order,
+  and the table's profile beside it.
 """
 
 from __future__ import annotations
@@ -33,47 +32,26 @@ def atlas_entities(catalog: DataFrame, type_name: str = "hive_table") -> DataFra
     )
 
 
-def discovery_feed(catalog: DataFrame, source: str = "postgres", default_schema: str = "public") -> DataFrame:
-    """One row per record and column, with a table key a discovery tool can load.
+def discovery_feed(catalog: DataFrame, schema: str = "public") -> DataFrame:
+    """One row per record and column, in the fields that the column-metadata
+    loaders of a data discovery tool read.
 
-    The database label becomes the cluster; a dotted table name is split into
-    schema and table, an undotted one belongs to ``default_schema``.
+    The database label is the cluster and ``schema`` the source schema that was
+    catalogued.  Sort orders count from 1.  Descriptions are null, since a
+    catalog holds none; the table's profile is carried along.
     """
-    dotted = F.instr("table_name", ".") > 0
-    schema = F.when(dotted, F.substring_index("table_name", ".", 1)).otherwise(F.lit(default_schema))
-    name = F.when(dotted, F.expr("substr(table_name, instr(table_name, '.') + 1)")).otherwise(F.col("table_name"))
     keep = [c for c in ("spec_id",) if c in catalog.columns]
-    tables = catalog.select(
+    columns = catalog.select(*keep, "database_name", "table_name", "row_count", "last_updated", F.posexplode("columns").alias("pos", "c"))
+    return columns.select(
         *keep,
-        F.lit(source).alias("database"),
         F.col("database_name").alias("cluster"),
-        schema.alias("schema"),
-        name.alias("name"),
-        "row_count",
-        "last_updated",
-        "columns",
-    )
-    key = F.concat(F.col("database"), F.lit("://"), F.col("cluster"), F.lit("."), F.col("schema"), F.lit("/"), F.col("name"))
-    return tables.select(
-        *keep,
-        key.alias("table_key"),
-        "database",
-        "cluster",
-        "schema",
-        "name",
-        "row_count",
-        "last_updated",
-        F.posexplode("columns").alias("sort_order", "c"),
-    ).select(
-        *keep,
-        "table_key",
-        "database",
-        "cluster",
-        "schema",
-        "name",
-        F.col("c.column_name").alias("column_name"),
-        F.col("c.data_type").alias("column_type"),
-        F.col("sort_order").cast("int").alias("sort_order"),
+        F.lit(schema).alias("schema"),
+        F.col("table_name").alias("name"),
+        F.lit(None).cast("string").alias("description"),
+        F.col("c.column_name").alias("col_name"),
+        F.col("c.data_type").alias("col_type"),
+        F.lit(None).cast("string").alias("col_description"),
+        (F.col("pos") + 1).cast("int").alias("col_sort_order"),
         "row_count",
         "last_updated",
     )

@@ -8,7 +8,7 @@ from tablecensus.plans.exports import atlas_entities, discovery_feed
 from tablecensus.sources.listing import LISTING_SCHEMA
 
 
-def test_discovery_feed_has_one_keyed_row_per_column(spark):
+def test_discovery_feed_has_one_row_per_column(spark):
     cat = spark.createDataFrame(
         [
             (1, "metadata_source", "users", 7, "2024-01-01T00:00:00", [("id", "LongType()"), ("name", "StringType()")]),
@@ -17,11 +17,13 @@ def test_discovery_feed_has_one_keyed_row_per_column(spark):
         ],
         CATALOG_SCHEMA,
     )
-    rows = sorted((r.spec_id, r.table_key, r.schema, r.name, r.column_name, r.column_type, r.sort_order, r.row_count) for r in discovery_feed(cat).collect())
-    assert rows == [
-        (1, "postgres://metadata_source.public/users", "public", "users", "id", "LongType()", 0, 7),
-        (1, "postgres://metadata_source.public/users", "public", "users", "name", "StringType()", 1, 7),
-        (2, "postgres://metadata_source.tenant_1/orders", "tenant_1", "orders", "id", "LongType()", 0, 3),
+    feed = discovery_feed(cat)
+    assert feed.columns == ["spec_id", "cluster", "schema", "name", "description", "col_name", "col_type", "col_description",
+                            "col_sort_order", "row_count", "last_updated"]
+    assert sorted(map(tuple, feed.collect()), key=lambda r: (r[0], r[8])) == [
+        (1, "metadata_source", "public", "users", None, "id", "LongType()", None, 1, 7, "2024-01-01T00:00:00"),
+        (1, "metadata_source", "public", "users", None, "name", "StringType()", None, 2, 7, "2024-01-01T00:00:00"),
+        (2, "metadata_source", "public", "tenant_1.orders", None, "id", "LongType()", None, 1, 3, "2024-02-01T00:00:00"),
     ]
     ent = atlas_entities(cat).where("spec_id = 2").first()
     assert ent.entity_json == '{"typeName":"hive_table","attributes":{"name":"tenant_1.orders","qualifiedName":"metadata_source.tenant_1.orders"}}'
@@ -35,6 +37,9 @@ def test_drift_against_listing(spark):
              [("id", "IntegerType()"), ("gone", "StringType()"), ("price", "DecimalType(10,2)")]),
             (1, dt.datetime(2024, 1, 1), "metadata_source", "t2.orders", 1, "x", [("id", "bigint"), ("note", "text")]),
             (1, dt.datetime(2024, 1, 1), "metadata_source", "t3.lost", 1, "x", [("id", "bigint")]),
+            (1, dt.datetime(2024, 1, 1), "metadata_source", "t3.bare", 0, "x", []),
+            (1, dt.datetime(2024, 1, 1), "metadata_source", "t5.tags", 1, "x", [("a", "IntegerType()"), ("b", "ArrayType(LongType(), True)")]),
+            (1, dt.datetime(2024, 1, 1), "metadata_source", "t5.none", 0, "x", []),
         ],
         STAGED_SCHEMA,
     )
@@ -45,14 +50,20 @@ def test_drift_against_listing(spark):
         ("metadata_source", "t2", "orders", "id", 1, "integer", "NO", None, 32, 0, None),
         ("metadata_source", "t2", "orders", "note", 2, "text", "YES", None, None, None, None),
         ("metadata_source", "t4", "fresh", "id", 1, "bigint", "NO", None, 64, 0, None),
+        ("metadata_source", "t5", "tags", "a", 1, "ARRAY", "YES", None, None, None, None),
+        ("metadata_source", "t5", "tags", "b", 2, "ARRAY", "YES", None, None, None, None),
+        ("metadata_source", "t5", "none", "id", 1, "bigint", "NO", None, 64, 0, None),
     ]
     listing = spark.createDataFrame(listing_rows, LISTING_SCHEMA)
-    got = sorted((r.table_schema, r.table_name, r.column_name, r.change) for r in drift_against_listing(staged, listing).collect())
+    got = sorted((r.table_schema, r.table_name, r.column_name or "", r.change) for r in drift_against_listing(staged, listing).collect())
     assert got == [
         ("public", "users", "added", "column_not_staged"),
         ("public", "users", "gone", "column_missing_in_source"),
         ("public", "users", "id", "type_changed"),
         ("t2", "orders", "id", "type_changed"),
+        ("t3", "bare", "", "table_missing_in_source"),
         ("t3", "lost", "id", "table_missing_in_source"),
         ("t4", "fresh", "id", "table_not_staged"),
+        ("t5", "none", "id", "column_not_staged"),
+        ("t5", "tags", "a", "type_changed"),
     ]
