@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecensus.functions.identifiers import is_plain_identifier
+from tablecensus.sources.files import shared_folder
 
 TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
 COLUMN_KEY = TABLE_KEY + ["column_name"]
@@ -164,13 +165,11 @@ def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> Da
     ``schema.table`` (bare for the default schema) and the proposed freshness
     column.
 
-    Positions are computed without one global window: tables are counted per
-    schema, the schema counts give each schema's offset, and rows are
-    numbered inside their schema.  The join to the offsets is left to the
-    planner, which broadcasts them when they are small at run time.
+    No step gathers one schema into one task: tables are range-sorted, which
+    splits a schema with many tables, and numbered inside each partition; the
+    sorted rows are checkpointed so the numbers are fixed.  What is broadcast
+    is one row per partition, with the number of tables before it.
     """
-    from pyspark.sql import Window
-
     cols = distinct_rows(
         listing, ["table_catalog", "table_schema", "table_name", "column_name", "ordinal_position", "data_type", "column_default"]
     )
@@ -179,19 +178,16 @@ def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> Da
     priority = F.when((is_ts | is_date) & F.col("column_default").isNotNull(), 3).when(is_ts, 2).when(is_date, 1)
     ranked = F.when(priority.isNotNull(), F.struct(priority.alias("p"), F.col("ordinal_position").alias("pos"), F.col("column_name").alias("name")))
     tables = cols.groupBy(*TABLE_KEY).agg(F.max(ranked)["name"].alias("timestamp_column"))
-    per_schema = tables.groupBy("table_catalog", "table_schema").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_schema.select(
-        "table_catalog",
-        "table_schema",
-        (F.sum("_n").over(Window.orderBy("table_catalog", "table_schema")) - F.col("_n")).alias("_offset"),
-    )
-    within = Window.partitionBy("table_catalog", "table_schema").orderBy("table_name")
-    numbered = tables.join(offsets, on=["table_catalog", "table_schema"]).select(
-        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("spec_id"),
+    shared_folder(listing.sparkSession)
+    ordered = tables.orderBy(*TABLE_KEY).withColumn("_g", F.monotonically_increasing_id()).checkpoint()
+    partition = F.shiftright("_g", 33)
+    sizes = ordered.groupBy(partition.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_before"))
+    return ordered.join(F.broadcast(before), partition == F.col("_p")).select(
+        (F.col("_before") + F.col("_g") - F.shiftleft("_p", 33) + 1).cast("bigint").alias("spec_id"),
         F.col("table_catalog").alias("database_name"),
         F.when(F.col("table_schema") == default_schema, F.col("table_name"))
         .otherwise(F.concat_ws(".", "table_schema", "table_name"))
         .alias("table_name"),
         "timestamp_column",
     )
-    return numbered

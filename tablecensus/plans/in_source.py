@@ -1,7 +1,7 @@
 """A catalog whose counts and maxima are computed by the source database.
 
 The column listing of every spec table comes from one ``information_schema``
-query; then each table gets exactly one statement, ``SELECT COUNT(*),
+query; then each spec gets exactly one statement, ``SELECT COUNT(*),
 MAX(<freshness column>)``, so only one row per table travels.  Column types
 are the database's own names.  One schema governs both the listing and the
 counting.  Freshness follows the catalog's rules: a missing, wrongly cased

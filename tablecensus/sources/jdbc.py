@@ -10,6 +10,7 @@ output.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -22,6 +23,10 @@ from tablecensus.operators.profiling import freshness_field
 from tablecensus.sources.tables import MissingTableError
 
 
+# How the database says that a table is absent; a refused login or a wrong database reads differently.
+_NO_TABLE = re.compile(r'relation ".*" does not exist')
+
+
 def jdbc_url(host: str, port: int, database: str, subprotocol: str = "postgresql") -> str:
     return f"jdbc:{subprotocol}://{host}:{port}/{database}"
 
@@ -50,12 +55,11 @@ class JdbcSource:
 
     url: str
     options: dict = field(default_factory=dict, repr=False)
-    schema: str | None = None
+    schema: str = "public"
     fetch_size: int = 10000
 
     def qualified(self, table_name: str) -> str:
-        name = quote_identifier(table_name)
-        return name if self.schema is None else f"{quote_identifier(self.schema)}.{name}"
+        return f"{quote_identifier(self.schema)}.{quote_identifier(table_name)}"
 
     def _reader(self, spark: SparkSession):
         return spark.read.format("jdbc").option("url", self.url).option("fetchsize", str(self.fetch_size)).options(**self.options)
@@ -67,6 +71,8 @@ class JdbcSource:
         try:
             return reader.load()
         except Exception as exc:
+            if not _NO_TABLE.search(str(exc)):
+                raise
             raise MissingTableError(table_name, str(exc).splitlines()[0]) from exc
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
@@ -99,7 +105,7 @@ class JdbcSource:
 
     def listing_sql(self, table_names: Iterable[str] | None = None) -> str:
         """The database's own column listing for this schema, in declared order."""
-        schema = (self.schema or "public").replace("'", "''")
+        schema = self.schema.replace("'", "''")
         where = f"table_schema = '{schema}'"
         names = list(table_names or [])
         if names:

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecensus.functions.identifiers import sql_identifier
+
 TableResolver = Callable[[str], DataFrame]
 
 
@@ -41,6 +43,8 @@ class FolderTables:
         try:
             return self.spark.read.format(self.fmt).options(**self.options).load(self.path(table_name))
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise MissingTableError(table_name, str(exc).splitlines()[0]) from exc
 
 
@@ -59,10 +63,12 @@ class CatalogTables:
         self.namespace = namespace
 
     def __call__(self, table_name: str) -> DataFrame:
-        name = f"`{table_name}`" if self.namespace is None else f"`{self.namespace}`.`{table_name}`"
+        name = ".".join(sql_identifier(part) for part in (self.namespace, table_name) if part is not None)
         try:
             return self.spark.table(name)
         except AnalysisException as exc:
+            if exc.getCondition() not in ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"):
+                raise
             raise MissingTableError(table_name, str(exc).splitlines()[0]) from exc
 
 
