@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecensus.jobs.common import DEFAULT_AS_OF, tables
 from tablecensus.operators import history as ops
+from tablecensus.operators.source_drift import drift_against_listing
+from tablecensus.operators.sync_plan import sync_plan
+from tablecensus.sources.listing import read_listing
 
 _LATEST_CTE = """
 latest AS (
@@ -176,9 +179,6 @@ def schema_drift_vs_source(
     listing_table: str = "source_columns",
 ) -> DataFrame:
     """Differences between each table's latest staged columns and the source's current listing."""
-    from tablecensus.operators.source_drift import drift_against_listing
-    from tablecensus.sources.listing import read_listing
-
     folder = tables(spark, tables_dir)
     return drift_against_listing(folder(history_table), read_listing(folder(listing_table)))
 
@@ -211,3 +211,31 @@ TYPE_CHANGE_SUMMARY_SQL = (
 SELECT old_type, new_type, count(*) AS changes, count(DISTINCT (database_name, table_name)) AS tables
 FROM drift WHERE change = 'retyped' GROUP BY old_type, new_type"""
 )
+
+
+def catalog_sync_plan(
+    spark: SparkSession, tables_dir: str, history_table: str = "staged_catalog", listing_table: str = "source_columns"
+) -> DataFrame:
+    """Which tables to register, refresh or retire in the catalog tool, from the
+    source's listing and the staged records."""
+    folder = tables(spark, tables_dir)
+    return sync_plan(folder(history_table), read_listing(folder(listing_table)))
+
+
+_BELONGS = """lower(s.database_name) = lower(l.table_catalog) AND (s.table_name = l.table_schema || '.' || l.table_name
+    OR (l.table_schema = 'public' AND s.table_name = l.table_name))"""
+
+CATALOG_SYNC_PLAN_SQL = f"""
+WITH l AS (SELECT table_catalog, table_schema, table_name, list_sort(list(DISTINCT column_name)) AS listed
+           FROM source_columns GROUP BY ALL),
+r AS (SELECT l.*, s.database_name, list_sort(list_distinct(list_transform(s.columns, lambda c: c.column_name))) AS staged,
+        row_number() OVER (PARTITION BY l.table_catalog, l.table_schema, l.table_name
+                           ORDER BY s.run_id DESC NULLS LAST, s.staged_at DESC NULLS LAST) AS rn
+      FROM l LEFT JOIN staged_catalog s ON {_BELONGS})
+SELECT table_catalog AS database_name, table_schema, table_name,
+  CASE WHEN database_name IS NULL THEN 'register' WHEN staged IS DISTINCT FROM listed THEN 'refresh' ELSE 'keep' END AS action
+FROM r WHERE rn = 1
+UNION ALL
+SELECT DISTINCT lower(database_name), CASE WHEN contains(table_name, '.') THEN split_part(table_name, '.', 1) ELSE 'public' END,
+  CASE WHEN contains(table_name, '.') THEN substr(table_name, strpos(table_name, '.') + 1) ELSE table_name END, 'retire'
+FROM staged_catalog s WHERE NOT EXISTS (SELECT 1 FROM l WHERE {_BELONGS})"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tablecensus.jobs.catalog import _FOLDER_TABLES, _ISO
 from tablecensus.jobs.common import read_specs, tables
 from tablecensus.operators import column_stats as stats
+from tablecensus.operators.arrivals import rows_per_day, with_silent_days
 from tablecensus.plans.catalog import resolve_all
 from tablecensus.plans.union import union_all
 
@@ -81,3 +83,34 @@ COLUMN_MIN_MAX_SQL = "\nUNION ALL ".join(
     _min_max_sql("users", ["id"], ["name", "email"], ["created_at"])
     + _min_max_sql("products", ["id", "price"], ["item_name", "category"], ["last_modified"])
 )
+
+
+def daily_arrivals(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> DataFrame:
+    """Rows per day in every table with a freshness column, and the silent days
+    before each; specs whose column the table lacks, or that is no date or
+    timestamp, give no rows."""
+    specs = read_specs(spark, tables_dir, specs_table)
+    pairs = list(dict.fromkeys((s.table_name, s.timestamp_column) for s in specs if s.timestamp_column is not None))
+    frames = resolve_all(tables(spark, tables_dir), [t for t, _ in pairs]) if pairs else {}
+    dated = {t: {f.name for f in df.schema if isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))}
+             for t, df in frames.items()}
+    days = [rows_per_day(frames[t], t, c) for t, c in pairs if c in dated[t]]
+    none = spark.createDataFrame([], "table_name string, timestamp_column string, day date, row_count bigint")
+    return with_silent_days(union_all(days) if days else none)
+
+
+_DATED_COLUMNS = {"users": "created_at", "products": "last_modified", "staged_catalog": "staged_at", "orders": "o_orderdate",
+                  "lineitem": "l_shipdate", "events": "ts"}
+
+DAILY_ARRIVALS_SQL = (
+    "WITH days AS ("
+    + "\n  UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS timestamp_column, CAST({c} AS DATE) AS day, count(*) AS row_count "
+        f"FROM {t} WHERE {c} IS NOT NULL GROUP BY ALL"
+        for t, c in _DATED_COLUMNS.items()
+    )
+    + """)
+SELECT *, CAST(coalesce(date_diff('day', lag(day) OVER w, day) - 1, 0) AS INTEGER) AS silent_days
+FROM days WHERE (table_name, timestamp_column) IN (SELECT table_name, timestamp_column FROM table_specs WHERE timestamp_column IS NOT NULL)
+WINDOW w AS (PARTITION BY table_name, timestamp_column ORDER BY day)"""
+)

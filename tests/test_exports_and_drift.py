@@ -3,7 +3,9 @@
 import datetime as dt
 
 from tablecensus.model import CATALOG_SCHEMA, STAGED_SCHEMA
+from tablecensus.operators.arrivals import rows_per_day, with_silent_days
 from tablecensus.operators.source_drift import drift_against_listing
+from tablecensus.operators.sync_plan import sync_plan
 from tablecensus.plans.exports import atlas_entities, discovery_feed
 from tablecensus.sources.listing import LISTING_SCHEMA
 
@@ -67,3 +69,24 @@ def test_drift_against_listing(spark):
         ("t5", "none", "id", "column_not_staged"),
         ("t5", "tags", "a", "type_changed"),
     ]
+
+
+def test_sync_plan(spark):
+    def record(run, label, table, *columns):
+        return run, dt.datetime(2024, 1, run), label, table, 1, "x", [(c, "bigint") for c in columns]
+
+    staged = spark.createDataFrame(
+        [record(1, "Shop", "users", "id"), record(2, "shop", "public.users", "name", "id"), record(1, "shop", "t1.old", "id"),
+         record(3, "shop", "t1.kept", "a"), record(1, "shop", "gone", "a"), record(2, "shop", "public.gone", "a"), record(1, "other", "users", "id")],
+        STAGED_SCHEMA)
+    listed = [("public", "users", "id"), ("public", "users", "name"), ("t1", "old", "id"), ("t1", "old", "more"), ("t1", "kept", "a"), ("t2", "new", "a")]
+    listing = spark.createDataFrame([("SHOP", s, t, c) for s, t, c in listed], "table_catalog string, table_schema string, table_name string, column_name string")
+    assert sorted(map(tuple, sync_plan(staged, listing).collect())) == [
+        ("SHOP", "public", "users", "keep"), ("SHOP", "t1", "kept", "keep"), ("SHOP", "t1", "old", "refresh"), ("SHOP", "t2", "new", "register"),
+        ("other", "public", "users", "retire"), ("shop", "public", "gone", "retire")]
+
+
+def test_daily_arrivals_count_silent_days(spark):
+    times = [dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 5, 12), None]
+    days = with_silent_days(rows_per_day(spark.createDataFrame([(t,) for t in times], "`at.time` timestamp_ntz"), "t", "at.time"))
+    assert sorted((r.day.day, r.row_count, r.silent_days) for r in days.collect()) == [(1, 2, 0), (2, 1, 0), (5, 1, 2)]

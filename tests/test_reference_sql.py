@@ -58,6 +58,8 @@ CASES = [
     (demo.setup_and_extract_all, demo.SETUP_AND_EXTRACT_ALL_SQL),
     (profiling.column_null_counts, profiling.COLUMN_NULL_COUNTS_SQL),
     (profiling.column_min_max, profiling.COLUMN_MIN_MAX_SQL),
+    (profiling.daily_arrivals, profiling.DAILY_ARRIVALS_SQL),
+    (history.catalog_sync_plan, history.CATALOG_SYNC_PLAN_SQL),
 ]
 
 SCALES = os.environ.get("TABLECENSUS_TEST_SCALES", "sf0.001").split(",")
