@@ -3,7 +3,7 @@ import pytest
 
 from tablecensus.llm.html_text import extract_pages, read_page
 from tablecensus.llm.mixing import mix_to_targets
-from tablecensus.llm.vector_search import top_inner_products
+from tablecensus.llm.vector_search import MTree, top_inner_products
 from tests.llm.rows import documents
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="x1"><div id=menu>Menu here</div>
@@ -69,3 +69,15 @@ def test_search_with_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in top_inner_products(table, table).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
     assert top_inner_products(table.limit(0), table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("largest", [3, 2**28])
+def test_small_pages_give_the_brute_force_result(largest):
+    """Many ties and equal vectors at one end, products too large for exact floats at the other."""
+    draw = np.random.default_rng(5)
+    vectors, ids = draw.integers(-largest, largest + 1, (400, 3)), draw.permutation(400)
+    tree = MTree(vectors, ids, page=8)
+    for row in range(0, 400, 20):
+        scores = (vectors @ vectors[row]).tolist()
+        ranked = sorted(((s, -int(i)) for s, i in zip(scores, ids, strict=True) if i != ids[row]), reverse=True)
+        assert tree.search(vectors[row], 5, int(ids[row])) == ranked[:5]
