@@ -31,13 +31,17 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _CLOSES_ITSELF = {"p": {"article", "section", "div", "td", "li", "blockquote", "body"}, "li": {"ul", "ol"}, "dt": {"dl"},
                   "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
-#: Elements, roles and class or id words that mark what is not the article.
+#: Elements and roles that are not the article, and class or id words that hint at it.
 _ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu"} | _RAW
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog"}
 _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies",
                 "consent", "notice", "popup", "modal", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb",
                 "breadcrumbs", "footer", "comment", "comments", "disqus", "share", "sharing", "social", "related",
                 "newsletter", "subscribe", "login", "pagination"}
+_COMMENT_WORDS = {"comment", "comments", "disqus"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Names that tell what a layout has or lacks, or what state it is in, not what an element is.
+_LAYOUT_NAME = re.compile(r"\S*(?<![a-z])(?:has|no|with|without)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S)")
 
 
 @dataclass
@@ -45,6 +49,21 @@ class _Element:
     tag: str
     path: str
     aside: bool
+    #: Numbers of the elements from here up whose names hint at an aside.
+    hints: tuple[int, ...] = ()
+    #: An article or main element whose own names do not speak against it.
+    article: bool = False
+
+
+@dataclass
+class _Block:
+    text: str
+    running: int
+    around: tuple[str, ...]
+    holders: tuple[str, ...]
+    hints: tuple[int, ...]
+    in_article: bool
+    in_paragraph: bool
 
 
 @dataclass
@@ -66,24 +85,52 @@ class Page:
         return ""
 
 
-def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is not part of an article."""
+def _described(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool, set[str]]:
+    """An element's step in a path, whether it is not part of an article, and the
+    words in its names that hint at that."""
     if tag == "header":
         aside = not inside_article
     else:
         aside = tag in _ASIDE_TAGS
-    step = tag
+    step, hints = tag, set()
     if attributes:
         for name, *values in _ATTRIBUTE.findall(attributes):
-            value = "".join(values).lower()
-            if name.lower() == "role":
+            name, value = name.lower(), "".join(values).lower()
+            if name == "role":
                 aside = aside or value.strip() in _ASIDE_ROLES
                 continue
-            aside = aside or (tag not in ("html", "body", "article", "main")
-                              and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)))
-            if name.lower() == "class":
-                step += "".join(f".{c}" for c in sorted(set(re.sub(r"\d+", "", value).split())))
-    return step, aside
+            # Ids of headings, of inline elements and of sections in an article are link targets made from titles.
+            if name == "class" or not (tag in _HEADINGS or tag in _INLINE or tag == "section" and inside_article):
+                hints |= _ASIDE_WORDS.intersection(re.split(r"[^a-z]+", _LAYOUT_NAME.sub(" ", value)))
+            if name == "class":
+                step += "".join(f".{c}" for c in sorted(set(re.sub(r"[\d/]+", "", value).split())))
+    return step, aside, hints
+
+
+def _without_asides(blocks: list[_Block], comments: list[bool]) -> list[_Block]:
+    """``blocks`` outside elements that are asides by their names.
+
+    ``comments`` tells for each such element whether it is named after comments.
+    An element that holds most of the article is none, whatever its name: most
+    of the text in article and main elements, or, where these hold little, of
+    the paragraphs, or else of all text; comments can outweigh an article and
+    do not count in the last two.
+    """
+    if not comments:
+        return blocks
+    own = [b for b in blocks if not any(comments[h] for h in b.hints)]
+    articles = [b for b in blocks if b.in_article]
+    if 5 * sum(b.running for b in articles) < sum(b.running for b in own):
+        articles = []
+    for basis in (articles, [b for b in own if b.in_paragraph], own, blocks):
+        whole = sum(b.running for b in basis)
+        if whole:
+            break
+    held = [0] * len(comments)
+    for block in basis:
+        for hint in block.hints:
+            held[hint] += block.running
+    return [b for b in blocks if all(2 * held[h] > whole for h in b.hints)]
 
 
 def read_page(html: str | None) -> Page:
@@ -93,7 +140,9 @@ def read_page(html: str | None) -> Page:
     decoded and white space turned into single blanks.  Unclosed and stray tags
     are tolerated; null and empty pages have no blocks.
     """
-    page, html = Page(), html or ""
+    html = html or ""
+    blocks: list[_Block] = []
+    comments: list[bool] = []
     stack: list[_Element] = []
     parts: list[str] = []
     linked, at = 0, 0
@@ -103,12 +152,11 @@ def read_page(html: str | None) -> Page:
         text = " ".join("".join(parts).split())
         if text:
             around = tuple(dict.fromkeys(e.path for e in stack if e.tag not in _INLINE))
-            page.blocks.append((text, around))
-            running = max(0, len(text) - linked)
             holders = [e for e in stack if e.tag not in _INLINE and e.tag not in _CLOSES_ITSELF
                        and not re.fullmatch(r"h[1-6]|pre|blockquote|ul|ol|dl|table|tbody", e.tag)]
-            for share, element in zip((1.0, 0.5), reversed(holders), strict=False):
-                page.scores[element.path] += share * running
+            blocks.append(_Block(
+                text, max(0, len(text) - linked), around, tuple(e.path for e in holders[:-3:-1]), stack[-1].hints if stack else (),
+                any(e.article for e in stack), any(e.tag == "p" for e in stack)))
         parts.clear()
         linked = 0
 
@@ -152,11 +200,22 @@ def read_page(html: str | None) -> Page:
                 if stack[depth].tag in _CLOSES_ITSELF[tag]:
                     break
         parent = stack[-1] if stack else None
-        step, aside = _described(tag, match[3], any(e.tag == "article" for e in stack))
+        step, aside, words = _described(tag, match[3], any(e.tag == "article" for e in stack))
         path = parent.path if parent and tag in _INLINE else f"{parent.path}/{step}" if parent else step
-        stack.append(_Element(tag, path, aside or bool(parent and parent.aside)))
+        hints = parent.hints if parent else ()
+        if words and tag in _INLINE:
+            aside = True
+        elif words and tag not in ("html", "body", "article", "main"):
+            hints += (len(comments),)
+            comments.append(not words.isdisjoint(_COMMENT_WORDS))
+        stack.append(_Element(tag, path, aside or bool(parent and parent.aside), hints, tag in ("article", "main") and not words))
     add(html[at:])
     end_block()
+    page = Page()
+    for block in _without_asides(blocks, comments):
+        page.blocks.append((block.text, block.around))
+        for share, path in zip((1.0, 0.5), block.holders, strict=False):
+            page.scores[path] += share * block.running
     return page
 
 

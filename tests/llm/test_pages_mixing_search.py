@@ -26,6 +26,20 @@ def test_article_without_its_surroundings(spark):
     assert extract_pages(pages(spark, rows).limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("html,expected", [
+    ('<body><div class="layout has-sidebar"><article><p>Long story</article></div><div class="sidebar">Other</div>', "Long story"),
+    ('<body><div class="sidebar-left"><article><p>Long story</article></div>', "Long story"),
+    ('<body><div class="social-page"><p>Long story</p></div><div class="share">Send this to all of your friends</div>', "Long story"),
+    ('<body><article><h2 id="related-work">Related</h2><section id="social-history"><p>Past</p></section><div class="share">Send</div>',
+     "Related Past"),
+    ('<body><div class="post"><p>Story</div><div class="comments"><p>A much longer comment on it</div>', "Story"),
+    ('<body><p>Story <a class="share">Send</a> <span id="related-work">goes on</span></p>', "Story goes on"),
+    ('<body><main><article><p>A long story</article><div class="related"><article>Next</article></div></main>', "A long story"),
+])
+def test_names_only_hint_at_asides(html, expected):
+    assert " ".join(text for text, _ in read_page(html).blocks) == expected
+
+
 @pytest.mark.parametrize("html", ["<", "<a", "<!-- open", "<script>never closed", "</div></p>text", "<p <p>x</p>", "a < b"])
 def test_broken_markup_is_read(html):
     read_page(html)
