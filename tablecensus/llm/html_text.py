@@ -1,8 +1,10 @@
 """Main text of web pages by consensus about where each site keeps it.
 
 Every container of a page is scored by the running text it holds, and votes
-for its path of tags and classes.  The paths that win on a site are then used
-to read all its pages, so one odd page does not decide for itself.
+for its path of tags and classes.  An article often spreads over several
+containers, so each vote also names the element around them that holds it
+whole.  What wins on a site is then used to read all its pages, so one odd page
+does not decide for itself.
 """
 
 from __future__ import annotations
@@ -64,24 +66,42 @@ class _Block:
     hints: tuple[int, ...]
     in_article: bool
     in_paragraph: bool
+    title: bool
 
 
 @dataclass
 class Page:
     """``blocks``: (text, containers around it) in page order; ``scores``: running
-    text by container path."""
+    text by container path; ``held``: all running text inside a path, and
+    ``titles``: the number of main headings there, both with "" for the page."""
 
     blocks: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
     scores: dict[str, float] = field(default_factory=lambda: defaultdict(float))
+    held: dict[str, int] = field(default_factory=lambda: defaultdict(int))
+    titles: dict[str, int] = field(default_factory=lambda: defaultdict(int))
+
+    def whole(self, path: str) -> str:
+        """The path that holds the whole article of which ``path`` holds a part: the
+        nearest article or main element, or else the smallest one with a main
+        heading, if there is any, and nearly all running text."""
+        steps = path.split("/")
+        above = ["/".join(steps[:n]) for n in range(len(steps), 0, -1)]
+        for up, step in zip(above, reversed(steps), strict=True):
+            if step.split(".")[0] in ("article", "main"):
+                return up
+        for up in above:
+            if 20 * self.held[up] >= 19 * self.held[""] and (self.titles[up] or not self.titles[""]):
+                return up
+        return ""
 
-    def text(self, paths: list[str]) -> str:
-        """The text under the first of ``paths`` that has any, else under the
-        page's own best container."""
-        own = sorted(self.scores, key=lambda path: (-self.scores[path], path))[:1]
-        for path in [*paths, *own]:
-            found = [text for text, around in self.blocks if path in around]
-            if found:
-                return " ".join(found)
+    def text(self, paths: list[tuple[str, str]]) -> str:
+        """The text of the article by the first of ``paths``, pairs of a container and
+        what holds its article whole, that is on the page, else by the page's own
+        best container."""
+        own = [(path, self.whole(path)) for path in sorted(self.scores, key=lambda path: (-self.scores[path], path))[:1]]
+        for path, whole in [*paths, *own]:
+            if any(path in around for _, around in self.blocks):
+                return " ".join(text for text, around in self.blocks if not whole or whole in around)
         return ""
 
 
@@ -156,7 +176,8 @@ def read_page(html: str | None) -> Page:
                        and not re.fullmatch(r"h[1-6]|pre|blockquote|ul|ol|dl|table|tbody", e.tag)]
             blocks.append(_Block(
                 text, max(0, len(text) - linked), around, tuple(e.path for e in holders[:-3:-1]), stack[-1].hints if stack else (),
-                any(e.article for e in stack), any(e.tag == "p" for e in stack)))
+                any(e.article for e in stack), any(e.tag == "p" for e in stack),
+                any(e.tag == "h1" for e in stack)))
         parts.clear()
         linked = 0
 
@@ -214,30 +235,39 @@ def read_page(html: str | None) -> Page:
     page = Page()
     for block in _without_asides(blocks, comments):
         page.blocks.append((block.text, block.around))
+        for path in ("", *block.around):
+            page.held[path] += block.running
+            # A heading that is only a link is the site's name.
+            page.titles[path] += block.title and block.running > 0
         for share, path in zip((1.0, 0.5), block.holders, strict=False):
             page.scores[path] += share * block.running
     return page
 
 
 def site_paths(pages: DataFrame, *, html_col: str = "html", least_share: float = 0.1) -> DataFrame:
-    """``(host, paths)``: the container paths that hold at least ``least_share`` of a
-    site's votes, best first.  Every page has one vote, shared by its containers."""
+    """``(host, paths)``: the containers that hold at least ``least_share`` of a
+    site's votes, best first, each as ``(path, whole)`` with the path that most
+    votes for it name as the whole article.  Every page has one vote, shared by
+    its containers."""
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cast: dict[tuple[str, str], float] = defaultdict(float)
+            cast: dict[tuple[str, str, str], float] = defaultdict(float)
             for host, html in zip(batch["host"], batch[html_col], strict=True):
-                scores = read_page(html).scores
-                total = sum(scores.values())
-                for path, score in scores.items():
-                    cast[host, path] += score / total if total else 0.0
-            yield pd.DataFrame([(*k, v) for k, v in cast.items()], columns=["host", "path", "votes"])
-
-    cast = pages.select("host", html_col).mapInPandas(votes, "host string, path string, votes double")
-    shares = cast.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes")).withColumn(
+                page = read_page(html)
+                total = sum(page.scores.values())
+                for path, score in page.scores.items():
+                    cast[host, path, page.whole(path)] += score / total if total else 0.0
+            yield pd.DataFrame([(*k, v) for k, v in cast.items()], columns=["host", "path", "whole", "votes"])
+
+    cast = pages.select("host", html_col).mapInPandas(votes, "host string, path string, whole string, votes double")
+    named = cast.groupBy("host", "path", "whole").agg(F.round(F.sum("votes"), 6).alias("votes"))
+    shares = named.groupBy("host", "path").agg(
+        F.sum("votes").alias("votes"), F.max_by("whole", F.struct("votes", "whole")).alias("whole")).withColumn(
         "share", F.col("votes") / F.sum("votes").over(Window.partitionBy("host")))
-    best = F.sort_array(F.collect_list(F.struct(-F.col("share"), "path")))
-    return shares.filter(F.col("share") >= least_share).groupBy("host").agg(F.transform(best, lambda x: x["path"]).alias("paths"))
+    best = F.sort_array(F.collect_list(F.struct(-F.col("share"), "path", "whole")))
+    return shares.filter(F.col("share") >= least_share).groupBy("host").agg(
+        F.transform(best, lambda x: F.struct(x["path"].alias("path"), x["whole"].alias("whole"))).alias("paths"))
 
 
 def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -255,7 +285,8 @@ def extract_pages(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [read_page(h).text(list(p) if p is not None else []) for h, p in zip(batch[html_col], batch["paths"], strict=True)]
+            texts = [read_page(h).text([(x["path"], x["whole"]) for x in p] if p is not None else [])
+                     for h, p in zip(batch[html_col], batch["paths"], strict=True)]
             yield pd.DataFrame({id_col: batch[id_col], url_col: batch[url_col], "text": texts})
 
     return located.join(known, "host", "left").select(id_col, url_col, html_col, "paths").mapInPandas(

@@ -26,6 +26,14 @@ def test_article_without_its_surroundings(spark):
     assert extract_pages(pages(spark, rows).limit(0)).collect() == []
 
 
+def test_article_in_several_containers_is_read_whole(spark):
+    lead, body = "A lead of some words.", "The body has many more words than the lead. " * 5
+    parts = f'<h1>Head</h1><div class="lead"><p>{lead}</p></div><div class="body"><p>{body}</p></div>'
+    rows = [(i, f"http://{host}.test/{i}", f"<html><body><nav>Menu</nav>{start}{parts}{end}<footer>End</footer></body></html>", 1, 1)
+            for i, (host, start, end) in enumerate([("a", "<article>", "</article>"), ("b", '<div class="post">', "</div>"), ("c", "", "")] * 2)]
+    assert {r.text for r in extract_pages(pages(spark, rows)).collect()} == {f"Head {lead} {body.strip()}"}
+
+
 @pytest.mark.parametrize("html,expected", [
     ('<body><div class="layout has-sidebar"><article><p>Long story</article></div><div class="sidebar">Other</div>', "Long story"),
     ('<body><div class="sidebar-left"><article><p>Long story</article></div>', "Long story"),
