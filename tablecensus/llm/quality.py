@@ -30,6 +30,9 @@ class Rule:
 
 _NO_GAP = r"[^\\x20\\x09-\\x0D]"
 _LINES = f"filter(split(body, '\\n'), x -> x RLIKE '{_NO_GAP}')"
+#: Characters of scripts that do not separate words by blanks, with their punctuation.
+_UNSPACED = "".join(rf"\\p{{Is{x}}}" for x in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + (
+    r"\\x{3001}-\\x{30FF}\\x{FF01}-\\x{FFEF}")
 _SAME = " AND ".join(f"windows[{{i}}].`{k}` = x.`{k}`" for k in range(3))
 
 #: Measures of a text as SQL over ``body`` (the text, never null), ``words`` (its
@@ -37,6 +40,9 @@ _SAME = " AND ".join(f"windows[{{i}}].`{k}` = x.`{k}`" for k in range(3))
 MEASURES: dict[str, str] = {
     "n_words": "CAST(size(words) AS BIGINT)",
     "word_chars": r"CAST(length(regexp_replace(body, '[\\x20\\x09-\\x0D]+', '')) AS BIGINT)",
+    # Costly, and of interest only where the runs between blanks are long.
+    "n_unspaced": f"""CASE WHEN word_chars > 20 * size(words) THEN
+        CAST(length(regexp_replace(body, '[^{_UNSPACED}]+', '')) AS BIGINT) ELSE 0L END""",
     "n_symbols": "CAST(length(regexp_replace(body, '[^#*$%&|<>]+', '')) AS BIGINT)",
     "n_upper": "CAST(length(regexp_replace(body, '[^A-Z]+', '')) AS BIGINT)",
     "lines": _LINES,
@@ -53,7 +59,7 @@ MEASURES: dict[str, str] = {
 }
 
 #: Measures that read another measure.
-BUILT_ON = {"n_lines": "lines", "n_dup_lines": "lines", "n_repeat_words": "windows"}
+BUILT_ON = {"n_unspaced": "word_chars", "n_lines": "lines", "n_dup_lines": "lines", "n_repeat_words": "windows"}
 
 #: Few words, or more than half of the words in repeated three-word windows.
 BASE_RULES = (
@@ -64,7 +70,9 @@ BASE_RULES = (
 #: Limits that ordinary prose in any language keeps by a wide margin.
 PROSE_RULES = (
     Rule("symbols", "5 * n_symbols > n_words", ("n_symbols", "n_words")),
-    Rule("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words", ("word_chars", "n_words")),
+    # Long words count only where blanks separate words.
+    Rule("word_length", "word_chars < 2 * n_words OR (word_chars - n_unspaced > 20 * n_words AND 2 * n_unspaced <= word_chars)",
+         ("word_chars", "n_words", "n_unspaced")),
     Rule("repeated_lines", "n_dup_lines > 5 AND 10 * n_dup_lines > 5 * n_lines", ("n_dup_lines", "n_lines")),
     Rule("shouting", "10 * n_upper > 6 * word_chars", ("n_upper", "word_chars")),
 )

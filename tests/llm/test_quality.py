@@ -31,6 +31,15 @@ def test_verdict_does_not_depend_on_the_rule_order(spark):
     assert kept == [{0}, {0}]
 
 
+def test_scripts_without_blanks_are_kept(spark):
+    """The texts are made up: numbered runs of characters, not real sentences."""
+    runs = {"zh": "今天的天气很好，我们一起去公园散步，然后回家吃饭。", "ja": "きょうはとてもいいてんきですから、こうえんへいきましょう。",
+            "th": "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะกัน", "latin": "abcdefghijklmnopqrstuvwxyzabcdef"}
+    texts = [" ".join(f"{run}{i}{run}" for i in range(60)) for run in runs.values()]
+    failed = {r.doc_id: r.failed_rule for r in quality_cascade(documents(spark, texts)).collect()}
+    assert failed == {0: None, 1: None, 2: None, 3: "word_length"}
+
+
 def test_rules_that_reject_most_for_their_cost_come_first(spark):
     from tablecensus.llm.quality import rule_order
 
