@@ -2,8 +2,8 @@
 two character models.
 
 One Markov model is trained on random strings, one on ordinary identifiers.
-A token is taken for a secret when the first explains its characters so much
-better than the second that the log-likelihood ratio passes a threshold.
+A stretch of a token is taken for a secret when the first explains its characters
+so much better than the second that the log-likelihood ratio passes a threshold.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: Kinds of spans, in the order that breaks ties between spans with one start.
 KINDS = ("assign", "access", "hex", "random")
 
-#: What a token of unknown format may look like: one run of key characters.
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What a token of unknown format may look like: one run of key characters, padded at its end only.
+_SHORTEST = 16
+#: What each character of a part must bring beyond its ratio's zero, since the best of many parts is high by chance.
+_MARGIN = 1.0
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{_SHORTEST},}}={{0,2}}")
 
 _CHARACTERS = "".join(map(chr, range(33, 127)))
 _CODE = np.full(128, len(_CHARACTERS), np.int64)
@@ -38,6 +41,10 @@ def _codes(token: str) -> np.ndarray:
     return _CODE[np.minimum(raw, 127)]
 
 
+def _is_mixed(token: str) -> bool:
+    return any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
+
+
 @dataclass(frozen=True)
 class CharacterModels:
     """``ratio[a, b]``: log-likelihood ratio of character b following a; the last
@@ -46,15 +53,44 @@ class CharacterModels:
     ratio: np.ndarray
     threshold: float = 12.0
 
-    def score(self, token: str) -> float:
-        """Log-likelihood ratio of a token being random; positive favours random."""
+    def random_stretches(self, token: str) -> list[tuple[int, int]]:
+        """``(start, end)`` of the parts of a token that are likely random, in order.
+
+        The best stretch has the highest log-likelihood ratio of being random and
+        is widened to the separators around it, since a key may begin or end
+        like a word.  It counts if it is long enough to tell and not of letters or
+        digits alone; what lies before and after it is searched in the same way.
+        A token without such a part can still be random as a whole.
+        """
         codes = _codes(token)
-        return float(self.ratio[codes[:-1], codes[1:]].sum())
+        ratios = self.ratio[codes[:-1], codes[1:]]
+        found, parts = [], [(0, len(token))]
+        while parts:
+            low, high = parts.pop()
+            if high - low < _SHORTEST:
+                continue
+            sums = np.concatenate(([0.0], np.cumsum(ratios[low:high - 1] - _MARGIN)))
+            gains = sums - np.minimum.accumulate(sums)
+            last = int(gains.argmax())
+            if gains[last] <= self.threshold:
+                continue
+            start, end = low + int(sums[:last + 1].argmin()), low + last + 1
+            while start > low and token[start].isalnum() and token[start - 1].isalnum():
+                start -= 1
+            while end < high and token[end - 1].isalnum() and token[end].isalnum():
+                end += 1
+            while not token[start].isalnum():
+                start += 1
+            if end - start >= _SHORTEST and _is_mixed(token[start:end]):
+                found.append((start, end))
+            parts += [(low, start), (end, high)]
+        if not found and ratios.sum() > self.threshold and _is_mixed(token):
+            found.append((0, len(token)))
+        return sorted(found)
 
     def is_random(self, token: str) -> bool:
-        """Long enough to tell, not one of letters or digits alone, and likely random."""
-        return (any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-                and self.score(token) > self.threshold)
+        """Whether any part of a token is likely random."""
+        return bool(self.random_stretches(token))
 
 
 def train_models(samples: DataFrame, *, token_col: str = "token", random_col: str = "is_random",
@@ -111,12 +147,12 @@ def secret_spans(text: str | None, models: CharacterModels) -> list[tuple[int, i
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    known = sorted((a, b) for a, b, _ in found)
-    for m in _TOKEN.finditer(text):
-        token = m[0]
-        if (not token.isalpha() and not any(a < m.end() and m.start() < b for a, b in known)
-                and models.is_random(token)):
-            found.append((m.start(), m.end(), "random"))
+    at = 0
+    for start, end in [*sorted((a, b) for a, b, _ in found), (len(text), len(text))]:
+        for m in _TOKEN.finditer(text, at, max(at, start)):
+            if not m[0].isalpha():
+                found += [(m.start() + a, m.start() + b, "random") for a, b in models.random_stretches(m[0])]
+        at = max(at, end)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
