@@ -25,3 +25,16 @@ def settled(df: DataFrame) -> DataFrame:
 def words_of(text: Column, gap: str = WORD_GAP) -> Column:
     """The words of a text as an array; null and blank texts give an empty one."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, *, spread_by: str, ways: int = 32) -> DataFrame:
+    """``rows`` with the columns of ``lookup``, which has one row a key; null matches null.
+
+    The rows of a key go to up to ``ways`` tasks, told apart by the column
+    ``spread_by``, so a key that holds a large share of all rows does not burden one.
+    """
+    dealt = rows.withColumn("_way", F.pmod(F.xxhash64(spread_by), F.lit(ways)))
+    copies = lookup.withColumnRenamed(key, "_key").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.lit(ways - 1)).cast("array<bigint>")))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_way") == F.col("_copy"))
+    return dealt.join(copies, same, "left").drop("_way", "_key", "_copy")

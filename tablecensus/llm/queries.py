@@ -6,13 +6,14 @@ one DataFrame that carries the documents' ids.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecensus.jobs.common import run_folder
-from tablecensus.llm.common import read_table
+from tablecensus.llm.common import read_table, settled, spread_join
 from tablecensus.llm.html_text import extract_pages
 from tablecensus.llm.license_scan import scan_licenses
 from tablecensus.llm.mixing import mix_to_targets
@@ -22,11 +23,17 @@ from tablecensus.llm.secret_scan import KINDS, random_samples, scan_secrets, tra
 from tablecensus.llm.simhash import simhash_groups
 from tablecensus.llm.token_files import read_token_files, write_token_files
 from tablecensus.llm.toxicity import grade_severity, train_severity
+from tablecensus.llm.url_filter import UrlRule, judge_urls
+from tablecensus.llm.vector_codes import encode_vectors, train_codebooks
 from tablecensus.llm.vector_search import top_inner_products
 
 #: Wanted share of tokens per language.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 
+#: Which parts of the web may be used.
+URL_RULES = (UrlRule("org/", True), UrlRule("example.org/es/", False), UrlRule("example.org/en/1", False),
+             UrlRule("com/fr/", True), UrlRule("com/de/", False))
+
 
 def byte_level_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -118,3 +125,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth vector, among all others."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return top_inner_products(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be used, by written rules or by what its host links to."""
+    judged = judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", F.when(F.col("allow"), "allow").otherwise("block").alias("verdict"),
+                         "trust", "distrust")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every vector, with what the codes lose per vector and per label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    coded = settled(encode_vectors(vectors, codebooks, keep=("label",)))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return spread_join(coded, by_label, "label", spread_by="vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
