@@ -79,8 +79,8 @@ class CharacterModels:
                 start -= 1
             while end < high and token[end - 1].isalnum() and token[end].isalnum():
                 end += 1
-            while not token[start].isalnum():
-                start += 1
+            # A stretch of separators alone holds no secret.
+            start = next((i for i in range(start, end) if token[i].isalnum()), start)
             if end - start >= _SHORTEST and _is_mixed(token[start:end]):
                 found.append((start, end))
             parts += [(low, start), (end, high)]
@@ -95,7 +95,8 @@ class CharacterModels:
 
 def train_models(samples: DataFrame, *, token_col: str = "token", random_col: str = "is_random",
                  max_tokens: int = 20_000, threshold: float = 12.0) -> CharacterModels:
-    """Models from labelled tokens: at most ``max_tokens`` of each kind are used.
+    """Models from labelled tokens: at most ``max_tokens`` different ones of each kind
+    are used, chosen by a hash, so that they spread over all samples and stay the same.
 
     Rows with a null token or label are ignored.  After a character seen little
     in training, the overall shares of characters decide.
@@ -104,7 +105,8 @@ def train_models(samples: DataFrame, *, token_col: str = "token", random_col: st
     counts = np.zeros((2, size, size))
     kept = samples.select(F.col(token_col).alias("token"), F.col(random_col).cast("boolean").alias("label")).dropna()
     for label in (False, True):
-        for row in kept.filter(F.col("label") == label).limit(max_tokens).toLocalIterator():
+        chosen = kept.filter(F.col("label") == label).distinct().orderBy(F.xxhash64("token"), "token").limit(max_tokens)
+        for row in chosen.collect():
             codes = _codes(row.token)
             np.add.at(counts[int(label)], (codes[:-1], codes[1:]), 1)
     alone = counts.sum(axis=1, keepdims=True) + 0.5
