@@ -24,7 +24,8 @@ class Encoder:
 
     Ids come as little-endian unsigned 32-bit numbers.  Most words recur, so the
     ids of up to ``remembered`` words are kept; the tokenizer encodes all others,
-    many at once.  Strings that look like special tokens count as ordinary text.
+    many at once.  Strings that are special tokens of the vocabulary get its ids for
+    them; the tokenizer encodes texts that hold one as they are.
     """
 
     def __init__(self, path: str, remembered: int = 1_000_000):
@@ -32,7 +33,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         # Each character of an entry of a byte-level vocabulary stands for one byte.
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -41,11 +42,14 @@ class Encoder:
         self._starts: dict[str, bytes] = {}  # text without a blank before it
         self._remembered = remembered
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word with a blank before it: one text is encoded and
-        cut where the bytes of a word end."""
-        coded = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
-        ids = np.array(coded.ids, "<u4")
+    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+        coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(one.ids, "<u4") for one in coded]
+
+    def _encode_words(self, words: list[str], per_text: int = 100) -> Iterator[bytes]:
+        """The ids of each word with a blank before it: ``per_text`` words at a time are
+        encoded as one text, and the ids are cut where the bytes of a word end."""
+        ids = np.concatenate(self._plain([" " + " ".join(words[i:i + per_text]) for i in range(0, len(words), per_text)]))
         ends = np.cumsum([len(word.encode()) + 1 for word in words])
         cuts = (4 * np.searchsorted(np.cumsum(self._bytes_of[ids]), ends) + 4).tolist()
         raw = ids.tobytes()
@@ -55,15 +59,19 @@ class Encoder:
         if text not in self._starts:
             if len(self._starts) >= self._remembered // 10:
                 self._starts = {}
-            coded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-            self._starts[text] = np.array(coded.ids, "<u4").tobytes()
+            self._starts[text] = self._plain([text])[0].tobytes()
         return self._starts[text]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; none for a null or empty text."""
         pending, size = [], 0
         for text in texts:
-            pending.append(_CUT.split(text or ""))
+            if text and any(token in text for token in self._special):
+                yield from self._encode_split(pending)
+                yield self._plain([text])[0].tobytes()
+                pending, size = [], 0
+                continue
+            pending.append((text or "").split(" "))
             size += len(pending[-1])
             if size > 100_000:
                 yield from self._encode_split(pending)
@@ -77,6 +85,13 @@ class Encoder:
         gc.disable()  # nothing here holds cycles, and collections would walk all words again and again
         starts = [words.pop(0) for words in texts]
         missing = set().union(*texts).difference(known)
+        # Blanks before other white space belong to it, so texts with such places are cut more carefully.
+        wrong = {word for word in missing if not word or word[0].isspace()}
+        if wrong:
+            for i, words in enumerate(texts):
+                if not wrong.isdisjoint(words):
+                    starts[i], *texts[i] = _CUT.split(" ".join([starts[i], *words]))
+            missing = set().union(*texts).difference(known)
         stems = {}
         for word in missing:
             stem = word.rstrip(_MARKS)

@@ -20,21 +20,19 @@ def path():
 
 
 def plain_ids(path, texts):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_encoder_matches_the_tokenizer(path):
     draw = random.Random(3)
-    texts = [*ODD_TEXTS, "<|endoftext|> . x", *["".join(draw.choice(" \n\t.,'sab1é% \x1c\u0301²中\x85!") for _ in range(20)) for _ in range(3000)]]
+    texts = [*ODD_TEXTS, "<|endoftext|> . x", "a <|endoftext|> b", "a <|endoftext| > b", "<|endoftext|><|endoftext|>", *["".join(draw.choice(" \n\t.,'sab1é% \x1c\u0301²中\x85!") for _ in range(20)) for _ in range(3000)]]
     for remembered in (10, 100_000):
         got = [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(path, remembered).encode(texts)]
         assert got == plain_ids(path, texts)
 
 
 def test_packing_keeps_every_id_once(spark, path):
-    texts = [*ODD_TEXTS, *[" ".join(f"n{i * j}" for i in range(j * 7)) for j in range(60)]]
+    texts = [*ODD_TEXTS, "a <|endoftext|> b", *[" ".join(f"n{i * j}" for i in range(j * 7)) for j in range(60)]]
     rows = pack_documents(documents(spark, texts).repartition(3), path, capacity=256).collect()
     pieces, sequences = {}, {}
     for r in rows:
