@@ -20,32 +20,45 @@ from tablecensus.llm.simhash import simhash_groups
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
-    return docs.join(quality_cascade(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """Documents that pass every quality rule.
+
+    Each row is judged by its own text, so repeated rows and null ids change nothing;
+    null and empty texts have too few words to stay.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("body_text"))
+    return quality_cascade(rows, id_col="row", text_col="body_text").filter("kept").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    first = simhash_groups(docs, words_per_shingle=4, max_bits=4).filter("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates, the one with the smallest id (null first).
+
+    Of repeated rows one stays.  Null and blank texts are duplicates of each other.
+    """
+    known = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = simhash_groups(known.select("_row", "text"), id_col="_row", words_per_shingle=4, max_bits=4)
+    first = groups.filter("_row = component_id").select("_row")
+    return known.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts blanked out."""
+    """All documents, with every secret in their texts blanked out; null and empty texts stay as they are."""
     clean = redact_secrets(docs, train_models(random_samples(docs)))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document at least once, and those of scarce languages repeated until
-    each language has its share of the tokens."""
+    each language has its share of the tokens.  Rows with one id, null included, are
+    repeated alike."""
     rates = mix_to_targets(docs, docs.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_TARGETS, least_rate=1.0)
-    copies = rates.select("doc_id", F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = rates.select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+            .withColumn("_copy", F.explode(F.expr("sequence(1L, coalesce(_copies, 1L))"))).select(docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of 2048 tokens, as the pieces of documents in them."""
+    """Training sequences of 2048 tokens, as the pieces of documents in them; a null or
+    empty text is an end mark alone."""
     return pack_documents(docs, byte_level_tokenizer())
 
 
