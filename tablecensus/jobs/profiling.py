@@ -8,6 +8,8 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from tablecensus.jobs.catalog import _FOLDER_TABLES, _ISO
 from tablecensus.jobs.common import read_specs, tables
 from tablecensus.operators import column_stats as stats
+from tablecensus.operators import dominant_values as dominant
+from tablecensus.operators import join_keys
 from tablecensus.operators.arrivals import rows_per_day, with_silent_days
 from tablecensus.plans.catalog import resolve_all
 from tablecensus.plans.union import union_all
@@ -15,6 +17,21 @@ from tablecensus.plans.union import union_all
 SOURCE_TABLES = ("users", "products", "source_columns", "staged_catalog")
 
 
+def named_tables(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> dict[str, DataFrame]:
+    """Every table that the spec list names, once."""
+    return resolve_all(tables(spark, tables_dir), [s.table_name for s in read_specs(spark, tables_dir, specs_table)])
+
+
+def join_key_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the named tables refer to a key column of any of them."""
+    return join_keys.join_key_candidates(spark, named_tables(spark, tables_dir))
+
+
+def dominant_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that fill at least a twentieth of a column of the named tables."""
+    return dominant.dominant_values(spark, named_tables(spark, tables_dir))
+
+
 def column_null_counts(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> DataFrame:
     """Nulls in every top-level column of every table the spec list names."""
     names = list(dict.fromkeys(s.table_name for s in read_specs(spark, tables_dir, specs_table)))
