@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecensus.jobs.common import DEFAULT_AS_OF, tables
+from tablecensus.operators import as_of, staleness
 from tablecensus.operators import history as ops
 from tablecensus.operators.source_drift import drift_against_listing
 from tablecensus.operators.sync_plan import sync_plan
@@ -239,3 +241,67 @@ UNION ALL
 SELECT DISTINCT lower(database_name), CASE WHEN contains(table_name, '.') THEN split_part(table_name, '.', 1) ELSE 'public' END,
   CASE WHEN contains(table_name, '.') THEN substr(table_name, strpos(table_name, '.') + 1) ELSE table_name END, 'retire'
 FROM staged_catalog s WHERE NOT EXISTS (SELECT 1 FROM l WHERE {_BELONGS})"""
+
+
+#: Midnight on the first day of each month of the staged history.
+MONTHS = tuple(f"2024-{month:02}-01" for month in range(2, 13)) + ("2025-01-01",)
+
+
+def catalog_as_of(spark: SparkSession, tables_dir: str, times=MONTHS, history_table: str = "staged_catalog") -> DataFrame:
+    """The catalog as it stood at each of ``times``, by default at the start of every month."""
+    return as_of.catalog_as_of(_staged(spark, tables_dir, history_table), times)
+
+
+def tables_stale_together(spark: SparkSession, tables_dir: str, threshold_days: float = 30,
+                          history_table: str = "staged_catalog") -> DataFrame:
+    """When at least two tables of a schema were stale at once, and how many."""
+    staged = _staged(spark, tables_dir, history_table)
+    periods = staleness.stale_periods(staleness.freshness_reach(staged, threshold_days))
+    return staleness.stale_together(periods, staged.agg(F.max("staged_at")))
+
+
+CATALOG_AS_OF_SQL = (
+    "WITH asked AS (SELECT unnest([" + ", ".join(f"TIMESTAMP '{t}'" for t in MONTHS) + """]) AS as_of),
+seen AS (
+  SELECT a.as_of, s.*, rank() OVER (PARTITION BY a.as_of, s.database_name, s.table_name ORDER BY s.run_id DESC, s.staged_at DESC) AS place
+  FROM asked a JOIN (SELECT DISTINCT * FROM staged_catalog) s ON s.staged_at <= a.as_of)
+SELECT as_of, database_name, table_name, run_id, staged_at, row_count, last_updated, columns FROM seen WHERE place = 1"""
+)
+
+STALE_PERIODS_CTE = r"""
+named AS (
+  SELECT translate(database_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS database_name,
+         CASE WHEN contains(table_name, '.') THEN split_part(table_name, '.', 1) ELSE 'public' END AS table_schema,
+         CASE WHEN contains(table_name, '.') THEN substr(table_name, strpos(table_name, '.') + 1) ELSE table_name END AS table_name,
+         staged_at, try_cast(last_updated AS TIMESTAMP) + INTERVAL 30 DAY AS until
+  FROM staged_catalog),
+moments AS (
+  SELECT database_name, table_schema, table_name, staged_at, max(CASE WHEN until > staged_at THEN until END) AS reach
+  FROM named WHERE until IS NOT NULL GROUP BY ALL),
+covered AS (
+  SELECT *, greatest(max(reach) OVER (PARTITION BY database_name, table_schema, table_name ORDER BY staged_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     min(staged_at) OVER (PARTITION BY database_name, table_schema, table_name)) AS stale_since
+  FROM moments),
+periods AS (
+  SELECT database_name, table_schema, table_name, stale_since, staged_at AS fresh_again
+  FROM covered WHERE reach IS NOT NULL AND staged_at > stale_since
+  UNION ALL
+  SELECT database_name, table_schema, table_name, greatest(max(reach), min(staged_at)) AS stale_since, NULL
+  FROM moments GROUP BY ALL HAVING greatest(max(reach), min(staged_at)) <= (SELECT max(staged_at) FROM staged_catalog))
+"""
+
+TABLES_STALE_TOGETHER_SQL = (
+    "WITH"
+    + STALE_PERIODS_CTE
+    + """,
+steps AS (
+  SELECT database_name, table_schema, stale_since AS t, 1 AS step FROM periods
+  UNION ALL
+  SELECT database_name, table_schema, coalesce(fresh_again, (SELECT max(staged_at) FROM staged_catalog)), -1 FROM periods),
+changes AS (SELECT database_name, table_schema, t, sum(step) AS step FROM steps GROUP BY ALL HAVING sum(step) <> 0),
+counts AS (
+  SELECT database_name, table_schema, t AS from_time, lead(t) OVER w AS to_time, CAST(sum(step) OVER w AS BIGINT) AS stale_tables
+  FROM changes WINDOW w AS (PARTITION BY database_name, table_schema ORDER BY t))
+SELECT * FROM counts WHERE stale_tables >= 2"""
+)

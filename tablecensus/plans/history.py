@@ -7,10 +7,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablecensus.functions.timefmt import iso_literal, ntz_literal
 from tablecensus.model import RECORD_SCHEMA, STAGED_SCHEMA, as_catalog
 from tablecensus.operators.history import RECORD_FIELDS, TABLE, merge_latest
+from tablecensus.plans.buckets import read_buckets, update_buckets
 from tablecensus.sources.files import StagingArea
 
 
@@ -44,18 +46,20 @@ def append_run(spark: SparkSession, history_path: str, catalog: DataFrame, as_of
     return appended()
 
 
+def current_schema() -> StructType:
+    """The columns of the current catalog: a table's name, then its latest record."""
+    return StructType([STAGED_SCHEMA[c] for c in TABLE + RECORD_FIELDS])
+
+
 def upsert_current_catalog(spark: SparkSession, updates: DataFrame, catalog_root: str) -> DataFrame:
     """Merge staged records into the current catalog kept under ``catalog_root``.
 
     Per table the record from the latest run wins, so an older record never
     replaces a newer one and merging the same records again changes nothing.
-    The merged catalog is written as a new version (readers take the latest);
-    earlier versions are left in place.  Returns the current catalog.
+    Only the buckets that hold a table among ``updates`` are rewritten.
+    Returns the current catalog.
     """
     area = StagingArea(spark, catalog_root)
-    previous = area.latest()
-    current = spark.read.parquet(previous) if previous else None
-    merged = merge_latest(current, updates)
-    path = area.new_version()
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(area.latest()).select(*TABLE, *RECORD_FIELDS)
+    update_buckets(updates.select(*TABLE, *RECORD_FIELDS), TABLE, merge_latest,
+                   root=catalog_root, previous=area.latest(), manifest=area.new_version())
+    return read_buckets(spark, area.latest(), current_schema())

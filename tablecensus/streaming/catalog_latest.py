@@ -3,8 +3,8 @@
 Staged records arrive as appended files.  Each micro-batch is merged into the
 current catalog, which keeps, per table, the greatest record by (run_id,
 staged_at): a record arriving after a newer one for the same table never wins
-and exact repeats change nothing.  The catalog is kept as one version per
-batch.  The stream itself has no state, so the checkpoint makes a stopped
+and exact repeats change nothing.  A batch rewrites only the buckets of the
+catalog that hold its tables, and leaves one manifest.  The stream itself has no state, so the checkpoint makes a stopped
 stream resume where it stopped, and a replayed batch finds its version
 already written.
 """
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from tablecensus.model import STAGED_SCHEMA
 from tablecensus.operators.history import RECORD_FIELDS, TABLE, merge_latest
+from tablecensus.plans.buckets import read_buckets, update_buckets
+from tablecensus.plans.history import current_schema
 from tablecensus.sources.files import BatchVersions
 
 CURRENT_COLUMNS = TABLE + RECORD_FIELDS
@@ -27,9 +29,8 @@ def _upsert(catalog_root: str):
         versions = BatchVersions(spark, catalog_root)
         if versions.applied(batch_id):
             return
-        previous = versions.latest()
-        current = spark.read.parquet(previous) if previous else None
-        merge_latest(current, batch).write.mode("errorifexists").parquet(versions.new_path(batch_id))
+        update_buckets(batch.select(*CURRENT_COLUMNS), TABLE, merge_latest, root=catalog_root,
+                       previous=versions.latest(), manifest=versions.new_path(batch_id))
 
     return apply
 
@@ -56,8 +57,8 @@ def maintain_latest_catalog(
     query.awaitTermination()
     latest = BatchVersions(spark, catalog_root).latest()
     if latest is None:
-        return spark.createDataFrame([], StructType([schema[c] for c in CURRENT_COLUMNS]))
-    return spark.read.parquet(latest).select(*CURRENT_COLUMNS)
+        return spark.createDataFrame([], current_schema())
+    return read_buckets(spark, latest, current_schema())
 
 
 def start_latest_catalog_stream(
@@ -71,7 +72,7 @@ def start_latest_catalog_stream(
 ):
     """Run the upsert continuously, one micro-batch per ``every``; returns the
     StreamingQuery.  Read the current catalog with
-    ``BatchVersions(spark, catalog_root).latest()``."""
+    ``read_buckets(spark, BatchVersions(spark, catalog_root).latest(), current_schema())``."""
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     return (
         records.writeStream

@@ -60,6 +60,8 @@ CASES = [
     (profiling.column_min_max, profiling.COLUMN_MIN_MAX_SQL),
     (profiling.daily_arrivals, profiling.DAILY_ARRIVALS_SQL),
     (history.catalog_sync_plan, history.CATALOG_SYNC_PLAN_SQL),
+    (history.catalog_as_of, history.CATALOG_AS_OF_SQL),
+    (history.tables_stale_together, history.TABLES_STALE_TOGETHER_SQL),
 ]
 
 SCALES = os.environ.get("TABLECENSUS_TEST_SCALES", "sf0.001").split(",")

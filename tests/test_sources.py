@@ -73,6 +73,8 @@ def test_jdbc_url_and_table_exists_and_columns_literal(spark):
 def test_continuous_catalog_stream_runs_and_stops(spark, scratch):
     from tablecensus.model import STAGED_SCHEMA
     from tablecensus.sources.files import BatchVersions
+    from tablecensus.plans.buckets import read_buckets
+    from tablecensus.plans.history import current_schema
     from tablecensus.streaming.catalog_latest import start_latest_catalog_stream
 
     landing = os.path.join(scratch, "landing")
@@ -84,7 +86,7 @@ def test_continuous_catalog_stream_runs_and_stops(spark, scratch):
     finally:
         query.stop()
     latest = BatchVersions(spark, os.path.join(scratch, "cur")).latest()
-    assert spark.read.parquet(latest).first().row_count == 5
+    assert read_buckets(spark, latest, current_schema()).first().row_count == 5
 
 
 def test_latest_version_skips_an_interrupted_write(spark, scratch):
