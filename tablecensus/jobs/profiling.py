@@ -10,6 +10,7 @@ from tablecensus.jobs.common import read_specs, tables
 from tablecensus.operators import column_stats as stats
 from tablecensus.operators import dominant_values as dominant
 from tablecensus.operators import join_keys
+from tablecensus.operators import table_keys as keys
 from tablecensus.operators.arrivals import rows_per_day, with_silent_days
 from tablecensus.plans.catalog import resolve_all
 from tablecensus.plans.union import union_all
@@ -32,6 +33,11 @@ def dominant_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dominant.dominant_values(spark, named_tables(spark, tables_dir))
 
 
+def table_keys(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFrame:
+    """The smallest column combinations that identify a row of each named table."""
+    return keys.table_keys(spark, named_tables(spark, tables_dir), width)
+
+
 def column_null_counts(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> DataFrame:
     """Nulls in every top-level column of every table the spec list names."""
     names = list(dict.fromkeys(s.table_name for s in read_specs(spark, tables_dir, specs_table)))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, DoubleType, FloatType, StringType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, DoubleType, FloatType, MapType, StringType, StructType
 
 from tablecensus.functions.identifiers import sql_identifier
 from tablecensus.functions.timefmt import is_temporal, iso_text_sql
@@ -60,3 +60,14 @@ def column_values(df: DataFrame, columns: list[TableColumn]) -> DataFrame:
     rows = ", ".join(f"named_struct('column_id', {c.column_id}, 'value', {value_text_sql(c.column_name, types[c.column_name])})"
                      for c in columns)
     return df.selectExpr(f"inline(array({rows}))")
+
+
+def row_hash_sql(schema: StructType, seed: int = 0) -> str:
+    """SQL for a 64-bit hash of a whole row: equal rows (null equals null, NaN equals
+    NaN, 0 equals -0) have one hash."""
+    columns = [sql_identifier(field.name) for field in schema.fields]
+    # Hashes skip nulls, so where they are counts too; maps are hashed as sorted entries.
+    nulls = f"concat({', '.join(f'CAST({c} IS NULL AS STRING)' for c in columns)})"
+    values = [f"array_sort(map_entries({c}))" if isinstance(field.dataType, MapType) else c
+              for c, field in zip(columns, schema.fields, strict=True)]
+    return f"xxhash64({seed}, {nulls}, {', '.join(values)})"
