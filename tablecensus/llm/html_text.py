@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tablecensus.jobs.common import run_folder
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+#: The rest of a tag: quoted values may hold the sign that ends it.
+_REST = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is text, not markup.
@@ -42,6 +44,14 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "s
                 "newsletter", "subscribe", "login", "pagination"}
 _COMMENT_WORDS = {"comment", "comments", "disqus"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold text but do not lay out a page.
+_NO_HOLDERS = _INLINE | _HEADINGS | set(_CLOSES_ITSELF) | {"pre", "blockquote", "ul", "ol", "dl", "table", "tbody"}
+#: As in browsers, elements nest no deeper; further ones become siblings.
+_DEEPEST = 512
+#: Quotes in tags that may stay open before quotes no longer count on a page.
+_OPEN_QUOTES = 20
+#: Characters of a tag in which names are looked for.
+_NAMED_WITHIN = 10_000
 #: Names that tell what a layout has or lacks, or what state it is in, not what an element is.
 _LAYOUT_NAME = re.compile(r"\S*(?<![a-z])(?:has|no|with|without)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled)(?!\S)")
 
@@ -158,24 +168,24 @@ def read_page(html: str | None) -> Page:
 
     A block is the text between two block-level tags, with character references
     decoded and white space turned into single blanks.  Unclosed and stray tags
-    are tolerated; null and empty pages have no blocks.
+    are tolerated, and a page needs no body or other container; the time grows in
+    proportion to its length.  Null and empty pages have no blocks.
     """
     html = html or ""
     blocks: list[_Block] = []
     comments: list[bool] = []
-    stack: list[_Element] = []
+    stack = [_Element("", "", False)]  # the page, for text outside any container
     parts: list[str] = []
-    linked, at = 0, 0
+    linked, at, open_quotes = 0, 0, 0
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
             around = tuple(dict.fromkeys(e.path for e in stack if e.tag not in _INLINE))
-            holders = [e for e in stack if e.tag not in _INLINE and e.tag not in _CLOSES_ITSELF
-                       and not re.fullmatch(r"h[1-6]|pre|blockquote|ul|ol|dl|table|tbody", e.tag)]
+            holders = [e for e in stack if e.tag not in _NO_HOLDERS]
             blocks.append(_Block(
-                text, max(0, len(text) - linked), around, tuple(e.path for e in holders[:-3:-1]), stack[-1].hints if stack else (),
+                text, max(0, len(text) - linked), around, tuple(e.path for e in holders[:-3:-1]), stack[-1].hints,
                 any(e.article for e in stack), any(e.tag == "p" for e in stack),
                 any(e.tag == "h1" for e in stack)))
         parts.clear()
@@ -183,24 +193,35 @@ def read_page(html: str | None) -> Page:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not (stack and stack[-1].aside):
+        if text and not stack[-1].aside:
             text = unescape(text)
             parts.append(text)
             if any(e.tag == "a" for e in stack):
                 linked += len(text)
 
     while match := _TAG.search(html, at):
+        rest = _REST.match(html, match.end()) if match[3] and open_quotes < _OPEN_QUOTES else None
+        if match[1]:
+            end = html.find("-->", match.end()) + 3
+            end = end if end > 2 else len(html)
+        elif rest:
+            end = rest.end()
+        else:
+            open_quotes += bool(match[3])
+            end = html.find(">", match.end()) + 1
+            if not end:  # no tag ends any more; only a comment may follow
+                break
         add(html[at:match.start()])
-        at = match.end()
-        if not match[2]:
+        at = end
+        if not match[3]:
             continue
-        tag = match[2].lower()
+        tag, attributes = match[3].lower(), html[match.end():min(end, match.end() + _NAMED_WITHIN)]
         if tag == "br":
             add(" ")
         elif tag not in _INLINE:
             end_block()
-        if match[1]:
-            for depth in range(len(stack) - 1, -1, -1):
+        if match[2]:
+            for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     del stack[depth:]
                     break
@@ -220,22 +241,23 @@ def read_page(html: str | None) -> Page:
                     break
                 if stack[depth].tag in _CLOSES_ITSELF[tag]:
                     break
-        parent = stack[-1] if stack else None
-        step, aside, words = _described(tag, match[3], any(e.tag == "article" for e in stack))
-        path = parent.path if parent and tag in _INLINE else f"{parent.path}/{step}" if parent else step
-        hints = parent.hints if parent else ()
+        del stack[_DEEPEST:]
+        parent = stack[-1]
+        step, aside, words = _described(tag, attributes, any(e.tag == "article" for e in stack))
+        path = parent.path if tag in _INLINE else f"{parent.path}/{step}"
+        hints = parent.hints
         if words and tag in _INLINE:
             aside = True
         elif words and tag not in ("html", "body", "article", "main"):
             hints += (len(comments),)
             comments.append(not words.isdisjoint(_COMMENT_WORDS))
-        stack.append(_Element(tag, path, aside or bool(parent and parent.aside), hints, tag in ("article", "main") and not words))
-    add(html[at:])
+        stack.append(_Element(tag, path, aside or parent.aside, hints, tag in ("article", "main") and not words))
+    add(html[at:].partition("<!--")[0])
     end_block()
     page = Page()
     for block in _without_asides(blocks, comments):
         page.blocks.append((block.text, block.around))
-        for path in ("", *block.around):
+        for path in block.around:
             page.held[path] += block.running
             # A heading that is only a link is the site's name.
             page.titles[path] += block.title and block.running > 0

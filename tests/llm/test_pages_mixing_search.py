@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 
@@ -22,7 +24,7 @@ def test_article_without_its_surroundings(spark):
         (4, "https://A.test:80/y", short, 1, 1), (5, "http://a.test/z", None, 1, 1), (6, None, "", 1, 1), (7, "no url", "bare text", 1, 1)]
     got = {r.page_id: r.text for r in extract_pages(pages(spark, rows)).collect()}
     assert got[0] == "Head & line First bold part of it Second one link One Two"
-    assert (got[4], got[5], got[6], got[7]) == ("Tiny", "", "", "")
+    assert (got[4], got[5], got[6], got[7]) == ("Tiny", "", "", "bare text")
     assert extract_pages(pages(spark, rows).limit(0)).collect() == []
 
 
@@ -53,6 +55,22 @@ def test_broken_markup_is_read(html):
     read_page(html)
 
 
+@pytest.mark.parametrize("html,expected", [
+    ("<!doctype html><title>x</title><p>Hello", "Hello"), ("Plain &amp; simple", "Plain & simple"), ("<ul><li>One<li>Two</ul>", "One Two"),
+    ("<nav>Menu</nav>Text <b>goes</b> on<br>here", "Text goes on here"), ("</body><p>After", "After"), ("a <!-- b", "a"), ("a < b <! c <!-- d", "a < b <! c"),
+    ('<p title="a > b">Quoted</p>', "Quoted"), ('<body><p class="open>Text</p>', "Text"),
+])
+def test_pages_without_containers_keep_their_text(html, expected):
+    assert read_page(html).text([]) == expected
+
+
+@pytest.mark.parametrize("part,times", [('<a "', 250_000), ("<!", 500_000), ("<div>x", 50_000), ("<p>word ", 120_000), ("<a '><b \">", 80_000), ("<i>", 300_000)])
+def test_long_and_deep_pages_take_time_in_proportion(part, times):
+    began = time.process_time()
+    read_page(part * times + "<p>end").text([])
+    assert time.process_time() - began < 60
+
+
 def test_mixing_meets_targets_and_can_keep_everything(spark):
     north, south = "snow ice wind cold fir", "sun sand palm heat sea"
     texts = [f"{north} {north} text{i}" for i in range(90)] + [f"{south} {south} text{i}" for i in range(30)] + [None, "", "snow sun"]
