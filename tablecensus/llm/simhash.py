@@ -177,10 +177,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, bucket_limit: int
     found = settled(keyed.repartition("mask", "part").sortWithinPartitions("mask", "part")
                     .mapInPandas(work, "a long, b long").distinct())
     halfway = (found.filter("b IS NULL").select("a").withColumn("flip", F.explode(_flips(max_bits)))
-               .select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("middle")))
-    meeting = halfway.groupBy("middle").agg(F.min("a").alias("b"))
+               .select("a", F.col("a").bitwiseXOR(F.col("flip")).alias("middle"), F.bit_count("flip").alias("flips")))
+    # All are linked to the one nearest to the middle, unless both are half of an odd limit, rounded up, away.
+    meeting = halfway.groupBy("middle").agg(F.min(F.struct("flips", "a")).alias("nearest"))
     return found.filter("b IS NOT NULL").unionByName(
-        halfway.join(meeting, "middle").filter("a <> b").select("a", "b"))
+        halfway.join(meeting, "middle").filter(f"a <> nearest.a AND flips + nearest.flips <= {max_bits}")
+        .select("a", F.col("nearest.a").alias("b")))
 
 
 def simhash_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 4,

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from tablecensus.llm.components import connected_components
@@ -31,7 +32,8 @@ def test_fingerprints_match_a_plain_count():
         assert fingerprint(text) == plain_fingerprint(text)
 
 
-def test_links_connect_exactly_what_is_within_reach(spark):
+@pytest.mark.parametrize("max_bits", [3, 4])
+def test_links_connect_exactly_what_is_within_reach(spark, max_bits):
     draw = random.Random(5)
     values = {0, 2**64 - 1}
     for _ in range(12):
@@ -42,11 +44,11 @@ def test_links_connect_exactly_what_is_within_reach(spark):
                 value ^= 1 << bit
             values.add(value)
     values = sorted(values)
-    expected = plain_groups(values, lambda a, b: (a ^ b).bit_count() <= 4)
+    expected = plain_groups(values, lambda a, b: (a ^ b).bit_count() <= max_bits)
     signed = [int(v) for v in np.array(values, np.uint64).view(np.int64)]
     table = spark.createDataFrame([(v,) for v in signed], "fp long")
     for limit in (50_000, 4):  # with all buckets compared, and with most of them meeting halfway
-        roots = {r.node: r.root for r in connected_components(fingerprint_links(table, bucket_limit=limit)).collect()}
+        roots = {r.node: r.root for r in connected_components(fingerprint_links(table, max_bits, bucket_limit=limit)).collect()}
         got = [roots.get(v, v) for v in signed]
         assert [got.index(g) for g in got] == [expected.index(g) for g in expected]
 
