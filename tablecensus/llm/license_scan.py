@@ -136,7 +136,10 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         F.collect_set(F.when(F.col("fixed"), F.col("at"))).alias("fixed_places"), F.min("pos").alias("low"),
         (F.max("pos") + 1).alias("high"))
     by_template = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_template) > drift, F.lit(True))
+    # A diagonal that holds a whole template is a notice of its own, so repeated notices stay apart.
+    whole = F.size("places") == F.col("size") - 1
+    apart = (F.col("exact") | whole | F.coalesce(F.lag(whole).over(by_template), F.lit(True))
+             | (F.col("diagonal") - F.lag("diagonal").over(by_template) > drift))
     merged = (diagonals.withColumn("run", F.sum(apart.cast("int")).over(by_template))
               .groupBy("id", "template", "label", "exact", "size", "n_fixed", "run").agg(
         F.max("n_words").alias("n_words"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"),
