@@ -5,9 +5,9 @@ Two layouts:
 * **JSON Lines**, a folder of part files with one record per line, written
   by every executor in parallel.  This is the layout to use at scale.
 * **One JSON array**, the single file most catalog tools ingest.  A single
-  file has a single writer: records are numbered in order and streamed to it
-  one line at a time by one task, so memory stays flat however many records
-  there are; only the task's time grows with the catalog.
+  file has a single writer: executors sort and format the records, and one task
+  streams the finished lines to it, so memory stays flat however many records
+  there are; only that task's time grows with the catalog.
 
 Times are written with six fraction digits and null fields are written as
 ``null``, so a round trip loses nothing.  Staging never deletes: a new
@@ -20,11 +20,11 @@ from dataclasses import replace
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tablecensus.sources.files import StagingArea, data_files
+from tablecensus.sources.files import StagingArea, data_files, shared_folder
 
 __all__ = [
     "StagingArea",
@@ -62,14 +62,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_json_array(records: DataFrame, path: str, fields: list[str], order_by: list[str]) -> None:
     """Write records as one JSON array, ordered by ``order_by``, into the single
-    part file of a new folder ``path``.  An empty input gives ``[]``."""
+    part file of a new folder ``path``.  An empty input gives ``[]``.
+
+    Records are sorted, turned into JSON and numbered by all executors and kept in the
+    shared folder; the one task that writes the file only puts the lines in order.
+    """
     spark = records.sparkSession
-    numbered = records.select(
-        F.row_number().over(Window.orderBy(*order_by)).cast("long").alias("_n"),
-        record_json(fields).alias("_j"),
-    )
-    body = numbered.select("_n", F.when(F.col("_n") == 1, F.col("_j")).otherwise(F.concat(F.lit(","), "_j")).alias("value"))
-    brackets = spark.createDataFrame([(0, "["), (2**62, "]")], "_n long, value string")
+    shared_folder(spark)
+    numbered = (records.orderBy(*order_by).select(record_json(fields).alias("_j"))
+                .withColumn("_n", F.monotonically_increasing_id()).checkpoint())
+    first = numbered.agg(F.min("_n").alias("_first"))
+    body = numbered.join(F.broadcast(first)).select(
+        "_n", F.when(F.col("_n") == F.col("_first"), F.col("_j")).otherwise(F.concat(F.lit(","), "_j")).alias("value"))
+    brackets = spark.createDataFrame([(-1, "["), (2**62, "]")], "_n long, value string")
     lines = body.unionByName(brackets).coalesce(1).sortWithinPartitions("_n").select("value")
     lines.write.mode("errorifexists").text(path)
 

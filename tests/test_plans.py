@@ -77,3 +77,15 @@ def test_largest_tables_do_not_read_column_lists(spark, data_root):
     staged = spark.read.parquet(f"{data_root}/sf0.001/staged_catalog.parquet")
     read = [line for line in plan_text(largest_tables(staged)).splitlines() if "ReadSchema" in line]
     assert read and not any("columns" in line for line in read)
+
+
+def test_json_array_keeps_the_order_of_many_records(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from tablecensus.plans.staging import read_json_array, write_json_array
+
+    records = spark.range(0, 5000, 1, 7).selectExpr("id", "concat('n\n', id) AS name").orderBy("name")
+    path = f"{scratch}/array"
+    write_json_array(records, path, ["name", "id"], ["id"])
+    got = read_json_array(spark, path, StructType.fromDDL("name string, id long")).collect()
+    assert [(r.element_position, r.name, r.id) for r in got] == [(i + 1, f"n\n{i}", i) for i in range(5000)]
