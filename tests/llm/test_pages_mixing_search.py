@@ -111,12 +111,20 @@ def test_search_with_few_vectors(spark):
     assert top_inner_products(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_search_with_repeated_and_missing_ids(spark):
+    """Rows with the query's own id hide no others; each query row has its own results."""
+    table = spark.createDataFrame([(0, [9.0])] * 8 + [(None, [9.0]), (1, [1.0]), (2, [2.0]), (2, [3.0, 1.0])],
+                                  "vec_id long, embedding array<float>")
+    found = top_inner_products(table, table.filter("vec_id = 0"), k=2, scale=1).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [(0, 1, 2, 27)] * 8 + [(0, 2, 2, 18)] * 8
+
+
 @pytest.mark.parametrize("largest", [3, 2**28])
 def test_small_pages_give_the_brute_force_result(largest):
     """Many ties and equal vectors at one end, products too large for exact floats at the other."""
     draw = np.random.default_rng(5)
     vectors, ids = draw.integers(-largest, largest + 1, (400, 3)), draw.permutation(400)
-    tree = MTree(vectors, ids, page=8)
+    tree = MTree.from_bytes(MTree(vectors, ids, page=8).to_bytes())
     for row in range(0, 400, 20):
         scores = (vectors @ vectors[row]).tolist()
         ranked = sorted(((s, -int(i)) for s, i in zip(scores, ids, strict=True) if i != ids[row]), reverse=True)
