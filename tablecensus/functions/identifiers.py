@@ -17,6 +17,17 @@ def is_plain_identifier(name: Column) -> Column:
     return name.rlike(PLAIN_IDENTIFIER) & ~name.isin(*RESERVED_WORDS)
 
 
+def name_words(name: Column) -> Column:
+    """The words of a table or column name, lower-cased: created and at for
+    CreatedAt, created_at and "Created At".
+
+    A word is a run of letters, combining marks and decimal digits of any script; a
+    capital directly after a small letter starts a new one.
+    """
+    spaced = F.regexp_replace(name, r"(\p{Ll})(?=\p{Lu})", "$1 ")
+    return F.transform(F.regexp_extract_all(spaced, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)
+
+
 def quote_identifier(name: str, quote: str = '"') -> str:
     """Quote one identifier for SQL, doubling any quote inside it."""
     return quote + name.replace(quote, quote * 2) + quote

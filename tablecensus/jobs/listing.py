@@ -184,3 +184,23 @@ SELECT CAST(row_number() OVER (ORDER BY table_catalog, table_schema, table_name)
        timestamp_column
 FROM t
 """
+
+
+def catalog_search_index(spark: SparkSession, tables_dir: str, listing_table: str = "source_columns") -> DataFrame:
+    """The words of all table and column names with the tables they lead to, for a discovery tool's search."""
+    return ops.search_index(_listing(spark, tables_dir, listing_table))
+
+
+CATALOG_SEARCH_INDEX_SQL = r"""
+WITH d AS (SELECT DISTINCT table_catalog, table_schema, table_name, column_name FROM source_columns),
+names AS (
+  SELECT table_catalog, table_schema, table_name, table_name AS name, NULL AS column_name FROM d
+  UNION ALL SELECT table_catalog, table_schema, table_name, column_name, column_name FROM d),
+words AS (
+  SELECT table_catalog, table_schema, table_name, column_name,
+         lower(unnest(regexp_extract_all(regexp_replace(name, '(\p{Ll})(\p{Lu})', '\1 \2', 'g'), '[\p{L}\p{M}\p{Nd}]+'))) AS word
+  FROM names)
+SELECT word, table_catalog, table_schema, table_name,
+       bool_or(column_name IS NULL) AS in_table_name, count(DISTINCT column_name) AS column_count
+FROM words GROUP BY word, table_catalog, table_schema, table_name
+"""

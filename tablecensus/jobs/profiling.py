@@ -10,6 +10,7 @@ from tablecensus.jobs.common import read_specs, tables
 from tablecensus.operators import column_stats as stats
 from tablecensus.operators import dominant_values as dominant
 from tablecensus.operators import join_keys
+from tablecensus.operators import personal_data as personal
 from tablecensus.operators import table_keys as keys
 from tablecensus.operators.arrivals import rows_per_day, with_silent_days
 from tablecensus.plans.catalog import resolve_all
@@ -38,6 +39,11 @@ def table_keys(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFram
     return keys.table_keys(spark, named_tables(spark, tables_dir), width)
 
 
+def personal_data_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text columns of the named tables that hold email addresses, network addresses or payment card numbers."""
+    return personal.personal_data_columns(spark, named_tables(spark, tables_dir))
+
+
 def column_null_counts(spark: SparkSession, tables_dir: str, specs_table: str = "table_specs") -> DataFrame:
     """Nulls in every top-level column of every table the spec list names."""
     names = list(dict.fromkeys(s.table_name for s in read_specs(spark, tables_dir, specs_table)))
@@ -87,6 +93,31 @@ WHERE n.table_name IN (SELECT table_name FROM table_specs)"""
 )
 
 
+PERSONAL_DATA_COLUMNS_SQL = (
+    "WITH texts AS ("
+    + "\n  UNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, column_name, v, (SELECT count(*) FROM {t}) AS row_count
+  FROM (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v)"""
+        for t in _FOLDER_TABLES
+    )
+    + r"""),
+kinds AS (
+  SELECT table_name, column_name, row_count, unnest([
+    CASE WHEN regexp_matches(v, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2}') THEN 'email' END,
+    CASE WHEN regexp_matches(v, '(^|[^0-9])((25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])([^0-9]|$)')
+         THEN 'ip_address' END,
+    CASE WHEN len(list_filter(regexp_extract_all(v, '[0-9]+'), lambda run: length(run) BETWEEN 13 AND 19 AND
+           list_sum(list_transform(range(1, length(run) + 1), lambda i:
+             CASE WHEN i % 2 = 1 THEN CAST(run[-i] AS INTEGER)
+                  ELSE CAST(run[-i] AS INTEGER) * 2 - CASE WHEN run[-i] > '4' THEN 9 ELSE 0 END END)) % 10 = 0)) > 0
+         THEN 'card_number' END]) AS kind
+  FROM texts JOIN information_schema.columns c USING (table_name, column_name)
+  WHERE c.data_type = 'VARCHAR' AND table_name IN (SELECT table_name FROM table_specs))
+SELECT table_name, column_name, kind, count(*) AS matching_rows, row_count
+FROM kinds WHERE kind IS NOT NULL GROUP BY ALL"""
+)
+
+
 def _min_max_sql(table: str, numbers, texts, times) -> list[str]:
     parts = [
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_number, "

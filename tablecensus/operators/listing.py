@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecensus.functions.identifiers import is_plain_identifier
+from tablecensus.functions.identifiers import is_plain_identifier, name_words
 from tablecensus.sources.files import shared_folder
 
 TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
@@ -191,3 +191,17 @@ def specs_from_listing(listing: DataFrame, default_schema: str = "public") -> Da
         .alias("table_name"),
         "timestamp_column",
     )
+
+
+def search_index(listing: DataFrame) -> DataFrame:
+    """One row per word and table whose table name or column names contain it.
+
+    ``in_table_name`` tells whether the table name does; ``column_count`` counts the
+    columns whose names do, each once.
+    """
+    names = distinct_rows(listing, COLUMN_KEY).select(
+        *TABLE_KEY, name_words(F.col("table_name")).alias("table_words"), name_words(F.col("column_name")).alias("column_words"))
+    words = names.select("*", F.explode(F.array_union("table_words", "column_words")).alias("word"))
+    return words.groupBy("word", *TABLE_KEY).agg(
+        F.bool_or(F.array_contains("table_words", F.col("word"))).alias("in_table_name"),
+        F.count_if(F.array_contains("column_words", F.col("word"))).alias("column_count"))

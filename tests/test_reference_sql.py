@@ -30,6 +30,7 @@ CASES = [
     (listing.column_lookup, listing.COLUMN_LOOKUP_SQL),
     (listing.freshness_column_candidates, listing.FRESHNESS_COLUMN_CANDIDATES_SQL),
     (listing.catalog_specs_from_listing, listing.CATALOG_SPECS_FROM_LISTING_SQL),
+    (listing.catalog_search_index, listing.CATALOG_SEARCH_INDEX_SQL),
     (catalog.catalog_staleness, catalog.CATALOG_STALENESS_SQL),
     (history.catalog_merge_latest, history.CATALOG_MERGE_LATEST_SQL),
     (history.largest_tables, history.LARGEST_TABLES_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (demo.setup_and_extract_all, demo.SETUP_AND_EXTRACT_ALL_SQL),
     (profiling.column_null_counts, profiling.COLUMN_NULL_COUNTS_SQL),
     (profiling.column_min_max, profiling.COLUMN_MIN_MAX_SQL),
+    (profiling.personal_data_columns, profiling.PERSONAL_DATA_COLUMNS_SQL),
     (profiling.daily_arrivals, profiling.DAILY_ARRIVALS_SQL),
     (history.catalog_sync_plan, history.CATALOG_SYNC_PLAN_SQL),
     (history.catalog_as_of, history.CATALOG_AS_OF_SQL),
