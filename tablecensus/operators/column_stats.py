@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StringType,
     StructType,
@@ -60,11 +61,14 @@ def sketch_input(expr: str, data_type: DataType) -> str:
     """SQL for a value the distinct-count sketch accepts, equal exactly when the
     values are: integers as bigint, other plain values as their 64-bit hash, text
     behind a letter (sketches skip empty text) and nested values as JSON, where
-    nulls inside them count."""
+    nulls inside them count; maps by their entries in key order."""
     if isinstance(data_type, INTEGRAL_TYPES):
         return f"CAST({expr} AS BIGINT)"
     if isinstance(data_type, StringType):
         return f"concat('v', {expr})"
+    if isinstance(data_type, MapType):
+        entries = f"transform(array_sort(map_keys({expr})), map_key_ -> named_struct('k', map_key_, 'v', {expr}[map_key_]))"
+        return sketch_input(entries, ArrayType(StructType()))
     if isinstance(data_type, (ArrayType, StructType)):
         return f"CASE WHEN {expr} IS NOT NULL THEN to_json(named_struct('v', {expr}), map('ignoreNullFields', 'false')) END"
     return f"CASE WHEN {expr} IS NOT NULL THEN xxhash64({expr}) END"

@@ -66,3 +66,9 @@ def test_empty_text_and_nulls_inside_arrays_are_values(spark):
     df = spark.createDataFrame(
         [("", [1]), ("a", [1, None]), ("b", [None, 1]), ("b", [1, None, None]), (None, None)], "t string, a array<int>")
     assert {r.column_name: r.distinct_estimate for r in distinct_estimates(df, "x").collect()} == {"t": 3.0, "a": 4.0}
+
+
+def test_maps_are_equal_whatever_the_order_of_their_entries(spark):
+    df = spark.sql("""SELECT * FROM VALUES (map('a', 1, 'b', 2)), (map('b', 2, 'a', 1)), (map('a', 1)), (map('a', CAST(NULL AS INT))),
+                      (map()), (NULL) AS t(m)""")
+    assert distinct_estimates(df, "x").first().distinct_estimate == 4.0
