@@ -10,12 +10,12 @@ or null-only column falls back to ``as_of``.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecensus.functions.timefmt import iso_literal, iso_text
 from tablecensus.model import CATALOG_SCHEMA, TableSpec, as_catalog
+from tablecensus.plans.staging import stage_catalog
 from tablecensus.plans.union import union_all
 from tablecensus.sources.jdbc import JdbcSource
 
@@ -70,3 +70,10 @@ def catalog_in_source(spark: SparkSession, specs: list[TableSpec], source: JdbcS
     if not branches:
         return spark.createDataFrame([], CATALOG_SCHEMA)
     return as_catalog(union_all(branches), CATALOG_SCHEMA)
+
+
+def stage_catalog_in_source(
+    spark: SparkSession, specs: list[TableSpec], source: JdbcSource, stage_root: str, as_of, layout: str = "array"
+) -> str:
+    """Stage the catalog that the database computes as a new version under ``stage_root``; returns its folder."""
+    return stage_catalog(catalog_in_source(spark, specs, source, as_of), stage_root, layout)

@@ -34,6 +34,7 @@ __all__ = [
     "read_json_array",
     "read_json_lines",
     "record_json",
+    "stage_catalog",
     "write_json_array",
     "write_json_lines",
 ]
@@ -105,6 +106,21 @@ def parse_json_array_text(text: Column, schema: StructType) -> Column:
     return F.from_json(text, ArrayType(schema), JSON_OPTIONS)
 
 
+def stage_catalog(catalog: DataFrame, stage_root: str, layout: str = "array") -> str:
+    """Write catalog records as a new version under ``stage_root``, as one JSON array
+    in spec order or as JSON Lines, and return the version's folder."""
+    from tablecensus.model import RECORD_SCHEMA
+
+    if layout not in ("array", "lines"):
+        raise ValueError(f"unknown staging layout {layout!r}; expected 'array' or 'lines'")
+    path = StagingArea(catalog.sparkSession, stage_root).new_version()
+    if layout == "lines":
+        write_json_lines(catalog, path)
+    else:
+        write_json_array(catalog, path, [f.name for f in RECORD_SCHEMA.fields], ["spec_id"])
+    return path
+
+
 def extract_and_stage(
     spark: SparkSession,
     specs,
@@ -124,15 +140,10 @@ def extract_and_stage(
 
     specs = [s if s.spec_id is not None else replace(s, spec_id=i) for i, s in enumerate(specs, start=1)]
     catalog = build_catalog(spark, specs, resolve, as_of, type_style)
-    area = StagingArea(spark, stage_root)
-    path = area.new_version()
+    path = stage_catalog(catalog, stage_root, layout)
     if layout == "lines":
-        write_json_lines(catalog, path)
-        return read_json_lines(spark, area.latest(), CATALOG_SCHEMA)
-    if layout != "array":
-        raise ValueError(f"unknown staging layout {layout!r}; expected 'array' or 'lines'")
-    write_json_array(catalog, path, [f.name for f in RECORD_SCHEMA.fields], ["spec_id"])
+        return read_json_lines(spark, path, CATALOG_SCHEMA)
     ids = sorted(s.spec_id for s in specs)
     id_list = F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else F.array().cast("array<bigint>")
-    staged = read_json_array(spark, area.latest(), RECORD_SCHEMA)
+    staged = read_json_array(spark, path, RECORD_SCHEMA)
     return as_catalog(staged.withColumn("spec_id", F.element_at(id_list, F.col("element_position"))), CATALOG_SCHEMA)

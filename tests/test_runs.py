@@ -223,3 +223,27 @@ def test_replayed_stream_batch_changes_nothing(spark, scratch):
         os.remove(os.path.join(checkpoint, "commits", name))
     rows = maintain_latest_catalog(spark, landing, current, checkpoint).collect()
     assert [(r.run_id, r.row_count) for r in rows] == [(2, 20)]
+
+
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_in_source_catalog_is_staged(spark, tmp_path, layout):
+    """With a stand-in for the database that answers from fixed rows, made up for the test."""
+    from tablecensus.model import CATALOG_SCHEMA, RECORD_SCHEMA
+    from tablecensus.plans.in_source import stage_catalog_in_source
+    from tablecensus.plans.staging import read_json_array, read_json_lines
+
+    class Answers(JdbcSource):
+        def query(self, spark, sql):
+            if "information_schema" in sql:
+                return spark.sql("""SELECT * FROM VALUES ('users', 2, 'seen', 'timestamp without time zone'), ('users', 1, 'id', 'bigint'),
+                                    ('items', 1, 'id', 'bigint') AS t(table_name, ordinal_position, column_name, data_type)""")
+            latest = "TIMESTAMP_NTZ '2024-05-06 07:08:09'" if 'MAX("seen")' in sql else "NULL"
+            return spark.sql(f"SELECT {7 if 'users' in sql else 0}L AS row_count, {latest} AS latest")
+
+    specs = [TableSpec("users", "seen", "db", 2), TableSpec("items", None, "db", 1), TableSpec("absent", None, "db", 3)]
+    path = stage_catalog_in_source(spark, specs, Answers("jdbc:postgresql://h:1/d"), str(tmp_path), "2025-01-01T00:00:00", layout)
+    read, schema = (read_json_array, RECORD_SCHEMA) if layout == "array" else (read_json_lines, CATALOG_SCHEMA)
+    rows = read(spark, path, schema).orderBy("table_name").collect()
+    assert [(r.table_name, r.row_count, r.last_updated, [tuple(c) for c in r.columns]) for r in rows] == [
+        ("items", 0, "2025-01-01T00:00:00", [("id", "bigint")]),
+        ("users", 7, "2024-05-06T07:08:09", [("id", "bigint"), ("seen", "timestamp without time zone")])]
