@@ -2,7 +2,8 @@
 
 The search goes by width and never extends a key already found.  Distinct counts,
 estimated for all combinations of a table in one scan, rule out nearly all that are
-no keys; only what is left is checked exactly.
+no keys.  Of what is left, large tables are searched in a small share of the values
+first, where all but the rarest repeats show; only what passes is checked in full.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ Columns = tuple[str, ...]
 _LEAST_SHARE = 0.9
 #: Combinations estimated in one scan.
 _AT_ONCE = 400
+#: One in so many values is searched for repeats before all are, in tables with at least
+#: ``_LEAST_ROWS`` rows for each.
+_FIRST_ONE_IN = (256, 16)
+_LEAST_ROWS = 10_000
 
 
 def _names(columns: Columns) -> str:
@@ -47,17 +52,19 @@ def _estimates(frames: Mapping[str, DataFrame], wanted: list[tuple[str, Columns]
     return found
 
 
-def _without_keys(frames: Mapping[str, DataFrame], wanted: list[tuple[str, Columns]]) -> set[int]:
-    """Positions of the combinations that two different rows share.  Values are compared
-    by two independent 64-bit hashes."""
+def _shared(frames: Mapping[str, DataFrame], wanted: list[tuple[str, Columns]], one_in: int = 1) -> set[tuple[str, Columns]]:
+    """Combinations in which two different rows agree, as far as one in ``one_in`` values
+    shows.  Values are compared by two independent hashes of 96 bits together."""
     rows = []
     for table in dict.fromkeys(t for t, _ in wanted):
-        each = ", ".join(f"named_struct('i', {i}, 'a', xxhash64({_names(columns)}), 'b', xxhash64('b', {_names(columns)}))"
+        each = ", ".join(f"named_struct('i', {i}, 'a', xxhash64({_names(columns)}), 'b', hash({_names(columns)}))"
                          for i, (t, columns) in enumerate(wanted) if t == table)
         rows.append(frames[table].selectExpr(f"{row_hash_sql(frames[table].schema)} AS whole", f"array({each}) AS parts")
-                    .selectExpr("whole", "inline(parts)"))
-    extremes = union_all(rows).groupBy("i", "a", "b").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
-    return {r.i for r in extremes.filter("low <> high").select("i").distinct().collect()}
+                    .selectExpr("whole", "inline(parts)").filter(f"a % {one_in} = 0"))
+    # Most values are unique, so grouping them before the shuffle would only make rows wider.
+    together = union_all(rows).repartition("i", "a")
+    extremes = together.groupBy("i", "a", "b").agg(F.min("whole").alias("low"), F.max("whole").alias("high"))
+    return {wanted[r.i] for r in extremes.filter("low <> high").select("i").distinct().collect()}
 
 
 def table_keys(spark: SparkSession, frames: Mapping[str, DataFrame], width: int = 3) -> DataFrame:
@@ -72,9 +79,10 @@ def table_keys(spark: SparkSession, frames: Mapping[str, DataFrame], width: int
               for table, df in frames.items()}
     counts = [df.selectExpr(f"'{i}' AS i", "count(1) AS n", f"array({', '.join(f'count({sql_identifier(c)})' for c in usable[table])}) AS filled")
               for i, (table, df) in enumerate(frames.items()) if usable[table]]
-    filled = {}
+    filled, rows = {}, {}
     for r in union_all(counts).collect() if counts else []:
         table = list(frames)[int(r.i)]
+        rows[table] = r.n
         if r.n:
             filled[table] = [c for c, n in zip(usable[table], r.filled, strict=True) if n == r.n]
     distinct = _estimates(frames, [(table, ()) for table in filled])
@@ -86,7 +94,9 @@ def table_keys(spark: SparkSession, frames: Mapping[str, DataFrame], width: int
         estimated = _estimates(frames, wanted)
         distinct |= estimated
         likely = [x for x in wanted if estimated[x] >= _LEAST_SHARE * distinct[x[0], ()]]
-        if likely:
-            failed = _without_keys(frames, likely)
-            keys += [x for i, x in enumerate(likely) if i not in failed]
+        for one_in in (*_FIRST_ONE_IN, 1):
+            searched = [x for x in likely if one_in == 1 or rows[x[0]] >= one_in * _LEAST_ROWS]
+            failed = _shared(frames, searched, one_in) if searched else set()
+            likely = [x for x in likely if x not in failed]
+        keys += likely
     return spark.createDataFrame([(table, list(columns)) for table, columns in keys], "table_name string, key_columns array<string>")

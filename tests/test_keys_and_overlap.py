@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablecensus.jobs import profiling
+from tablecensus.operators import table_keys as key_search
 from tablecensus.operators.table_keys import table_keys
 from tablecensus.operators.table_overlap import overlapping_tables, row_hashes
 from tablecensus.plans.union import union_all
@@ -51,6 +52,19 @@ def test_keys_of_made_up_tables(spark):
     assert table_keys(spark, {}).collect() == []
 
 
+def test_only_keys_and_rare_repeats_are_searched_in_full(spark, monkeypatch):
+    full, search = [], key_search._shared
+
+    def watched(frames, wanted, one_in=1):
+        full.extend(wanted if one_in == 1 else [])
+        return search(frames, wanted, one_in)
+
+    monkeypatch.setattr(key_search, "_shared", watched)
+    frames = {"large": spark.range(300_000).selectExpr("id", "id - id % 20 + least(id % 20, 18) AS often", "if(id = 7, 8, id) AS once")}
+    assert [r.key_columns for r in table_keys(spark, frames, 1).collect()] == [["id"]]
+    assert full == [("large", ("id",)), ("large", ("once",))]
+
+
 def test_overlap_is_exact_for_small_tables_and_close_for_large_ones(spark):
     draw = random.Random(2)
     sets = {f"t{i}": set(draw.sample(range(900 + 300 * i), 400 + 300 * i)) for i in range(5)} | {"other": set(range(10_000, 10_050))}
