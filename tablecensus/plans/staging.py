@@ -7,7 +7,7 @@ Two layouts:
 * **One JSON array**, the single file most catalog tools ingest.  A single
   file has a single writer: executors sort and format the records, and one task
   streams the finished lines to it, so memory stays flat however many records
-  there are; only that task's time grows with the catalog.
+  there are; only that task's time grows with the catalog.  It is read back in parallel.
 
 Times are written with six fraction digits and null fields are written as
 ``null``, so a round trip loses nothing.  Staging never deletes: a new
@@ -16,9 +16,9 @@ staging goes to a new version folder, and readers take the latest.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import posixpath
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,14 +91,26 @@ def array_file(spark: SparkSession, path: str) -> str:
 def read_json_array(spark: SparkSession, path: str, schema: StructType, position: str = "element_position") -> DataFrame:
     """Elements of a staged JSON array with their position from 1 in file order.
 
-    The file is parsed as a stream of elements with the fixed schema; an
-    indented array is read correctly because the reader runs in multi-line
-    mode.  A multi-line JSON file is never split, so the one file is one
-    partition read in order, and an element's position is its row index there.
+    An array with one element per line, as :func:`write_json_array` leaves it, is read
+    in parallel.  Any other, such as an indented one, is parsed by one task as a stream
+    of elements, for Spark never splits a JSON file in multi-line mode.
     """
-    elements = spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", True).json(array_file(spark, path))
-    row_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return elements.select((row_index + 1).cast("int").alias(position), *[f.name for f in schema.fields])
+    file = array_file(spark, path)
+    text = F.expr("trim(LEADING ',' FROM value)")
+    lines = (spark.read.text(file).select("value", F.col("_metadata.file_block_start").alias("_block"))
+             .filter("value NOT IN ('[', ']')").withColumn("_row", F.monotonically_increasing_id()))
+    # One row for each block of the file: where its lines begin, how many they are, and whether each is an element.
+    whole = text.startswith("{") & F.col("value").endswith("}")
+    blocks = lines.groupBy("_block").agg(F.min("_row"), F.count("_row"), F.min(whole)).orderBy("_block").collect()
+    if not all(b[3] for b in blocks):
+        elements = spark.read.schema(schema).options(**JSON_OPTIONS).option("multiLine", True).json(file)
+        row_index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+        return elements.select((row_index + 1).cast("int").alias(position), *schema.names)
+    before = accumulate((b[2] for b in blocks), initial=1)
+    shifts = spark.createDataFrame([(b[0], n - b[1]) for b, n in zip(blocks, before)], "_block long, _shift long")
+    return (lines.join(F.broadcast(shifts), "_block")
+            .select((F.col("_row") + F.col("_shift")).cast("int").alias(position), F.from_json(text, schema, JSON_OPTIONS).alias("_e"))
+            .select(position, "_e.*"))
 
 
 def parse_json_array_text(text: Column, schema: StructType) -> Column:

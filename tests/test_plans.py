@@ -89,3 +89,20 @@ def test_json_array_keeps_the_order_of_many_records(spark, scratch):
     write_json_array(records, path, ["name", "id"], ["id"])
     got = read_json_array(spark, path, StructType.fromDDL("name string, id long")).collect()
     assert [(r.element_position, r.name, r.id) for r in got] == [(i + 1, f"n\n{i}", i) for i in range(5000)]
+
+
+def test_a_large_json_array_is_read_in_parallel(spark, scratch):
+    from pyspark.sql.types import StructType
+
+    from tablecensus.plans.staging import read_json_array, write_json_array
+
+    path = os.path.join(scratch, "array")
+    write_json_array(spark.range(20_000).selectExpr("id", "concat('[', id, '\n]') AS name"), path, ["id", "name"], ["id"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        read = read_json_array(spark, path, StructType.fromDDL("id long, name string"))
+        assert read.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, read.collect())) == [(i + 1, i, f"[{i}\n]") for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
