@@ -73,7 +73,9 @@ def maintain_stale_alarms(spark: SparkSession, landing_dir: str, root: str, chec
     """Process every staged-record file now in ``landing_dir`` and return the current
     alarms, kept under ``root``.  Call again with the same checkpoint to pick up files
     that arrived since."""
-    records = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    # A batch reads every column of its stream, so the long column lists are left out here.
+    records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+               .select("database_name", "table_name", "staged_at", "last_updated"))
     query = (records.writeStream.foreachBatch(_raise_alarms(root, threshold_days))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()

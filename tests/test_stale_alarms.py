@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecensus.model import STAGED_SCHEMA
 from tablecensus.operators.staleness import freshness_reach, stale_periods
@@ -33,3 +34,12 @@ def test_alarms_follow_late_records_and_survive_restarts(spark, scratch, seed):
                 assert (r.notice == "raised") == (r[:4] not in open_alarms)
                 open_alarms[r[:4]] = r.fresh_again
     assert open_alarms == {r[:4]: r.fresh_again for r in got.collect()}
+
+
+def test_alarms_do_not_read_the_column_lists(spark, scratch):
+    landing, root, checkpoint = (os.path.join(scratch, name) for name in ("landing", "alarms", "checkpoint"))
+    records = spark.createDataFrame(history(6, n=60, tables=3), STAGED_SCHEMA)
+    # A number where the column list should be: reading it would fail.
+    records.withColumn("columns", F.lit(1)).coalesce(1).write.parquet(landing)
+    got = maintain_stale_alarms(spark, landing, root, checkpoint)
+    assert sorted(map(str, got.collect())) == sorted(map(str, stale_periods(freshness_reach(records)).collect()))
