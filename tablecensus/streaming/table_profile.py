@@ -31,10 +31,12 @@ def late_flags(rows: DataFrame, ts: str, before) -> DataFrame:
     it in file order (``before`` holds the greatest time of earlier batches)."""
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
     seg_max = rows.groupBy(*SEGMENT).agg(F.max(ts).alias("_seg_max"))
-    earlier_segments = Window.orderBy(*SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    seg_prior = seg_max.select(*SEGMENT, F.max("_seg_max").over(earlier_segments).alias("_before_seg"))
-    in_segment = Window.partitionBy(*SEGMENT).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    joined = rows.join(seg_prior, on=SEGMENT, how="left")
+    in_order = Window.orderBy(*SEGMENT)
+    # Rows are sorted by their segment's number, which is far shorter than its file's path.
+    segments = seg_max.select(*SEGMENT, F.row_number().over(in_order).alias("_segment"),
+                              F.max("_seg_max").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_seg"))
+    in_segment = Window.partitionBy("_segment").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.join(F.broadcast(segments), on=SEGMENT, how="left")
     prior = F.greatest(before, F.col("_before_seg"), F.max(ts).over(in_segment))
     return joined.withColumn("_late", F.col(ts).isNotNull() & prior.isNotNull() & (F.col(ts) < prior))
 

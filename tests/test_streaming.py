@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from tablecensus.model import STAGED_SCHEMA
 from tablecensus.operators.history import merge_latest
 from tablecensus.streaming.catalog_latest import maintain_latest_catalog
-from tablecensus.streaming.table_profile import maintain_table_profile
+from tablecensus.streaming.table_profile import late_flags, maintain_table_profile
 
 D = dt.datetime
 
@@ -100,3 +102,14 @@ def test_profile_state_keeps_wall_clock_times_in_any_session_zone(spark, scratch
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (r.row_count, r.last_updated, r.late_rows) == (2, "2024-03-10T02:30:00", 1)
+
+
+def test_late_rows_are_found_without_sorting_by_file_path(spark):
+    rows = spark.range(9).selectExpr(
+        "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, id * 5 % 7) AS t", "timestamp'2024-01-01' AS _file_time",
+        "concat('/a/long/path/', id div 3) AS _file_path", "0L AS _block_start")
+    flagged = late_flags(rows, "t", F.lit(None).cast("timestamp_ntz"))
+    assert flagged.filter("_late").count() == 6  # days 0 5 3, 1 6 4, 2 0 5: all but 0, 5 and 6 at first
+    plan = flagged.agg(F.count_if("_late"))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "_row#" in line]
+    assert windows and not any("_file_path" in line for line in windows)
